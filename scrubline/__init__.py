@@ -12,4 +12,12 @@ compose with ``DataFrame.transform``:
 * ``scrubline.streaming`` - Structured Streaming ingestion of the business feed.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python code that runs inside tasks (the similarity scorer, per-group replays) is
+# shipped with the task by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -24,7 +24,6 @@ unlikely pairs; every returned match is still scored exactly.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,14 +39,20 @@ DEFAULT_CUTOFF = 80.0
 BROADCAST_VALUES = 200_000
 
 
-# The scorer travels with the task by value, so executors need no installed copy of
-# this package to run it.
-cloudpickle.register_pickle_by_value(similarity)
-
 # Weighted similarity of two prepared strings, computed per Arrow batch.
 weighted_ratio_udf = F.pandas_udf(similarity.score_pairs, T.DoubleType())
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Hash-spread a CPU-heavy but byte-small frame over all task slots.
+
+    Adaptive execution sizes partitions by bytes and would fold a small pair table into
+    one task; scoring is per-pair Python work, so it is spread by slot count instead
+    (an explicit partition count is kept as given).
+    """
+    return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism * 2))
+
+
 def prepare_values(values: DataFrame, value_col: str) -> DataFrame:
     """Distinct values with their similarity key, distinct tokens and shortest token form.
 
@@ -91,22 +96,24 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction:
     """Pairs ``(_a, _b)`` of a left and a right value that may score at least ``cutoff``.
 
     ``left`` and ``right`` come from :func:`prepare_values`. With ``same`` both sides are
-    one vocabulary and a value is not paired with itself. ``fraction`` overrides the
-    lossless overlap fraction (a larger one gives an approximate, smaller candidate set).
+    one vocabulary; each unordered pair is then returned once, with ``_a < _b``.
+    ``fraction`` overrides the lossless overlap fraction (a larger one gives an
+    approximate, smaller candidate set).
     """
     f = overlap_fraction_bound(cutoff) if fraction is None else fraction
-    left_el = _char_elements(left)
-    right_el = left_el if same else _char_elements(right)
+    left_el = _char_elements(left).persist()
+    right_el = left_el if same else _char_elements(right).persist()
     all_el = left_el if same else left_el.unionByName(right_el)
     freq = all_el.groupBy("_e").agg(F.count(F.lit(1)).alias("_df"))
     left_pre = _prefixes(left_el, freq, f)
-    right_pre = left_pre if same else _prefixes(right_el, freq, f)
 
+    # The side with the shorter token form probes with its prefix into full bags.
     a_probe = left_pre.alias("p").join(right_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
-    b_probe = right_pre.alias("p").join(left_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
-    by_chars = a_probe.select(F.col("p._v").alias("_a"), F.col("i._v").alias("_b")).unionByName(
-        b_probe.select(F.col("i._v").alias("_a"), F.col("p._v").alias("_b"))
-    )
+    by_chars = a_probe.select(F.col("p._v").alias("_a"), F.col("i._v").alias("_b"))
+    if not same:
+        right_pre = _prefixes(right_el, freq, f)
+        b_probe = right_pre.alias("p").join(left_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
+        by_chars = by_chars.unionByName(b_probe.select(F.col("i._v").alias("_a"), F.col("p._v").alias("_b")))
     left_tok = left.select("_v", F.explode("_tokens").alias("_t"))
     right_tok = left_tok if same else right.select("_v", F.explode("_tokens").alias("_t"))
     by_tokens = left_tok.alias("l").join(right_tok.alias("r"), "_t").select(
@@ -114,7 +121,9 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction:
     )
     pairs = by_chars.unionByName(by_tokens)
     if same:
-        pairs = pairs.where(F.col("_a") != F.col("_b"))
+        pairs = pairs.where(F.col("_a") != F.col("_b")).select(
+            F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")
+        )
     return pairs.distinct()
 
 
@@ -128,18 +137,23 @@ def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff
     highest score at or above ``cutoff``; ties go to the smallest order.
     Returns ``(value_col, canonical, score)``; score is null where the value maps to itself.
     """
-    prep = prepare_values(values, value_col)
+    prep = prepare_values(values, value_col).persist()
     order = values.select(F.col(value_col).alias("_v"), F.col(order_col).alias("_o"))
     pairs = candidate_pairs(prep, prep, cutoff, fraction, same=True)
     keys = prep.select("_v", "_k")
+    a_later = F.col("ob._o") < F.col("oa._o")
     oriented = (
         pairs.join(order.alias("oa"), F.col("_a") == F.col("oa._v"))
         .join(order.alias("ob"), F.col("_b") == F.col("ob._v"))
-        .where(F.col("ob._o") < F.col("oa._o"))
-        .select(F.col("_a").alias("_later"), F.col("_b").alias("_earlier"), F.col("ob._o").alias("_eo"))
+        .select(
+            F.when(a_later, F.col("_a")).otherwise(F.col("_b")).alias("_later"),
+            F.when(a_later, F.col("_b")).otherwise(F.col("_a")).alias("_earlier"),
+            F.when(a_later, F.col("ob._o")).otherwise(F.col("oa._o")).alias("_eo"),
+        )
     )
     scored = (
-        oriented.join(keys.alias("ka"), F.col("_later") == F.col("ka._v"))
+        _spread(oriented)
+        .join(keys.alias("ka"), F.col("_later") == F.col("ka._v"))
         .join(keys.alias("kb"), F.col("_earlier") == F.col("kb._v"))
         .select("_later", "_earlier", "_eo", weighted_ratio_udf(F.col("ka._k"), F.col("kb._k")).alias("_s"))
         .where(F.col("_s") >= F.lit(float(cutoff)))
@@ -166,7 +180,8 @@ def fuzzy_best_match(values: DataFrame, value_col: str, candidates: DataFrame, c
     cprep = prepare_values(candidates, candidate_col)
     pairs = candidate_pairs(vprep, cprep, cutoff, fraction)
     scored = (
-        pairs.join(vprep.select("_v", "_k").alias("kv"), F.col("_a") == F.col("kv._v"))
+        _spread(pairs)
+        .join(vprep.select("_v", "_k").alias("kv"), F.col("_a") == F.col("kv._v"))
         .join(cprep.select("_v", "_k").alias("kc"), F.col("_b") == F.col("kc._v"))
         .select(
             "_a",
