@@ -29,6 +29,7 @@ from scrubline.operators.profile import stage_counts as _stage_counts
 from scrubline.operators.profile import validation_report
 from scrubline.operators.quality import not_null, quality_checks
 from scrubline.operators.rows import dedup_rows, distinct_first_seen, sorted_distinct
+from scrubline.plans import sqlbits as _sql
 from scrubline.session import checkpoint, fresh_path
 from scrubline.sources.files import sink_parquet, write_and_read_back
 from scrubline.sources.tables import business_records
@@ -403,3 +404,80 @@ def business_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     comps = connected_components(kept, LINE, links)
     return comps.select(LINE, F.col("component").alias("entity_id"), F.col("component_size").cast("long").alias("entity_size"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_ALL = ", ".join(_sql.BUSINESS_COLUMNS)
+
+EXACT_DUPLICATE_REMOVAL_SQL = f"SELECT {_ALL} FROM ({_sql.kept_rows('business_records')})"
+
+ID_BACKFILL_NATURAL_KEY_SQL = f"SELECT line_no, business_id FROM ({_sql.natural_key_fill('SELECT * FROM business_records')})"
+
+ID_BACKFILL_WHOLE_RECORD_SQL = f"SELECT line_no, business_id FROM ({_sql.record_fill('SELECT * FROM business_records')})"
+
+SURROGATE_BUSINESS_IDS_SQL = f"SELECT line_no, business_id FROM ({_sql.surrogates(_sql.kept_rows('business_records'))})"
+
+ID_BACKFILL_CASCADE_SQL = (
+    "SELECT line_no, business_id FROM ("
+    + _sql.natural_key_fill(_sql.kept_rows("(" + _sql.record_fill(_sql.kept_rows("business_records")) + ")"))
+    + ")"
+)
+
+KEY_REPAIR_SQL = (
+    f"SELECT {_ALL} FROM ("
+    + _sql.surrogates(_sql.natural_key_fill(_sql.kept_rows("(" + _sql.normalized_business() + ")")))
+    + ")"
+)
+
+PRIMARY_KEY_ENFORCEMENT_SQL = f"""
+WITH kr AS ({KEY_REPAIR_SQL}),
+variants AS (SELECT business_id, count(*) AS variants FROM (SELECT DISTINCT * EXCLUDE (line_no) FROM kr) GROUP BY business_id),
+agg AS (SELECT business_id, min(line_no) AS kept_line_no, count(*) AS rows FROM kr GROUP BY business_id)
+SELECT a.business_id, a.kept_line_no, a.rows, v.variants, v.variants >= 2 AS conflict
+FROM agg a JOIN variants v USING (business_id)
+"""
+
+DUPLICATES_IGNORING_ID_SQL = f"""
+WITH kept AS ({_sql.kept_rows('business_records')}),
+g AS (SELECT *, count(*) OVER (PARTITION BY {', '.join(_sql.OTHER_COLUMNS)}) AS group_size FROM kept)
+SELECT line_no, business_id, name, city, address, group_size FROM g WHERE group_size >= 2
+"""
+
+NATURAL_KEY_CONFLICTS_SQL = """
+SELECT name, city, address, count(DISTINCT business_id) AS n_ids,
+       list_sort(list_distinct(list(business_id))) AS business_ids, count(*) AS lines
+FROM business_records GROUP BY name, city, address HAVING count(DISTINCT business_id) >= 2
+"""
+
+FIRST_RECORD_PER_NATURAL_KEY_SQL = """
+SELECT name, city, address, arg_min(business_id, line_no) AS business_id, min(line_no) AS line_no
+FROM business_records WHERE business_id IS NOT NULL GROUP BY name, city, address
+"""
+
+CITY_LABEL_CLEANING_SQL = f"""
+SELECT raw_city, {_sql.clean_label('raw_city')} AS clean_city
+FROM (SELECT DISTINCT city AS raw_city FROM business_records WHERE city IS NOT NULL)
+"""
+
+CITY_FIRST_SEEN_SQL = f"""
+WITH c AS (SELECT {_sql.clean_label('city')} AS city, min(line_no) AS first_line_no
+           FROM business_records WHERE city IS NOT NULL GROUP BY 1)
+SELECT city, first_line_no, row_number() OVER (ORDER BY first_line_no, city) AS first_seen_rank FROM c
+"""
+
+CATEGORY_EXPLODE_SQL = f"""
+WITH s AS (SELECT line_no, string_split(coalesce(categories, ''), ', ') AS parts FROM business_records),
+p AS (SELECT line_no, generate_subscripts(parts, 1) - 1 AS pos, unnest(parts) AS piece FROM s)
+SELECT line_no, CAST(pos AS INTEGER) AS pos, {_sql.title(_sql.strip('piece'))} AS category FROM p
+"""
+
+CATEGORY_EXPLODE_KEEP_NULL_SQL = f"""
+WITH s AS (SELECT line_no, string_split(categories, ',') AS parts FROM business_records WHERE categories IS NOT NULL),
+p AS (SELECT line_no, generate_subscripts(parts, 1) - 1 AS pos, unnest(parts) AS piece FROM s)
+SELECT line_no, CAST(pos AS INTEGER) AS pos, {_sql.title(_sql.strip('piece'))} AS category FROM p
+UNION ALL
+SELECT line_no, 0 AS pos, NULL AS category FROM business_records WHERE categories IS NULL
+"""
+
+ATTRIBUTE_JSON_NORMALIZATION_SQL = f"SELECT line_no, attributes, hours FROM ({_sql.normalized_business()})"

@@ -21,6 +21,7 @@ from scrubline.operators.dimensions import (
     type_versions,
     version_integrity,
 )
+from scrubline.plans import sqlbits as _sql
 from scrubline.session import fresh_path
 from scrubline.sources.files import write_and_read_back
 from scrubline.sources.tables import code_updates, code_versions, hospital_records
@@ -159,3 +160,36 @@ def code_dimension_merge(spark: SparkSession, data_dir: str, target: str | None
     merged = merge_changes(code_versions(spark, data_dir), code_updates(spark, data_dir))
     return write_and_read_back(merged, target or fresh_path(spark, "code_dimension_merge"))
 
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+CODE_VERSIONS_TYPED_SQL = _sql.typed_versions()
+
+CURRENT_CODE_DIMENSION_SQL = _sql.latest_versions(_sql.typed_versions())
+
+CURRENT_CODE_DIMENSION_NULL_OPEN_SQL = _sql.latest_versions(_sql.typed_versions(open_end="null"))
+
+CODE_DIMENSION_AS_OF_SQL = f"""
+SELECT DISTINCT * FROM ({_sql.typed_versions()})
+WHERE valid_from <= TIMESTAMP '{DEFAULT_AS_OF_DAY}' AND TIMESTAMP '{DEFAULT_AS_OF_DAY}' <= valid_to
+"""
+
+CODE_VERSION_INTEGRITY_SQL = """
+WITH t AS (SELECT *, CAST(valid_from AS DATE) AS f, CAST(valid_to AS DATE) AS e FROM code_versions),
+r AS (SELECT valid_from, valid_to, code, description, description_en, f, e, count(*) AS n FROM t GROUP BY ALL),
+s AS (SELECT code, valid_from, f, count(*) AS variants, max(e) AS e FROM r GROUP BY code, valid_from, f),
+q AS (SELECT *, lag(e) OVER (PARTITION BY code ORDER BY f) AS prev_e FROM s)
+SELECT code, 'duplicate_row' AS issue, valid_from FROM r WHERE n > 1
+UNION SELECT code, 'same_start', valid_from FROM s WHERE variants > 1
+UNION SELECT code, 'inverted', valid_from FROM r WHERE e < f
+UNION SELECT code, 'overlap', valid_from FROM q WHERE f <= prev_e
+UNION SELECT code, 'gap', valid_from FROM q WHERE f > prev_e + 1
+"""
+
+CODE_FACT_ENRICHMENT_SQL = f"""
+WITH d AS ({CURRENT_CODE_DIMENSION_SQL})
+SELECT d.valid_from, d.valid_to, d.code, d.description, d.description_en,
+       h.record_id, h.hospital_info, h.patient_ref, h.event_ts, h.quantity
+FROM d LEFT JOIN hospital_records h ON h.code = d.code
+"""

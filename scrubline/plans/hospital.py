@@ -17,6 +17,7 @@ from scrubline.operators.dimensions import point_in_time_join
 from scrubline.operators.joins import broadcast_if_small
 from scrubline.operators.lake import clustered_write, partitioned_write, read_month
 from scrubline.operators.quality import not_null, quality_checks
+from scrubline.plans import sqlbits as _sql
 from scrubline.plans.codes import current_dimension, typed_versions
 from scrubline.session import fresh_path
 from scrubline.sources.files import sink_parquet
@@ -180,3 +181,59 @@ def patient_ref_encryption(spark: SparkSession, data_dir: str, key: bytes | None
     facts = hospital_records(spark, data_dir)
     aes_key = encryption_key(_key(spark, key))
     return facts.withColumn("patient_ref", encrypt_text("patient_ref", aes_key)).select(*FACT_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+HOSPITAL_RECORDS_DEDUP_SQL = "SELECT DISTINCT * FROM hospital_records"
+
+POINT_IN_TIME_CODE_JOIN_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM ({_sql.typed_versions()})),
+h AS (SELECT *, CAST({_sql.utc_day('event_ts')} AS TIMESTAMP) AS day FROM hospital_records)
+SELECT h.record_id, h.code, h.event_ts, h.quantity, v.valid_from, v.valid_to, v.description_en
+FROM h LEFT JOIN v ON v.code = h.code AND v.valid_from <= h.day AND h.day <= v.valid_to
+"""
+
+UNKNOWN_CODE_RECORDS_SQL = """
+SELECT record_id, code, event_ts, 'null_code' AS reason FROM hospital_records WHERE code IS NULL
+UNION ALL
+SELECT record_id, code, event_ts, 'unknown_code' AS reason FROM hospital_records h
+WHERE code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM code_versions v WHERE v.code = h.code)
+"""
+
+CODE_USAGE_SUMMARY_SQL = f"""
+WITH d AS ({_sql.latest_versions(_sql.typed_versions())}),
+f AS (SELECT DISTINCT * FROM hospital_records),
+u AS (SELECT code, count(*) AS records, count(DISTINCT patient_ref) AS patients, sum(quantity) AS total_quantity
+      FROM f WHERE code IS NOT NULL GROUP BY code)
+SELECT d.code, d.description_en, coalesce(u.records, 0) AS records, coalesce(u.patients, 0) AS patients,
+       u.total_quantity
+FROM d LEFT JOIN u ON u.code = d.code
+"""
+
+MONTHLY_CODE_USAGE_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM hospital_records)
+SELECT CAST(date_trunc('month', {_sql.utc_day('event_ts')}) AS DATE) AS month, code,
+       count(*) AS records, sum(quantity) AS quantity
+FROM f WHERE event_ts IS NOT NULL AND code IN (SELECT code FROM code_versions)
+GROUP BY 1, 2
+"""
+
+HOSPITAL_RECORDS_STAGING_SQL = """
+SELECT * FROM hospital_records
+WHERE code IS NOT NULL AND regexp_full_match(code, '[A-Z][0-9]{2}[A-Z]{2}([0-9]{2})?')
+  AND event_ts IS NOT NULL AND quantity IS NOT NULL
+"""
+
+PARTITIONED_FACT_WRITE_SQL = f"""
+SELECT CAST(year({_sql.utc_day('event_ts')}) AS INTEGER) AS year,
+       CAST(month({_sql.utc_day('event_ts')}) AS INTEGER) AS month, count(*) AS rows
+FROM hospital_records GROUP BY 1, 2
+"""
+
+PARTITION_PRUNED_READ_SQL = f"""
+SELECT * FROM hospital_records
+WHERE year({_sql.utc_day('event_ts')}) = {DEFAULT_YEAR} AND month({_sql.utc_day('event_ts')}) = {DEFAULT_MONTH}
+"""
+
+CLUSTERED_FACT_WRITE_SQL = "SELECT * FROM hospital_records"
