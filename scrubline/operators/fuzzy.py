@@ -53,18 +53,18 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(max(1, df.sparkSession.sparkContext.defaultParallelism * 2))
 
 
-def prepare_values(values: DataFrame, value_col: str) -> DataFrame:
-    """Distinct values with their similarity key, distinct tokens and shortest token form.
-
-    Columns: ``_v`` (value), ``_k`` (prepared key), ``_tokens``, ``_lmin``.
-    """
+def prepare_values(values: DataFrame, value_col: str, order_col: str | None = None) -> DataFrame:
+    """Distinct values with their order, similarity key, distinct tokens and shortest
+    token form. Columns: ``_v`` (value), ``_o`` (order, or 0), ``_k`` (prepared key),
+    ``_tokens``, ``_lmin``."""
     key = similarity_key(F.col("_v"))
     tokens = F.array_distinct(F.filter(F.split(F.col("_k"), " "), lambda t: t != F.lit("")))
     lmin = F.aggregate(F.col("_tokens"), F.lit(0), lambda acc, t: acc + F.length(t)) + F.size("_tokens") - 1
+    order = F.col(order_col) if order_col else F.lit(0)
     return (
-        values.select(F.col(value_col).alias("_v"))
+        values.select(F.col(value_col).alias("_v"), order.alias("_o"))
         .where(F.col("_v").isNotNull())
-        .distinct()
+        .dropDuplicates(["_v"])
         .withColumn("_k", key)
         .withColumn("_tokens", tokens)
         .withColumn("_lmin", F.when(F.size("_tokens") > 0, lmin).otherwise(F.lit(0)))
@@ -78,7 +78,9 @@ def _char_elements(prep: DataFrame) -> DataFrame:
         chars,
         lambda c, i: F.concat(c, F.lit("#"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")),
     )
-    return prep.where(F.length("_k") > 0).select("_v", "_lmin", F.length("_k").alias("_bag"), F.explode(numbered).alias("_e"))
+    return prep.where(F.length("_k") > 0).select(
+        "_v", "_o", "_lmin", F.length("_k").alias("_bag"), F.explode(numbered).alias("_e")
+    )
 
 
 def _prefixes(elements: DataFrame, freq: DataFrame, fraction: float) -> DataFrame:
@@ -88,12 +90,13 @@ def _prefixes(elements: DataFrame, freq: DataFrame, fraction: float) -> DataFram
     ranked = elements.join(broadcast_if_small(freq, BROADCAST_VALUES), "_e").withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_v").orderBy("_df", "_e"))
     )
-    return ranked.where(F.col("_rn") <= prefix_len).select("_v", "_lmin", "_e")
+    return ranked.where(F.col("_rn") <= prefix_len).select("_v", "_o", "_lmin", "_e")
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction: float | None = None,
                     same: bool = False) -> DataFrame:
-    """Pairs ``(_a, _b)`` of a left and a right value that may score at least ``cutoff``.
+    """Pairs ``(_a, _oa, _b, _ob)`` of a left and a right value (with their orders) that
+    may score at least ``cutoff``.
 
     ``left`` and ``right`` come from :func:`prepare_values`. With ``same`` both sides are
     one vocabulary; each unordered pair is then returned once, with ``_a < _b``.
@@ -109,22 +112,27 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction:
 
     # The side with the shorter token form probes with its prefix into full bags.
     a_probe = left_pre.alias("p").join(right_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
-    by_chars = a_probe.select(F.col("p._v").alias("_a"), F.col("i._v").alias("_b"))
+    def side(alias: str, name: str):
+        return [F.col(f"{alias}._v").alias(f"_{name}"), F.col(f"{alias}._o").alias(f"_o{name}")]
+
+    by_chars = a_probe.select(*side("p", "a"), *side("i", "b"))
     if not same:
         right_pre = _prefixes(right_el, freq, f)
         b_probe = right_pre.alias("p").join(left_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
-        by_chars = by_chars.unionByName(b_probe.select(F.col("i._v").alias("_a"), F.col("p._v").alias("_b")))
-    left_tok = left.select("_v", F.explode("_tokens").alias("_t"))
-    right_tok = left_tok if same else right.select("_v", F.explode("_tokens").alias("_t"))
-    by_tokens = left_tok.alias("l").join(right_tok.alias("r"), "_t").select(
-        F.col("l._v").alias("_a"), F.col("r._v").alias("_b")
-    )
+        by_chars = by_chars.unionByName(b_probe.select(*side("i", "a"), *side("p", "b")))
+    left_tok = left.select("_v", "_o", F.explode("_tokens").alias("_t"))
+    right_tok = left_tok if same else right.select("_v", "_o", F.explode("_tokens").alias("_t"))
+    by_tokens = left_tok.alias("l").join(right_tok.alias("r"), "_t").select(*side("l", "a"), *side("r", "b"))
     pairs = by_chars.unionByName(by_tokens)
     if same:
+        first = F.col("_a") < F.col("_b")
         pairs = pairs.where(F.col("_a") != F.col("_b")).select(
-            F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b")
+            F.when(first, F.col("_a")).otherwise(F.col("_b")).alias("_a"),
+            F.when(first, F.col("_oa")).otherwise(F.col("_ob")).alias("_oa"),
+            F.when(first, F.col("_b")).otherwise(F.col("_a")).alias("_b"),
+            F.when(first, F.col("_ob")).otherwise(F.col("_oa")).alias("_ob"),
         )
-    return pairs.distinct()
+    return pairs.dropDuplicates(["_a", "_b"])
 
 
 def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff: float = DEFAULT_CUTOFF,
@@ -137,25 +145,22 @@ def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff
     highest score at or above ``cutoff``; ties go to the smallest order.
     Returns ``(value_col, canonical, score)``; score is null where the value maps to itself.
     """
-    prep = prepare_values(values, value_col).persist()
-    order = values.select(F.col(value_col).alias("_v"), F.col(order_col).alias("_o"))
+    prep = prepare_values(values, value_col, order_col).persist()
     pairs = candidate_pairs(prep, prep, cutoff, fraction, same=True)
-    keys = prep.select("_v", "_k")
-    a_later = F.col("ob._o") < F.col("oa._o")
-    oriented = (
-        pairs.join(order.alias("oa"), F.col("_a") == F.col("oa._v"))
-        .join(order.alias("ob"), F.col("_b") == F.col("ob._v"))
-        .select(
-            F.when(a_later, F.col("_a")).otherwise(F.col("_b")).alias("_later"),
-            F.when(a_later, F.col("_b")).otherwise(F.col("_a")).alias("_earlier"),
-            F.when(a_later, F.col("ob._o")).otherwise(F.col("oa._o")).alias("_eo"),
-        )
+    a_later = F.col("_ob") < F.col("_oa")
+    oriented = pairs.select(
+        F.when(a_later, F.col("_a")).otherwise(F.col("_b")).alias("_later"),
+        F.when(a_later, F.col("_b")).otherwise(F.col("_a")).alias("_earlier"),
+        F.when(a_later, F.col("_ob")).otherwise(F.col("_oa")).alias("_eo"),
     )
+    # The similarity key is a function of the value, so it is recomputed here instead of
+    # being joined back to every pair.
     scored = (
         _spread(oriented)
-        .join(keys.alias("ka"), F.col("_later") == F.col("ka._v"))
-        .join(keys.alias("kb"), F.col("_earlier") == F.col("kb._v"))
-        .select("_later", "_earlier", "_eo", weighted_ratio_udf(F.col("ka._k"), F.col("kb._k")).alias("_s"))
+        .select(
+            "_later", "_earlier", "_eo",
+            weighted_ratio_udf(similarity_key(F.col("_later")), similarity_key(F.col("_earlier"))).alias("_s"),
+        )
         .where(F.col("_s") >= F.lit(float(cutoff)))
     )
     best = scored.groupBy("_later").agg(
@@ -179,17 +184,12 @@ def fuzzy_best_match(values: DataFrame, value_col: str, candidates: DataFrame, c
     vprep = prepare_values(values, value_col)
     cprep = prepare_values(candidates, candidate_col)
     pairs = candidate_pairs(vprep, cprep, cutoff, fraction)
-    scored = (
-        _spread(pairs)
-        .join(vprep.select("_v", "_k").alias("kv"), F.col("_a") == F.col("kv._v"))
-        .join(cprep.select("_v", "_k").alias("kc"), F.col("_b") == F.col("kc._v"))
-        .select(
-            "_a",
-            "_b",
-            F.when(F.col("_a") == F.col("_b"), F.lit(100.0))
-            .otherwise(weighted_ratio_udf(F.col("kv._k"), F.col("kc._k")))
-            .alias("_s"),
-        )
+    scored = _spread(pairs).select(
+        "_a",
+        "_b",
+        F.when(F.col("_a") == F.col("_b"), F.lit(100.0))
+        .otherwise(weighted_ratio_udf(similarity_key(F.col("_a")), similarity_key(F.col("_b"))))
+        .alias("_s"),
     )
     exact = vprep.select("_v").join(cprep.select("_v"), "_v").select(
         F.col("_v").alias("_a"), F.col("_v").alias("_b"), F.lit(100.0).alias("_s")
