@@ -79,7 +79,7 @@ def _char_elements(prep: DataFrame) -> DataFrame:
         lambda c, i: F.concat(c, F.lit("#"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")),
     )
     return prep.where(F.length("_k") > 0).select(
-        "_v", "_o", "_lmin", F.length("_k").alias("_bag"), F.explode(numbered).alias("_e")
+        "_v", "_o", "_k", "_lmin", F.length("_k").alias("_bag"), F.explode(numbered).alias("_e")
     )
 
 
@@ -90,13 +90,13 @@ def _prefixes(elements: DataFrame, freq: DataFrame, fraction: float) -> DataFram
     ranked = elements.join(broadcast_if_small(freq, BROADCAST_VALUES), "_e").withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_v").orderBy("_df", "_e"))
     )
-    return ranked.where(F.col("_rn") <= prefix_len).select("_v", "_o", "_lmin", "_e")
+    return ranked.where(F.col("_rn") <= prefix_len).select("_v", "_o", "_k", "_lmin", "_e")
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction: float | None = None,
                     same: bool = False) -> DataFrame:
-    """Pairs ``(_a, _oa, _b, _ob)`` of a left and a right value (with their orders) that
-    may score at least ``cutoff``.
+    """Pairs ``(_a, _oa, _ka, _b, _ob, _kb)`` of a left and a right value, with their
+    orders and similarity keys, that may score at least ``cutoff``.
 
     ``left`` and ``right`` come from :func:`prepare_values`. With ``same`` both sides are
     one vocabulary; each unordered pair is then returned once, with ``_a < _b``.
@@ -113,24 +113,32 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction:
     # The side with the shorter token form probes with its prefix into full bags.
     a_probe = left_pre.alias("p").join(right_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
     def side(alias: str, name: str):
-        return [F.col(f"{alias}._v").alias(f"_{name}"), F.col(f"{alias}._o").alias(f"_o{name}")]
+        return [
+            F.col(f"{alias}._v").alias(f"_{name}"),
+            F.col(f"{alias}._o").alias(f"_o{name}"),
+            F.col(f"{alias}._k").alias(f"_k{name}"),
+        ]
 
     by_chars = a_probe.select(*side("p", "a"), *side("i", "b"))
     if not same:
         right_pre = _prefixes(right_el, freq, f)
         b_probe = right_pre.alias("p").join(left_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
         by_chars = by_chars.unionByName(b_probe.select(*side("i", "a"), *side("p", "b")))
-    left_tok = left.select("_v", "_o", F.explode("_tokens").alias("_t"))
-    right_tok = left_tok if same else right.select("_v", "_o", F.explode("_tokens").alias("_t"))
+    left_tok = left.select("_v", "_o", "_k", F.explode("_tokens").alias("_t"))
+    right_tok = left_tok if same else right.select("_v", "_o", "_k", F.explode("_tokens").alias("_t"))
     by_tokens = left_tok.alias("l").join(right_tok.alias("r"), "_t").select(*side("l", "a"), *side("r", "b"))
     pairs = by_chars.unionByName(by_tokens)
     if same:
         first = F.col("_a") < F.col("_b")
         pairs = pairs.where(F.col("_a") != F.col("_b")).select(
-            F.when(first, F.col("_a")).otherwise(F.col("_b")).alias("_a"),
-            F.when(first, F.col("_oa")).otherwise(F.col("_ob")).alias("_oa"),
-            F.when(first, F.col("_b")).otherwise(F.col("_a")).alias("_b"),
-            F.when(first, F.col("_ob")).otherwise(F.col("_oa")).alias("_ob"),
+            *[
+                F.when(first, F.col(f"{x}a")).otherwise(F.col(f"{x}b")).alias(f"{x}a")
+                for x in ("_", "_o", "_k")
+            ],
+            *[
+                F.when(first, F.col(f"{x}b")).otherwise(F.col(f"{x}a")).alias(f"{x}b")
+                for x in ("_", "_o", "_k")
+            ],
         )
     return pairs.dropDuplicates(["_a", "_b"])
 
@@ -152,15 +160,12 @@ def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff
         F.when(a_later, F.col("_a")).otherwise(F.col("_b")).alias("_later"),
         F.when(a_later, F.col("_b")).otherwise(F.col("_a")).alias("_earlier"),
         F.when(a_later, F.col("_ob")).otherwise(F.col("_oa")).alias("_eo"),
+        "_ka",
+        "_kb",
     )
-    # The similarity key is a function of the value, so it is recomputed here instead of
-    # being joined back to every pair.
     scored = (
         _spread(oriented)
-        .select(
-            "_later", "_earlier", "_eo",
-            weighted_ratio_udf(similarity_key(F.col("_later")), similarity_key(F.col("_earlier"))).alias("_s"),
-        )
+        .select("_later", "_earlier", "_eo", weighted_ratio_udf(F.col("_ka"), F.col("_kb")).alias("_s"))
         .where(F.col("_s") >= F.lit(float(cutoff)))
     )
     best = scored.groupBy("_later").agg(
@@ -188,7 +193,7 @@ def fuzzy_best_match(values: DataFrame, value_col: str, candidates: DataFrame, c
         "_a",
         "_b",
         F.when(F.col("_a") == F.col("_b"), F.lit(100.0))
-        .otherwise(weighted_ratio_udf(similarity_key(F.col("_a")), similarity_key(F.col("_b"))))
+        .otherwise(weighted_ratio_udf(F.col("_ka"), F.col("_kb")))
         .alias("_s"),
     )
     exact = vprep.select("_v").join(cprep.select("_v"), "_v").select(
