@@ -40,7 +40,13 @@ BROADCAST_VALUES = 200_000
 
 
 # Weighted similarity of two prepared strings, computed per Arrow batch.
-weighted_ratio_udf = F.pandas_udf(similarity.score_pairs, T.DoubleType())
+weighted_ratio_udf = F.pandas_udf(lambda a, b: similarity.score_pairs(a, b), T.DoubleType())
+
+
+def scores_at_least(cutoff: float):
+    """A pandas UDF giving exact scores at or above ``cutoff`` and 0 for pairs whose
+    cheap upper bound already falls below it."""
+    return F.pandas_udf(lambda a, b: similarity.score_pairs(a, b, cutoff), T.DoubleType())
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -140,7 +146,9 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction:
                 for x in ("_", "_o", "_k")
             ],
         )
-    return pairs.dropDuplicates(["_a", "_b"])
+    # Orders and keys are functions of the values, so a plain distinct over all columns
+    # (a hash aggregate) equals a distinct over the value pair.
+    return pairs.distinct()
 
 
 def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff: float = DEFAULT_CUTOFF,
@@ -165,7 +173,7 @@ def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff
     )
     scored = (
         _spread(oriented)
-        .select("_later", "_earlier", "_eo", weighted_ratio_udf(F.col("_ka"), F.col("_kb")).alias("_s"))
+        .select("_later", "_earlier", "_eo", scores_at_least(cutoff)(F.col("_ka"), F.col("_kb")).alias("_s"))
         .where(F.col("_s") >= F.lit(float(cutoff)))
     )
     best = scored.groupBy("_later").agg(
@@ -193,7 +201,7 @@ def fuzzy_best_match(values: DataFrame, value_col: str, candidates: DataFrame, c
         "_a",
         "_b",
         F.when(F.col("_a") == F.col("_b"), F.lit(100.0))
-        .otherwise(weighted_ratio_udf(F.col("_ka"), F.col("_kb")))
+        .otherwise(scores_at_least(cutoff)(F.col("_ka"), F.col("_kb")))
         .alias("_s"),
     )
     exact = vprep.select("_v").join(cprep.select("_v"), "_v").select(

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scrubline.operators.position import dense_position
+
 
 def data_columns(df: DataFrame, exclude: Sequence[str]) -> list[str]:
     """Columns of ``df`` in order, leaving out ``exclude``."""
@@ -42,18 +44,14 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 def distinct_first_seen(df: DataFrame, value_col: str, order_col: str, rank_col: str | None = None) -> DataFrame:
     """Distinct non-null values of ``value_col`` with the smallest ``order_col`` of each.
 
-    With ``rank_col`` a dense 1-based rank of first appearance is added; the ranked
-    table has one row per distinct value, so its global window is small.
+    With ``rank_col`` a dense 1-based rank of first appearance is added, computed with
+    :func:`dense_position` rather than a single-task global window.
     """
-    firsts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(value_col)
-        .agg(F.min(order_col).alias(f"first_{order_col}"))
-    )
+    first = f"first_{order_col}"
+    firsts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.min(order_col).alias(first))
     if rank_col:
-        firsts = firsts.withColumn(
-            rank_col, F.row_number().over(Window.orderBy(f"first_{order_col}", value_col)).cast("long")
-        )
+        pos = dense_position(firsts, value_col, [F.col(first).asc(), F.col(value_col).asc()], [first], out_col="_p")
+        firsts = firsts.join(pos, value_col).withColumn(rank_col, (F.col("_p") + 1).cast("long")).drop("_p")
     return firsts
 
 
@@ -73,10 +71,16 @@ def head_rows(df: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataF
 def sorted_distinct(df: DataFrame, col: str, rank_col: str = "rank") -> DataFrame:
     """Distinct values of ``col`` (null included) with their 1-based rank in ascending
     code-point order, null last."""
-    distinct = df.select(col).distinct()
-    return distinct.withColumn(
-        rank_col, F.row_number().over(Window.orderBy(F.col(col).asc_nulls_last())).cast("long")
+    distinct = (
+        df.select(col)
+        .distinct()
+        .withColumn("_is_null", F.col(col).isNull())
+        .withColumn("_key", F.when(F.col(col).isNull(), F.lit("n")).otherwise(F.concat(F.lit("v"), F.col(col))))
+    )
+    pos = dense_position(
+        distinct, "_key", [F.col("_is_null").asc(), F.col(col).asc()], ["_is_null", col], out_col="_p"
     )
+    return distinct.join(pos, "_key").select(col, (F.col("_p") + 1).cast("long").alias(rank_col))
 
 
 def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),

@@ -11,6 +11,7 @@ which orders by name first.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +139,8 @@ def clean_business(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]
     """The cleaning pipeline without I/O. Returns the cleaned rows and its stages."""
     loaded = records
     normalized = normalize_nested(records)
-    deduplicated = remove_copies(normalized)
+    # Kept rows feed both the surrogate positions and the final rows; keep them once.
+    deduplicated = remove_copies(normalized).persist(StorageLevel.MEMORY_AND_DISK)
     backfilled = fill_natural_key(deduplicated)
     surrogated = add_surrogates(backfilled)
     mapping = city_mapping(records)

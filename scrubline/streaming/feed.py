@@ -9,13 +9,9 @@ with the same code.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scrubline.functions.text import clean_label
 from scrubline.operators.joins import broadcast_if_small
@@ -24,10 +20,6 @@ from scrubline.plans.feed import STAGED_COLUMNS, accepted, latest_per_business,
 from scrubline.session import fresh_path
 from scrubline.sources.tables import BUSINESS_FEED, business_records, table_path
 
-REDELIVERY_WINDOW = pd.Timedelta(hours=24)
-# Watermark delay on received_at; deliveries arrive in received_at order, so this only
-# bounds how long per-body state outlives its 24-hour window.
-WATERMARK_DELAY = "24 hours"
 
 
 def as_glob(path: str) -> str:
@@ -56,35 +48,6 @@ def drop_redeliveries(staged: DataFrame) -> DataFrame:
     return staged.withColumn("_keep", gap_ok).where("_keep").drop("_keep")
 
 
-def _dedup_group(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "delivery_id"])
-    last = pd.Timestamp(state.get[0]) if state.exists else None
-    keep = []
-    for r in rows["received_at"]:
-        r = pd.Timestamp(r)
-        keep.append(last is None or r - last > REDELIVERY_WINDOW)
-        last = r if last is None or r > last else last
-    state.update((last.to_pydatetime(),))
-    state.setTimeoutTimestamp(int((last + REDELIVERY_WINDOW).timestamp() * 1000) + 1)
-    out = rows[keep]
-    if len(out):
-        yield out
-
-
-def _stream_dedup(staged_with_body: DataFrame) -> DataFrame:
-    schema = staged_with_body.schema
-    return (
-        staged_with_body.withWatermark("received_at", WATERMARK_DELAY)
-        .groupBy("body")
-        .applyInPandasWithState(
-            _dedup_group, schema, "last_received timestamp", "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-
-
 def clean_and_map_cities(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Clean city text, then take the canonical spelling where the cleaned value is known."""
     lookup = broadcast_if_small(mapping.select(F.col("city").alias("_from"), F.col("canonical").alias("_to")))
@@ -105,28 +68,75 @@ def ingest_batch(feed: DataFrame, mapping: DataFrame) -> DataFrame:
     return clean_and_map_cities(deduped, mapping).select(*STAGED_COLUMNS)
 
 
+class IngestSink:
+    """Micro-batch writer of the ingest stream.
+
+    For each batch: rejected deliveries go to ``quarantine/batch=<id>``; accepted ones are
+    compared with the previous delivery of the same body (earlier in the batch, or the
+    last receipt kept in the recent-bodies table), redeliveries within 24 hours are
+    dropped, cities are mapped, and the rest is written to ``target/batch=<id>``. The
+    recent-bodies table is rewritten as version ``v<id>`` holding only bodies received in
+    the last 24 hours, since deliveries arrive in receipt order and older entries can no
+    longer cause a drop. Every write replaces its batch's folder, so a replayed batch
+    after a restart gives the same files: no loss, no repeats.
+    """
+
+    def __init__(self, mapping: DataFrame, target: str, quarantine: str, state: str):
+        self.mapping = mapping
+        self.target = target.rstrip("/")
+        self.quarantine = quarantine.rstrip("/")
+        self.state = state.rstrip("/")
+
+    def _recent(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        if batch_id > 0:
+            try:
+                return spark.read.schema("body string, last_received timestamp").parquet(f"{self.state}/v{batch_id - 1}")
+            except AnalysisException:
+                pass
+        return spark.createDataFrame([], "body string, last_received timestamp")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # The batch feeds several writes; parse it once.
+        parsed = parse_feed(batch).persist()
+        rejected(parsed).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
+        staged = _staged_with_body(parsed)
+        recent = self._recent(spark, batch_id)
+        w = Window.partitionBy("body").orderBy("received_at", "delivery_id")
+        prev = F.coalesce(F.lag("received_at").over(w), F.col("last_received"))
+        judged = staged.join(recent, "body", "left").withColumn(
+            "_keep", prev.isNull() | (F.col("received_at") > prev + F.expr("INTERVAL 24 HOURS"))
+        )
+        kept = clean_and_map_cities(judged.where("_keep"), self.mapping).select(*STAGED_COLUMNS)
+        kept.write.mode("overwrite").parquet(f"{self.target}/batch={batch_id}")
+        newest = staged.agg(F.max("received_at")).first()[0]
+        receipts = staged.groupBy("body").agg(F.max("received_at").alias("last_received"))
+        merged = recent.unionByName(receipts).groupBy("body").agg(F.max("last_received").alias("last_received"))
+        if newest is not None:
+            merged = merged.where(F.col("last_received") >= F.lit(newest) - F.expr("INTERVAL 24 HOURS"))
+        merged.write.mode("overwrite").parquet(f"{self.state}/v{batch_id}")
+        parsed.unpersist()
+
+
 def start_ingest(spark: SparkSession, source: str, mapping: DataFrame, target: str, quarantine: str,
                  checkpoint_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest stream and the quarantine stream; returns both queries."""
-    parsed = parse_feed(read_feed_stream(spark, source, max_files_per_trigger))
-    deduped = _stream_dedup(_staged_with_body(parsed))
-    cleaned = clean_and_map_cities(deduped, mapping).select(*STAGED_COLUMNS)
+    """Start the ingest stream; returns the running query."""
+    sink = IngestSink(mapping, target, quarantine, f"{checkpoint_dir}/recent_bodies")
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    main = (
-        cleaned.writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/ingest")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start(target)
-    )
-    bad = (
-        rejected(parsed).writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .outputMode("append")
+    return (
+        read_feed_stream(spark, source, max_files_per_trigger)
+        .writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{checkpoint_dir}/progress")
         .trigger(**trigger)
-        .start(quarantine)
+        .start()
     )
-    return main, bad
+
+
+def read_ingested(spark: SparkSession, target: str) -> DataFrame:
+    """The rows written by the ingest stream so far."""
+    from scrubline.plans.feed import STAGED_SCHEMA
+
+    return spark.read.schema(STAGED_SCHEMA).option("basePath", target).parquet(target).select(*STAGED_COLUMNS)
 
 
 def business_feed_ingest(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -134,18 +144,16 @@ def business_feed_ingest(spark: SparkSession, data_dir: str, target: str | None
                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed into a cleaned Parquet folder and return the folder's rows.
 
-    The city mapping is built in batch from the business records and joined to the
-    stream as a static, size-checked broadcast side.
+    The city mapping is built in batch from the business records and joined to each
+    micro-batch as a static, size-checked broadcast side.
     """
     target = target or fresh_path(spark, "feed_ingested")
     quarantine = quarantine or fresh_path(spark, "feed_ingest_quarantine")
     checkpoint_dir = checkpoint_dir or fresh_path(spark, "feed_ingest_checkpoint")
     mapping = city_mapping(business_records(spark, data_dir))
-    queries = start_ingest(spark, source or table_path(data_dir, "business_feed"), mapping, target, quarantine,
-                           checkpoint_dir, max_files_per_trigger)
-    for q in queries:
-        q.awaitTermination()
-    return spark.read.parquet(target).select(*STAGED_COLUMNS)
+    start_ingest(spark, source or table_path(data_dir, "business_feed"), mapping, target, quarantine,
+                 checkpoint_dir, max_files_per_trigger).awaitTermination()
+    return read_ingested(spark, target)
 
 
 # --------------------------------------------------------------------------- latest state

@@ -69,10 +69,13 @@ def test_latest_state_rule(spark):
 
 def _write_parts(folder, spark_df, parts):
     """Append the feed in delivery_id order as ``parts`` successive files."""
-    n = spark_df.count()
-    step = -(-n // parts)
+    ids = sorted(r.delivery_id for r in spark_df.select("delivery_id").collect())
+    step = -(-len(ids) // parts)
     for k in range(parts):
-        part = spark_df.where((spark_df.delivery_id > k * step) & (spark_df.delivery_id <= (k + 1) * step))
+        chunk = ids[k * step:(k + 1) * step]
+        if not chunk:
+            continue
+        part = spark_df.where((spark_df.delivery_id >= chunk[0]) & (spark_df.delivery_id <= chunk[-1]))
         part.coalesce(1).write.mode("append").parquet(folder)
         time.sleep(0.05)
 
@@ -99,16 +102,28 @@ def test_ingest_stream_equals_batch_across_restarts(spark, tmp_dir):
     mapping = spark.createDataFrame([("Tampa", "Tampa")], "city string, canonical string")
     want = sorted(S.ingest_batch(feed, mapping).collect())
     target, quarantine, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/bad", f"{tmp_dir}/ckpt"
-    for q in S.start_ingest(spark, src, mapping, target, quarantine, ckpt, max_files_per_trigger=1):
-        q.awaitTermination()
+    S.start_ingest(spark, src, mapping, target, quarantine, ckpt, max_files_per_trigger=1).awaitTermination()
     # A restart over the same checkpoint must not repeat rows.
-    for q in S.start_ingest(spark, src, mapping, target, quarantine, ckpt, max_files_per_trigger=2):
-        q.awaitTermination()
-    got = sorted(spark.read.parquet(target).select(*feed.columns[:3], *[c for c in S.STAGED_COLUMNS[3:]]).collect())
+    S.start_ingest(spark, src, mapping, target, quarantine, ckpt, max_files_per_trigger=2).awaitTermination()
+    got = sorted(S.read_ingested(spark, target).collect())
     assert got == want
     assert spark.read.parquet(quarantine).count() == 1
 
 
+def test_ingest_stream_resumes_after_new_files(spark, tmp_dir):
+    feed = _redelivery_feed(spark)
+    src = f"{tmp_dir}/feed"
+    n = feed.count()
+    first, second = feed.where(feed.delivery_id <= n // 2), feed.where(feed.delivery_id > n // 2)
+    _write_parts(src, first, 2)
+    mapping = spark.createDataFrame([("Tampa", "Tampa")], "city string, canonical string")
+    target, quarantine, ckpt = f"{tmp_dir}/out", f"{tmp_dir}/bad", f"{tmp_dir}/ckpt"
+    S.start_ingest(spark, src, mapping, target, quarantine, ckpt, max_files_per_trigger=1).awaitTermination()
+    _write_parts(src, second, 2)
+    S.start_ingest(spark, src, mapping, target, quarantine, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert sorted(S.read_ingested(spark, target).collect()) == sorted(S.ingest_batch(feed, mapping).collect())
+
+
 def test_latest_state_stream_equals_batch(spark, tmp_dir):
     feed = _redelivery_feed(spark)
     src = f"{tmp_dir}/feed"
