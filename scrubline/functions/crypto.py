@@ -1,7 +1,7 @@
 """Keyed tokens and reversible encryption for sensitive columns.
 
 Both run as native expressions. The key is always supplied by the caller; it is
-only turned into literal pad bytes on the driver, never logged or stored.
+only turned into literal pad bytes on the Spark driver, never logged or stored.
 """
 
 from __future__ import annotations

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from scrubline.operators.quality import quality_checks
 
 
 def scan_jsonl(spark: SparkSession, path: str, schema: StructType | None = None, strict: bool = True) -> DataFrame:
@@ -47,3 +50,28 @@ def write_and_read_back(df: DataFrame, path: str, mode: str = "overwrite") -> Da
     """
     sink_parquet(df, path, mode=mode)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stage_to_parquet(spark: SparkSession, path: str, fmt: str, schema: StructType, target: str,
+                     rules=None, quarantine: str | None = None) -> DataFrame:
+    """Land CSV or JSON Lines input as Parquet after validating it.
+
+    The input is read with its declared schema; malformed lines go to the quarantine
+    folder (with the raw line) instead of failing the load, and rows breaking any of the
+    named ``rules`` go there too with the rule names. Returns the staged rows as written.
+    """
+    corrupt = "_corrupt_record"
+    reader = spark.read.schema(StructType(schema.fields + [StructField(corrupt, StringType())]))
+    reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt)
+    raw = reader.option("header", True).csv(path) if fmt == "csv" else reader.json(path)
+    raw = raw.persist()
+    malformed = raw.where(F.col(corrupt).isNotNull())
+    clean = raw.where(F.col(corrupt).isNull()).drop(corrupt)
+    passed, failed, _ = quality_checks(clean, dict(rules or {}))
+    if quarantine:
+        bad = malformed.select(F.col(corrupt).alias("raw"), F.array(F.lit("malformed")).alias("failed_rules"))
+        bad = bad.unionByName(failed.select(F.to_json(F.struct(*clean.columns)).alias("raw"), "failed_rules"))
+        bad.write.mode("overwrite").parquet(quarantine)
+    passed.write.mode("overwrite").parquet(target)
+    raw.unpersist()
+    return spark.read.schema(schema).parquet(target)

@@ -104,10 +104,10 @@ class IngestSink:
         recent = self._recent(spark, batch_id)
         w = Window.partitionBy("body").orderBy("received_at", "delivery_id")
         prev = F.coalesce(F.lag("received_at").over(w), F.col("last_received"))
-        judged = staged.join(recent, "body", "left").withColumn(
+        flagged = staged.join(recent, "body", "left").withColumn(
             "_keep", prev.isNull() | (F.col("received_at") > prev + F.expr("INTERVAL 24 HOURS"))
         )
-        kept = clean_and_map_cities(judged.where("_keep"), self.mapping).select(*STAGED_COLUMNS)
+        kept = clean_and_map_cities(flagged.where("_keep"), self.mapping).select(*STAGED_COLUMNS)
         kept.write.mode("overwrite").parquet(f"{self.target}/batch={batch_id}")
         newest = staged.agg(F.max("received_at")).first()[0]
         receipts = staged.groupBy("body").agg(F.max("received_at").alias("last_received"))

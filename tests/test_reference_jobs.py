@@ -67,3 +67,21 @@ def test_entity_clusters_match_reference(spark, data_root, folder):
     want = R.entity_clusters(_rows(data_dir, "business_records"))
     got = {r.line_no: (r.entity_id, r.entity_size) for r in B.business_entity_clusters(spark, data_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_mapping_error_bounds(spark, data_root, folder):
+    """The approximate mapping stays within the allowed error of the exact one: at least
+    95% of remapped cities keep their canonical, at most 1% of fixed points move."""
+    data_dir = f"{data_root}/{folder}"
+    exact = {r.city: r.canonical for r in B.city_fuzzy_mapping(spark, data_dir).collect()}
+    approx = {r.city: (r.canonical, r.score) for r in B.approx_city_mapping(spark, data_dir).collect()}
+    assert set(exact) == set(approx)
+    moved = [c for c in exact if exact[c] != c]
+    fixed = [c for c in exact if exact[c] == c]
+    same = sum(1 for c in moved if approx[c][0] == exact[c])
+    assert not moved or same / len(moved) >= 0.95
+    assert sum(1 for c in fixed if approx[c][0] != c) <= 0.01 * len(fixed)
+    for c, (canon, score) in approx.items():
+        if canon != c:
+            assert score >= 80
