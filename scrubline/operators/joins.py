@@ -2,21 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Default row bound under which a lookup side is broadcast.
+# Default bounds under which a lookup side is broadcast: rows, and estimated bytes.
 BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The bound is checked with a count, so a side that grows with the data is never
-    shipped whole to every executor; above the bound the join stays a shuffle join.
-    Pass frames that are cheap to count (read back, checkpointed or tiny).
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _size_estimate(df: DataFrame) -> Column:
+    """Bytes of one row: text and binary by their length, nested values by the length of
+    their JSON text, other values as 8 bytes."""
+    parts = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            parts.append(F.coalesce(F.length(c), F.lit(0)) + F.lit(8))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            parts.append(F.coalesce(F.length(F.to_json(c)), F.lit(0)) + F.lit(8))
+        else:
+            parts.append(F.lit(8))
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    return total
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows and about
+    ``max_bytes`` bytes.
+
+    Both bounds are measured on the data (one aggregate over at most ``max_rows + 1``
+    rows), so a side that grows with the data is never shipped whole to every executor;
+    above either bound the join stays a shuffle join. Pass frames that are cheap to
+    evaluate (read back, checkpointed or small by construction).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if not df.columns:
+        return df
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(_size_estimate(df)).alias("b")).first()
+    if probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

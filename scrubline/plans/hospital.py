@@ -65,6 +65,33 @@ def point_in_time_code_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("record_id", "code", "event_ts", "quantity", "valid_from", "valid_to", "description_en")
 
 
+def code_usage_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital use per code version: distinct records whose UTC day falls in the version's
+    validity period, their distinct patients and total quantity. Versions without records
+    are listed with zero counts. Facts are matched to the (size-checked, broadcast)
+    versions and aggregated per version before anything is shuffled."""
+    versions = typed_versions(code_versions(spark, data_dir)).select("code", "valid_from", "valid_to").distinct()
+    facts = distinct_records(hospital_records(spark, data_dir), ["code", "patient_ref", "event_ts", "quantity"])
+    day = utc_day(F.col("event_ts")).cast("timestamp_ntz")
+    matched = facts.where(F.col("code").isNotNull() & F.col("event_ts").isNotNull()).join(
+        broadcast_if_small(versions.withColumnRenamed("code", "_vcode")),
+        (F.col("code") == F.col("_vcode")) & (F.col("valid_from") <= day) & (day <= F.col("valid_to")),
+    )
+    usage = matched.groupBy("code", "valid_from", "valid_to").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("patient_ref").alias("patients"),
+        F.sum("quantity").alias("total_quantity"),
+    )
+    return versions.join(usage, ["code", "valid_from", "valid_to"], "left").select(
+        "code",
+        "valid_from",
+        "valid_to",
+        F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
+        F.coalesce(F.col("patients"), F.lit(0)).cast("long").alias("patients"),
+        F.col("total_quantity").cast("double"),
+    )
+
+
 def unknown_code_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record rows whose code is null or not in the code table, with the reason."""
     facts = hospital_records(spark, data_dir).select("record_id", "code", "event_ts")
@@ -237,3 +264,17 @@ WHERE year({_sql.utc_day('event_ts')}) = {DEFAULT_YEAR} AND month({_sql.utc_day(
 """
 
 CLUSTERED_FACT_WRITE_SQL = "SELECT * FROM hospital_records"
+
+CODE_USAGE_BY_VERSION_SQL = f"""
+WITH v AS (SELECT DISTINCT code, valid_from, valid_to FROM ({_sql.typed_versions()})),
+f AS (SELECT DISTINCT * FROM hospital_records WHERE code IS NOT NULL AND event_ts IS NOT NULL),
+m AS (SELECT v.code, v.valid_from, v.valid_to, f.record_id, f.patient_ref, f.quantity
+      FROM f JOIN v ON v.code = f.code
+       AND v.valid_from <= CAST({_sql.utc_day('f.event_ts')} AS TIMESTAMP)
+       AND CAST({_sql.utc_day('f.event_ts')} AS TIMESTAMP) <= v.valid_to),
+u AS (SELECT code, valid_from, valid_to, count(*) AS records, count(DISTINCT patient_ref) AS patients,
+             sum(quantity) AS total_quantity FROM m GROUP BY ALL)
+SELECT v.code, v.valid_from, v.valid_to, coalesce(u.records, 0) AS records, coalesce(u.patients, 0) AS patients,
+       u.total_quantity
+FROM v LEFT JOIN u USING (code, valid_from, valid_to)
+"""

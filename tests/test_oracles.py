@@ -34,6 +34,7 @@ PAIRS = [
     (H.point_in_time_code_join, H.POINT_IN_TIME_CODE_JOIN_SQL),
     (H.unknown_code_records, H.UNKNOWN_CODE_RECORDS_SQL),
     (H.code_usage_summary, H.CODE_USAGE_SUMMARY_SQL),
+    (H.code_usage_by_version, H.CODE_USAGE_BY_VERSION_SQL),
     (H.monthly_code_usage, H.MONTHLY_CODE_USAGE_SQL),
     (H.hospital_records_staging, H.HOSPITAL_RECORDS_STAGING_SQL),
     (H.partitioned_fact_write, H.PARTITIONED_FACT_WRITE_SQL),
