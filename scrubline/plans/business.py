@@ -11,7 +11,6 @@ which orders by name first.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,8 +138,9 @@ def clean_business(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]
     """The cleaning pipeline without I/O. Returns the cleaned rows and its stages."""
     loaded = records
     normalized = normalize_nested(records)
-    # Kept rows feed both the surrogate positions and the final rows; keep them once.
-    deduplicated = remove_copies(normalized).persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept rows feed both the surrogate positions and the final rows; write them once to
+    # the shared checkpoint folder so both read the same rows, even after executor loss.
+    deduplicated = checkpoint(remove_copies(normalized))
     backfilled = fill_natural_key(deduplicated)
     surrogated = add_surrogates(backfilled)
     mapping = city_mapping(records)

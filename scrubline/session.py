@@ -72,3 +72,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder and cut its lineage."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` task slots.
+
+    Shuffle partitions are chosen so each holds about ``target_partition_bytes`` of input
+    (never fewer than two waves of tasks), which keeps sort and aggregation buffers within
+    executor memory and lets adaptive execution merge small partitions or split skewed
+    ones at run time. Scan splits use the same size.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.session.timeZone": "UTC",
+    }
