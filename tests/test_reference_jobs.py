@@ -98,3 +98,97 @@ def test_category_mapping_matches_reference(spark, data_root, folder):
     want = R.mapping(order)
     got = {r.category: r.canonical for r in B.category_fuzzy_mapping(spark, data_dir).collect()}
     assert got == want
+
+
+def _cleaned_reference(data_dir):
+    return R.business_cleaning(_rows(data_dir, "business_records"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reports_over_cleaned_rows(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = _cleaned_reference(data_dir)
+
+    cities = sorted({r["city"] for r in rows}, key=lambda c: (c is None, c or ""))
+    got = {r.city: r.rank for r in B.city_list(spark, data_dir).collect()}
+    assert got == {c: i + 1 for i, c in enumerate(cities)}
+
+    vocab = {}
+    for r in rows:
+        v = vocab.setdefault(r["categories"], [0, set()])
+        v[0] += 1
+        v[1].add(r["business_id"])
+    got = {r.category: (r.rows, r.businesses) for r in B.category_vocabulary(spark, data_dir).collect()}
+    assert got == {k: (n, len(ids)) for k, (n, ids) in vocab.items()}
+
+    pairs = {}
+    for r in rows:
+        pairs.setdefault((r["city"], r["categories"]), set()).add(r["business_id"])
+    got = {(r.city, r.category): r.businesses for r in B.businesses_per_city_category(spark, data_dir).collect()}
+    assert got == {k: len(v) for k, v in pairs.items()}
+
+    def missing(v):
+        return v is None or (isinstance(v, float) and math.isnan(v))
+
+    want = {("nulls", c): sum(missing(r[c]) for r in rows) for c in R.COLUMNS}
+    want[("distinct", "city")] = len({r["city"] for r in rows if r["city"] is not None})
+    got = {(r.metric, r.column_name): r.value for r in B.cleaned_business_validation(spark, data_dir).collect()}
+    assert got == want
+
+    approx = {r.city: r.businesses for r in B.approx_distinct_businesses_per_city(spark, data_dir).collect()}
+    exact = {}
+    for r in rows:
+        exact.setdefault(r["city"], set()).add(r["business_id"])
+    for city, ids in exact.items():
+        assert abs(approx[city] - len(ids)) <= 0.05 * len(ids) + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stage_and_spelling_counts(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    raw = _rows(data_dir, "business_records")
+    kept = R.remove_copies(R.normalized(raw))
+    filled = R.fill_by(kept, ["name", "city", "address"])
+    cleaned = _cleaned_reference(data_dir)
+    want = {
+        "loaded": (len(raw), sum(r["business_id"] is None for r in raw)),
+        "deduplicated": (len(kept), sum(r["business_id"] is None for r in kept)),
+        "backfilled": (len(filled), sum(r["business_id"] is None for r in filled)),
+        "surrogated": (len(filled), 0),
+        "exploded": (len(cleaned), 0),
+    }
+    got = {r.stage: (r.rows, r.missing_ids) for r in B.stage_counts(spark, data_dir).collect()}
+    assert got == want
+
+    raw_kept = R.remove_copies(raw)
+    canon = R.mapping(R.first_seen(raw_kept, lambda r: r["line_no"]))
+    audit = {}
+    for r in raw_kept:
+        if r["city"] is None:
+            continue
+        clean = R.clean_label(r["city"])
+        a = audit.setdefault(canon[clean], [set(), set(), 0])
+        a[0].add(r["city"])
+        a[1].add(clean)
+        a[2] += 1
+    got = {r.city: (r.raw_spellings, r.clean_spellings, r.lines) for r in B.city_spelling_audit(spark, data_dir).collect()}
+    assert got == {k: (len(a), len(b), n) for k, (a, b, n) in audit.items()}
+
+    counts = B.distinct_city_count(spark, data_dir).first()
+    assert counts.raw_cities == len({r["city"] for r in raw if r["city"] is not None})
+    assert counts.clean_cities == len({R.clean_label(r["city"]) for r in raw if r["city"] is not None})
+    assert counts.canonical_cities == len(set(canon.values()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_upsert_matches_reference(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    want = Counter(
+        _key(r, R.UPSERT_COLUMNS)
+        for r in R.business_upsert(_rows(data_dir, "business_records"), _rows(data_dir, "business_feed"))
+    )
+    rows = [r.asDict() for r in FD.business_upsert(spark, data_dir).collect()]
+    for r in rows:
+        if r["updated_at"] is not None:
+            r["updated_at"] = r["updated_at"].replace(tzinfo=None)
+    assert Counter(_key(r, R.UPSERT_COLUMNS) for r in rows) == want
