@@ -192,3 +192,64 @@ def test_upsert_matches_reference(spark, data_root, folder):
         if r["updated_at"] is not None:
             r["updated_at"] = r["updated_at"].replace(tzinfo=None)
     assert Counter(_key(r, R.UPSERT_COLUMNS) for r in rows) == want
+
+
+STAGED = ["delivery_id", "received_at", "source", "business_id", "name", "address", "city", "state", "postal_code",
+          "stars", "review_count", "is_open", "categories", "attributes", "hours", "updated_at"]
+
+
+def _staged_reference(data_dir):
+    out = []
+    for r in _rows(data_dir, "business_feed"):
+        if R.feed_reason(r["body"]) is None:
+            row = dict(R.feed_fields(r["body"]))
+            row.update(delivery_id=r["delivery_id"], received_at=r["received_at"].replace(tzinfo=None), source=r["source"])
+            out.append(row)
+    return out
+
+
+def _naive(rows):
+    for r in rows:
+        for c in ("received_at", "updated_at"):
+            if r.get(c) is not None:
+                r[c] = r[c].replace(tzinfo=None)
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_staging_matches_reference(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    want = Counter(_key(r, STAGED) for r in _staged_reference(data_dir))
+    got = Counter(_key(r, STAGED) for r in _naive([r.asDict() for r in FD.business_feed_staging(spark, data_dir).collect()]))
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_latest_state_stream_matches_reference(spark, data_root, folder):
+    from scrubline.streaming import feed as S
+
+    data_dir = f"{data_root}/{folder}"
+    latest = {}
+    for r in _staged_reference(data_dir):
+        key = (r["updated_at"], r["delivery_id"])
+        if r["business_id"] not in latest or key > latest[r["business_id"]][0]:
+            latest[r["business_id"]] = (key, r)
+    columns = ["business_id"] + [c for c in STAGED if c != "business_id"]
+    want = Counter(_key(r, columns) for _, r in latest.values())
+    got = Counter(_key(r, columns) for r in _naive([r.asDict() for r in S.feed_latest_state_stream(spark, data_dir).collect()]))
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_mapping_chains_follow_links(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    links = {r.city: r.canonical for r in B.city_fuzzy_mapping(spark, data_dir).collect()}
+
+    def follow(c):
+        hops = 0
+        while links[c] != c:
+            c, hops = links[c], hops + 1
+        return c, hops
+
+    got = {r.city: (r.root, r.hops) for r in B.city_mapping_chains(spark, data_dir).collect()}
+    assert got == {c: follow(c) for c in links}
