@@ -55,7 +55,7 @@ def clustered_write(df: DataFrame, path: str, text_col: str, time_col: str,
     Parquet Bloom filters are written for ``bloom_columns``.
     """
     z = z_order_key(text_rank_31(F.col(text_col)), time_rank_31(F.col(time_col)))
-    n = files or df.sparkSession.sparkContext.defaultParallelism
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.withColumn("_z", z).repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
     writer = laid_out.write.mode(mode)
     for c in bloom_columns:
@@ -73,11 +73,18 @@ def partitioned_write(df: DataFrame, path: str, time_col: str, mode: str = "over
     """Write ``df`` partitioned by the UTC ``year`` and ``month`` of ``time_col``.
 
     Rows with a null time land in the null partition. Returns the written data set read
-    back with its ``year`` and ``month`` columns. Each task writes its rows to the
-    partitions it holds; no shuffle is added.
+    back with its ``year`` and ``month`` columns.
     """
     year, month = year_month(F.col(time_col))
-    df.withColumns({"year": year, "month": month}).write.mode(mode).partitionBy("year", "month").parquet(path)
+    # Range-partitioning on (year, month, time) first gives each task a contiguous slice of
+    # a few months, so it writes a few large files instead of one small file per month it
+    # happens to hold; a busy month is split across several tasks by the time column.
+    laid_out = (
+        df.withColumns({"year": year, "month": month})
+        .repartitionByRange("year", "month", time_col)
+        .sortWithinPartitions("year", "month", time_col)
+    )
+    laid_out.write.mode(mode).partitionBy("year", "month").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
