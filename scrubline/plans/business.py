@@ -302,10 +302,12 @@ def category_explode_keep_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_fuzzy_mapping(spark: SparkSession, data_dir: str, cutoff: float = CITY_CUTOFF) -> DataFrame:
     """Each cleaned category label mapped to its best-scoring earlier label (first seen by
-    line_no) at similarity ``cutoff`` or more, else to itself, exactly as cities are
-    unified. Returns ``(category, canonical, score)``."""
+    line_no, then list position) at similarity ``cutoff`` or more, else to itself, exactly
+    as cities are unified. Labels are split on every comma, so a list written without
+    spaces yields its labels rather than one long pseudo-label. Returns
+    ``(category, canonical, score)``."""
     rows = business_records(spark, data_dir).select(LINE, "categories")
-    pieces = explode_list(rows, "categories", COMMA_SPACE, pos_col="pos")
+    pieces = explode_list(rows, "categories", BARE_COMMA, pos_col="pos")
     # First seen by line, then by position in the line's list: a total order.
     ordered = pieces.where(F.col("categories") != "").withColumn("_seen", F.struct(LINE, "pos"))
     firsts = distinct_first_seen(ordered, "categories", "_seen")

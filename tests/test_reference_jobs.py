@@ -90,10 +90,10 @@ def test_approximate_mapping_error_bounds(spark, data_root, folder):
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_category_mapping_matches_reference(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
-    pieces = R.explode([dict(r) for r in _rows(data_dir, "business_records")], keep_null=False)
+    pieces = R.explode([dict(r) for r in _rows(data_dir, "business_records")], keep_null=True)
     order = []
     for r in sorted(pieces, key=lambda r: r["line_no"]):
-        if r["categories"] != "" and r["categories"] not in order:
+        if r["categories"] not in (None, "") and r["categories"] not in order:
             order.append(r["categories"])
     want = R.mapping(order)
     got = {r.category: r.canonical for r in B.category_fuzzy_mapping(spark, data_dir).collect()}
