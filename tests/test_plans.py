@@ -49,3 +49,13 @@ def test_broadcast_bound_checks_bytes(spark):
     small = spark.range(50).select(F.lit("x").alias("s"))
     hinted = broadcast_if_small(small, max_rows=100, max_bytes=1_000_000)
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_scale_settings_size_partitions():
+    from scrubline.session import scale_settings
+
+    big = scale_settings(100 * 2**40, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
+    small = scale_settings(10 * 2**20, total_cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
