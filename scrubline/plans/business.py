@@ -23,7 +23,7 @@ from scrubline.operators.fuzzy import (
     fuzzy_self_mapping,
     resolve_chains,
 )
-from scrubline.operators.graph import connected_components
+from scrubline.operators.graph import components_by_key
 from scrubline.operators.joins import broadcast_if_small
 from scrubline.operators.profile import stage_counts as _stage_counts
 from scrubline.operators.profile import validation_report
@@ -419,7 +419,7 @@ def business_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         ("id", F.struct(F.col(ID)), F.col(ID).isNotNull()),
         ("place", F.struct(*[F.col(c) for c in NATURAL_KEY]), F.col("name").isNotNull() & F.col("city").isNotNull() & F.col("address").isNotNull()),
     ]
-    comps = connected_components(kept, LINE, links)
+    comps = components_by_key(kept, LINE, links)
     return comps.select(LINE, F.col("component").alias("entity_id"), F.col("component_size").cast("long").alias("entity_size"))
 
 

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from scrubline.operators.graph import connected_components
+from scrubline.operators.graph import components_by_key, connected_components
 
 
 def union_find(rows):
@@ -46,5 +46,13 @@ def test_components_match_union_find(spark):
         ("a", F.struct(F.col("a")), F.col("a").isNotNull()),
         ("b", F.struct(F.col("b")), F.col("b").isNotNull()),
     ]
-    got = {r.line_no: (r.component, r.component_size) for r in connected_components(df, "line_no", links).collect()}
+    got = {r.line_no: (r.component, r.component_size) for r in components_by_key(df, "line_no", links).collect()}
     assert got == union_find(rows)
+
+
+def test_a_long_chain_ends_in_one_component(spark):
+    order = list(range(700))
+    random.Random(1).shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])) + [(900, 900), (901, None)], "left long, right long")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {n: 0 for n in order} | {900: 900}
