@@ -37,6 +37,8 @@ _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+# Everything in ASCII but letters and digits, for words without their punctuation.
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 
 class _Powers:
@@ -83,12 +85,15 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BL
 
 
 class Words:
-    """The words of a block of texts: byte range, row and 64-bit hash of each."""
+    """The words of a block of texts: byte range, row and 64-bit hash of each.
 
-    def __init__(self, column: pa.Array, lower: bool = True):
+    ``between`` marks the bytes that separate words.
+    """
+
+    def __init__(self, column: pa.Array, lower: bool = True, between: np.ndarray = _IS_SPACE):
         self.data, self.offsets = text_buffer(column)
         n = len(self.data)
-        inside = ~_IS_SPACE[self.data]
+        inside = ~between[self.data]
         first = np.zeros(n + 1, dtype=bool)
         first[self.offsets] = True
         starts = inside.copy()
