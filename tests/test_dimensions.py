@@ -10,46 +10,45 @@ from scrubline.plans.codes import current_dimension, merge_changes, typed_versio
 from scrubline.sources.tables import CODE_UPDATES, CODE_VERSIONS
 
 OPEN = "9999-12-31"
-SINGLE = list("ABCDGLMNRSV")
+# A made-up version history: first and last day, code, label and English label.
+HISTORY = [
+    ("1900-01-01", OPEN, "Q01", "pompen", "pumps"),
+    ("1900-01-01", "2011-05-31", "Q02", "slangen", "hoses"),
+    ("2011-06-01", "2018-09-14", "Q02", "slangen", "tubes"),
+    ("2018-09-15", OPEN, "Q02", "slangen en buizen", "tubes and pipes"),
+    ("1900-01-01", "2016-02-29", "Q03", "filters", "filters"),
+    ("2016-03-01", OPEN, "Q03", "filters", None),
+    ("1900-01-01", "2020-12-31", "Q04", "kleppen", "valves"),
+    ("2014-04-01", OPEN, "Q05", "meters", "gauges"),
+]
 
 
-def atc_like(spark):
-    """21 rows over 16 codes shaped like a small drug-class table (labels invented)."""
-    rows = [("1900-01-01", OPEN, c, f"Groep {c}", f"Group {c}") for c in SINGLE]
-    for c in "HJP":
-        rows += [("1900-01-01", "2022-01-30", c, f"Groep {c}", f"Old group {c}"),
-                 ("2022-01-31", OPEN, c, f"Groep {c}", f"New group {c}")]
-    for c in "YZ":
-        rows += [("1900-01-01", "2024-12-30", c, f"Groep {c}", f"Group {c}"),
-                 ("2024-12-31", OPEN, c, f"Groep {c}", None)]
-    return spark.createDataFrame(rows, CODE_VERSIONS)
+def history(spark):
+    return spark.createDataFrame(HISTORY, CODE_VERSIONS)
+
+
+def valid_on(day):
+    return {row[2] for row in HISTORY if row[0] <= day <= row[1]}
 
 
 def test_latest_version_per_code(spark):
-    dim = current_dimension(atc_like(spark)).collect()
-    assert len(dim) == 16
-    assert {r.valid_to for r in dim} == {dt.datetime(2099, 12, 31)}
-    by_code = {r.code: r for r in dim}
-    assert by_code["Y"].description_en is None and by_code["Z"].description_en is None
-    assert by_code["H"].description_en == "New group H"
+    dim = {r.code: r for r in current_dimension(history(spark)).collect()}
+    latest = {row[2]: row for row in sorted(HISTORY)}
+    assert {code: r.description_en for code, r in dim.items()} == {code: row[4] for code, row in latest.items()}
+    assert dim["Q02"].valid_to == dt.datetime(2099, 12, 31) and dim["Q04"].valid_to == dt.datetime(2020, 12, 31)
 
 
 def test_dimension_left_join_keeps_all_codes(spark):
-    dim = current_dimension(atc_like(spark))
-    facts = spark.createDataFrame(
-        [("A", "ward 1"), ("B", "ward 2"), ("C", "ward 3"), ("H", "ward 4"), ("X", "unknown code")],
-        "code string, hospital_info string",
-    )
-    out = dimension_left_join(dim, facts, "code").collect()
-    assert len(out) == 16
-    assert sum(r.hospital_info is None for r in out) == 12
+    dim = current_dimension(history(spark))
+    facts = spark.createDataFrame([("Q01", "ward 1"), ("Q01", "ward 2"), ("Q03", "ward 3"), ("Z99", "unknown code")], "code string, hospital_info string")
+    out = [(r.code, r.hospital_info) for r in dimension_left_join(dim, facts, "code").collect()]
+    assert sorted(out, key=str) == [("Q01", "ward 1"), ("Q01", "ward 2"), ("Q02", None), ("Q03", "ward 3"), ("Q04", None), ("Q05", None)]
 
 
 def test_as_of_and_bad_dates(spark):
-    typed = typed_versions(atc_like(spark), open_end="keep")
-    assert dimension_as_of(typed, "2023-01-01").count() == 16
-    assert dimension_as_of(typed, "2025-01-01").count() == 16
-    assert dimension_as_of(current_dimension(atc_like(spark)), "2023-01-01").count() == 14
+    typed = typed_versions(history(spark), open_end="keep")
+    for day in ("2013-01-01", "2016-02-29", "2021-01-01"):
+        assert sorted(r.code for r in dimension_as_of(typed, day).collect()) == sorted(valid_on(day))
     bad = spark.createDataFrame([("2024-02-30", OPEN, "Q", "x", "y")], CODE_VERSIONS)
     with pytest.raises(Exception):
         current_dimension(bad).collect()
