@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.corpus import corpus_table
+from scrubline.llm.corpus import corpus_table, staged
 from scrubline.llm.words import PUNCTUATION, Words, binaries, blocks, span_hash
 
 # The model is fitted on at most so many labelled documents, chosen by the hash of their id.
@@ -71,6 +71,19 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("grade"), sets], names=["grade", "words"])
 
 
+def _feature_use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each feature, and the sum of their grades."""
+    for batch in batches:
+        if batch.num_rows:
+            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in batch.column("words")]
+            feature, place = np.unique(np.concatenate(sets), return_inverse=True)
+            grades = np.repeat(batch.column("grade").to_numpy(), [len(x) for x in sets])
+            sums = np.bincount(place, weights=grades, minlength=len(feature)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(feature.astype(np.int64)), pa.array(np.bincount(place, minlength=len(feature))), pa.array(sums)], names=["feature", "texts", "grades"]
+            )
+
+
 def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  training_rows: int = TRAINING_ROWS, features: int = FEATURES) -> SeverityModel:
     """Fit the model on labelled documents; ``grades`` holds ``doc_id`` and ``grade`` from 0 up.
@@ -81,25 +94,29 @@ def fit_severity(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
     graded = grades.where("grade is not null").groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     chosen = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows = named.join(chosen, "doc_id").select("grade", "text").mapInArrow(_word_sets, "grade int, words binary").toArrow()
-    grade = rows.column("grade").to_numpy().astype(np.int64)
-    if not len(grade) or not grade.max():
+    sets = staged(named.join(chosen, "doc_id").select("grade", "text").mapInArrow(_word_sets, "grade int, words binary"), "word-sets")
+    rows, highest, mean, spread = sets.agg(F.count("*"), F.max("grade"), F.avg("grade"), F.stddev_pop("grade")).first()
+    if not highest or not spread:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([50.0]))
-    sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in rows.column("words")]
-    word, code = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    # Screen the words: how far their texts' mean grade lies from the overall one, in
-    # standard errors, with a few texts of caution for rare words.
-    centred = grade - grade.mean()
-    used = np.bincount(code, minlength=len(word))
-    lean = np.bincount(code, weights=centred[owner], minlength=len(word)) / (np.sqrt(used + 4) * grade.std())
-    strong = np.flatnonzero((np.abs(lean) > 3.0) & (used > 2))
-    strong = np.sort(strong[np.argsort(-np.abs(lean[strong]), kind="stable")][:features])
-    place = np.full(len(word), -1)
-    place[strong] = np.arange(len(strong))
-    kept = place[code] >= 0
-    weights, thresholds = _fit(owner[kept], place[code[kept]], grade, len(strong))
-    return SeverityModel(word[strong], weights, thresholds)
+    # Screen the features: how far their texts' mean grade lies from the overall one, in
+    # standard errors, with a few texts of caution for rare features.
+    used = sets.mapInArrow(_feature_use, "feature long, texts long, grades long").groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("grades").alias("grades"))
+    lean = F.abs(F.col("grades") - F.col("texts") * mean) / (F.sqrt(F.col("texts") + 4) * spread)
+    strong = used.where("texts > 2").withColumn("lean", lean).where("lean > 3").orderBy(F.desc("lean"), "feature").limit(features)
+    word = np.sort(np.array([r.feature for r in strong.select("feature").collect()], dtype=np.uint64))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.searchsorted(word, np.intersect1d(word, np.frombuffer(x.as_buffer(), np.uint64))).astype(np.int32) for x in batch.column("words")]
+            held = binaries(np.concatenate(found), np.array([len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays([batch.column("grade"), held], names=["grade", "features"])
+
+    table = sets.mapInArrow(keep, "grade int, features binary").toArrow()  # ``training_rows`` rows of strong features
+    grade = table.column("grade").to_numpy().astype(np.int64)
+    held = [np.frombuffer(x.as_buffer(), np.int32) for x in table.column("features")]
+    owner = np.repeat(np.arange(rows), [len(x) for x in held])
+    weights, thresholds = _fit(owner, np.concatenate(held).astype(np.int64), grade, len(word))
+    return SeverityModel(word, weights, thresholds)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
