@@ -27,3 +27,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text of a table, under fixed names; other columns can't clash."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
+class Scratch:
+    """A staged table that can be dropped as soon as nothing reads it any more.
+
+    ``rows`` are the rows as written. :meth:`drop` deletes the folder that this object made.
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        self._spark, self._path = df.sparkSession, fresh_path(df.sparkSession, name)
+        self.rows = write_and_read_back(df, self._path)
+
+    def drop(self) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.corpus import corpus_table, staged
+from scrubline.llm.corpus import Scratch, corpus_table, staged
 from scrubline.llm.words import Words, binaries, blocks, mix64, word_grams
 
 RUN_WORDS = 5
@@ -30,7 +30,9 @@ AGREEING = 2
 REQUESTS = 500
 _U64 = np.uint64
 
-WINDOWS = "doc_id long, text_id long, function int, value long, first int, centre int, last int"
+# A window is one number: its hash function in 3 bits, its centre in 25, and how many runs it
+# reaches to the left and to the right in 18 each.
+_REACH = (1 << 18) - 1
 
 
 def _compact_windows(row: np.ndarray, value: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,36 +71,59 @@ def _find_windows(least: int):
                 hashed = mix64(value ^ _U64(0x9E3779B97F4A7C15 * (function + 1) % (1 << 64)))
                 first, centre, last = _compact_windows(row, hashed, least)
                 own = row[centre]
+                place = _U64(function) << _U64(61) | (centre - begin[own]).astype(_U64) << _U64(36)
+                place |= np.minimum(centre - first, _REACH).astype(_U64) << _U64(18) | np.minimum(last - centre, _REACH).astype(_U64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(batch.column(c).to_numpy()[own]) for c in ("doc_id", "text_id")]
-                    + [pa.array(np.full(len(own), function, np.int32)), pa.array(hashed[centre].view(np.int64))]
-                    + [pa.array((x - begin[own]).astype(np.int32)) for x in (first, centre, last)],
-                    names=["doc_id", "text_id", "function", "value", "first", "centre", "last"],
+                    [pa.array(batch.column("doc_id").to_numpy()[own]), pa.array(hashed[centre].view(np.int64)), pa.array(place.view(np.int64))],
+                    names=["doc_id", "value", "place"],
                 )
 
     return run
 
 
+def _unpack(place: int) -> tuple[int, int, int, int]:
+    """Function, first run, centre and last run of a window."""
+    centre = place >> 36 & (1 << 25) - 1
+    return place >> 61 & 7, centre - (place >> 18 & _REACH), centre, centre + (place & _REACH)
+
+
+def _candidates(met: list[dict]) -> list[tuple]:
+    """Places of one document where windows of enough functions meet those of one source.
+
+    Returns ``(functions, source, first, last, source_first, source_last)``. Of the sources
+    for one place, the one on which most functions agree stays.
+    """
+    found = []
+    windows = sorted((w["source_id"], _unpack(w["place"])[2], w["place"], w["source_place"]) for w in met)
+    source, functions = None, set()
+    for source_id, _, place, source_place in [*windows, (None, 0, 0, 0)]:
+        function, first, centre, last = _unpack(place)
+        _, from_first, _, from_last = _unpack(source_place)
+        if functions and (source_id != source or first > reach or from_first > there or from_last < here):
+            if len(functions) >= AGREEING:
+                found.append((len(functions), source, *bounds))
+            functions = set()
+        if not functions:
+            source, bounds, reach, there, here = source_id, [first, last, from_first, from_last], centre, from_last, from_first
+        functions.add(function)
+        reach, there, here = max(reach, centre), max(there, from_last), from_first
+        bounds = [min(bounds[0], first), max(bounds[1], last), min(bounds[2], from_first), max(bounds[3], from_last)]
+    found.sort(key=lambda f: (-f[0], f[2] - f[3], f[1]))
+    kept: list[tuple] = []
+    for one in found:
+        if not any(other[2] <= one[2] and one[3] <= other[3] for other in kept):
+            kept.append(one)
+    return kept
+
+
 def _join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate passages of each pair of documents: places where windows of enough functions meet."""
     for batch in batches:
         out = []
-        for doc_id, text_id, source, source_text, met in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_id", "source_id", "source_text", "met"))):
-            met.sort(key=lambda w: w["centre"])
-            group: list[dict] = []
-            for window in [*met, None]:
-                if group and (window is None or window["first"] > reach or window["source_first"] > there or window["source_last"] < group[-1]["source_first"]):
-                    if len({w["function"] for w in group}) >= AGREEING:
-                        bounds = (min(w["first"] for w in group), max(w["last"] for w in group), min(w["source_first"] for w in group), max(w["source_last"] for w in group))
-                        out.append((doc_id, text_id, source, source_text, *bounds))
-                    group = []
-                if window is not None:
-                    reach = max(window["centre"], reach) if group else window["centre"]
-                    there = max(window["source_last"], there) if group else window["source_last"]
-                    group.append(window)
-        kinds = [pa.int64()] * 4 + [pa.int32()] * 4
-        names = ["doc_id", "text_id", "source_id", "source_text", "first", "last", "source_first", "source_last"]
+        for doc_id, met in zip(batch.column("doc_id").to_pylist(), batch.column("met")):
+            out += [(doc_id, *one[1:]) for one in _candidates(met.as_py())]
+        kinds = [pa.int64()] * 2 + [pa.int32()] * 4
         if out:
+            names = ["doc_id", "source_id", "first", "last", "source_first", "source_last"]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
 
@@ -109,44 +134,57 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         begin, ids, parts = np.searchsorted(row, np.arange(batch.num_rows)), [], []
         for start, wanted in zip(begin, batch.column("wanted").to_pylist()):
             for one in wanted:
-                ids.append(one["passage"])
+                ids.append((one["passage"], one["source"]))
                 parts.append(value[start + one["first"] : start + one["last"] + 1])
         runs = binaries(np.concatenate(parts), np.array([len(p) for p in parts]))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), runs], names=["passage", "runs"])
+        passage, source = zip(*ids)
+        yield pa.RecordBatch.from_arrays([pa.array(passage, pa.int64()), pa.array(source, pa.bool_()), runs], names=["passage", "source", "runs"])
 
 
-def _densest(hit: np.ndarray) -> tuple[int, int]:
-    """The stretch with the most hits, where each miss costs as much as four hits."""
-    total = np.concatenate([[0], np.cumsum(np.where(hit, 1, -4))])
+def _densest(hit: np.ndarray, cost: int = 4) -> tuple[int, int]:
+    """The stretch with the most hits, where each miss costs as much as ``cost`` hits."""
+    total = np.concatenate([[0], np.cumsum(np.where(hit, 1, -cost))])
     gain = total - np.minimum.accumulate(total)
     end = int(np.argmax(gain))
     return int(np.argmin(total[: end + 1])), end
 
 
-def _dense_parts(hit: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+def _dense_parts(hit: np.ndarray, least: int, cost: int = 4) -> Iterator[tuple[int, int]]:
     """The densest stretch, then those on both sides of it, as long as they are long enough."""
     todo = [(0, len(hit))]
     while todo:
         low, high = todo.pop()
         if high - low >= least:
-            start, end = _densest(hit[low:high])
+            start, end = _densest(hit[low:high], cost)
             if end - start >= least:
                 yield low + start, low + end
                 todo += [(low, low + start), (low + end, high)]
 
 
+def _similar_parts(mine: np.ndarray, theirs: np.ndarray, percent: int, least: int) -> list[tuple]:
+    """Stretches of ``mine`` that are similar enough to one of ``theirs``."""
+    hit, found = np.isin(mine, theirs), []
+    # A stretch that is too loose as a whole is tried again by its unbroken parts.
+    todo = [(start, end, False) for start, end in _dense_parts(hit, least)]
+    while todo:
+        start, end, unbroken = todo.pop()
+        begin, stop = _densest(np.isin(theirs, mine[start:end]))
+        both = len(np.intersect1d(mine[start:end], theirs[begin:stop]))
+        union = len(np.union1d(mine[start:end], theirs[begin:stop]))
+        if 100 * both >= percent * union:
+            found.append((start, end, begin, stop, both / union))
+        elif not unbroken:
+            todo += [(start + a, start + b, True) for a, b in _dense_parts(hit[start:end], least, end - start)]
+    return found
+
+
 def _verify(percent: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for passage, mine, theirs in zip(batch.column("passage").to_pylist(), batch.column("runs"), batch.column("source_runs")):
                 mine, theirs = (np.frombuffer(x.as_buffer(), dtype=_U64) for x in (mine, theirs))
-                for start, end in _dense_parts(np.isin(mine, theirs), least):
-                    begin, stop = _densest(np.isin(theirs, mine[start:end]))
-                    both = len(np.intersect1d(mine[start:end], theirs[begin:stop]))
-                    union = len(np.union1d(mine[start:end], theirs[begin:stop]))
-                    if 100 * both >= percent * union:
-                        found.append((passage, start, end, begin, stop, both / union))
+                found += [(passage, *part) for part in _similar_parts(mine, theirs, percent, least)]
             kinds = [pa.int64()] + [pa.int32()] * 4 + [pa.float64()]
             if found:
                 names = ["passage", "start", "end", "source_start", "source_end", "similarity"]
@@ -162,31 +200,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Jaccard similarity of at least ``percent`` %. Returns one row per passage: ``doc_id``,
     ``first_word`` and ``n_words`` in it, ``source_id``, ``source_first_word``,
     ``source_words`` and ``similarity``. A text that equals one with a smaller id is one
-    passage as a whole. Words are compared in lower case (A-Z). Null, empty and shorter texts
-    have no passages; documents without any have no row.
+    passage as a whole. Each place has one source, that with the best agreement. Words are
+    compared in lower case (A-Z). Null, empty and shorter texts have no passages; documents without any have no row. An id must stand for one text, but
+    equal rows may repeat it.
     """
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    named = named.withColumn("text_id", F.xxhash64("text"))
+    copies = staged(_copies(named, least_words), "copies")
     least = least_words - RUN_WORDS + 1
-    windows = staged(named.mapInArrow(_find_windows(least), WINDOWS), "windows")
-    # Values of one document only are most of all; then one document stands for all others.
+    all_windows = Scratch(named.mapInArrow(_find_windows(least), "doc_id long, value long, place long"), "windows")
+    windows = all_windows.rows
+    # Values of one document only are most of all; of the others, the smallest id is the source.
     shared = windows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("largest")).where("source_id < largest")
     shared = staged(shared.select("value", "source_id"), "shared-values")
-    met = staged(windows.join(shared, "value"), "shared-windows")
-    source = met.where("doc_id = source_id").groupBy("value").agg(F.min(F.struct("centre", "first", "last", "text_id")).alias("s"))
-    pairs = met.where("doc_id <> source_id").join(source, "value").where("text_id <> s.text_id")
-    window = F.struct("function", "first", "centre", "last", F.col("s.first").alias("source_first"), F.col("s.last").alias("source_last"))
-    grouped = pairs.groupBy("doc_id", "text_id", "source_id", F.col("s.text_id").alias("source_text")).agg(
-        F.collect_list(window).alias("met"), F.bit_or(F.expr("shiftleft(1, function)")).alias("functions")
-    )
-    likely = grouped.where(F.bit_count("functions") >= AGREEING).drop("functions").mapInArrow(
-        _join_intervals, "doc_id long, text_id long, source_id long, source_text long, first int, last int, source_first int, source_last int"
-    )
+    shared_windows = Scratch(windows.join(shared, "value"), "shared-windows")
+    all_windows.drop()
+    met = shared_windows.rows
+    source = met.where("doc_id = source_id").groupBy("value").agg(F.min("place").alias("source_place"))
+    pairs = met.where("doc_id <> source_id").join(source, "value").join(copies.select("doc_id"), "doc_id", "left_anti")
+    grouped = pairs.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "place", "source_place")).alias("met"))
+    likely = grouped.mapInArrow(_join_intervals, "doc_id long, source_id long, first int, last int, source_first int, source_last int")
     likely = staged(likely.withColumn("passage", F.monotonically_increasing_id()), "candidates")
+    shared_windows.drop()
 
-    mine = _cut(named, likely.select("doc_id", "text_id", "passage", "first", "last"))
-    theirs = _cut(named, likely.select(F.col("source_id").alias("doc_id"), F.col("source_text").alias("text_id"), "passage",
-                                       F.col("source_first").alias("first"), F.col("source_last").alias("last")))
+    asked = likely.select("doc_id", "passage", F.lit(False).alias("source"), "first", "last").unionByName(
+        likely.select(F.col("source_id").alias("doc_id"), "passage", F.lit(True).alias("source"), F.col("source_first").alias("first"), F.col("source_last").alias("last"))
+    )
+    cut = staged(_cut(named, asked), "passage-runs")
+    mine, theirs = cut.where("not source").select("passage", "runs"), cut.where("source").select("passage", "runs")
     sure = mine.join(theirs.withColumnRenamed("runs", "source_runs"), "passage").mapInArrow(
         _verify(percent, least), "passage long, start int, end int, source_start int, source_end int, similarity double"
     )
@@ -195,16 +235,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("source_first") + F.col("source_start")).alias("source_first_word"),
         (F.col("source_end") - F.col("source_start") + RUN_WORDS - 1).alias("source_words"), "similarity",
     )
-    return found.distinct().unionByName(_copies(named, least_words))
+    return found.distinct().unionByName(copies)
 
 
 def _cut(named: DataFrame, asked: DataFrame) -> DataFrame:
     """Cut stretches out of texts; a text with very many requests serves them in groups."""
-    groups = asked.groupBy("doc_id", "text_id").agg(F.ceil(F.count("*") / REQUESTS).alias("groups"))
-    dealt = asked.join(groups, ["doc_id", "text_id"]).withColumn("group", F.pmod(F.xxhash64("passage"), F.col("groups")))
-    wanted = dealt.groupBy("doc_id", "text_id", "group").agg(F.collect_list(F.struct("passage", "first", "last")).alias("wanted"))
-    texts = named.join(wanted, ["doc_id", "text_id"]).select("text", "wanted")
-    return texts.mapInArrow(_cut_passages, "passage long, runs binary").dropDuplicates(["passage"])
+    groups = asked.groupBy("doc_id").agg(F.ceil(F.count("*") / REQUESTS).alias("groups"))
+    dealt = asked.join(groups, "doc_id").withColumn("group", F.pmod(F.xxhash64("passage"), F.col("groups")))
+    wanted = dealt.groupBy("doc_id", "group").agg(F.collect_list(F.struct("passage", "source", "first", "last")).alias("wanted"))
+    texts = named.join(staged(wanted, "requests"), "doc_id").select("text", "wanted")
+    return texts.mapInArrow(_cut_passages, "passage long, source boolean, runs binary").dropDuplicates(["passage", "source"])
 
 
 def _copies(named: DataFrame, least_words: int) -> DataFrame:
@@ -215,7 +255,7 @@ def _copies(named: DataFrame, least_words: int) -> DataFrame:
             n_words = pa.array(Words(batch.column("text")).per_row.astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_id"), n_words], names=["doc_id", "text_id", "n_words"])
 
-    sized = staged(named.mapInArrow(count, "doc_id long, text_id long, n_words int").where(F.col("n_words") >= least_words), "text-sizes")
+    sized = staged(named.withColumn("text_id", F.xxhash64("text")).mapInArrow(count, "doc_id long, text_id long, n_words int").where(F.col("n_words") >= least_words), "text-sizes")
     first = sized.groupBy("text_id").agg(F.min("doc_id").alias("source_id"), F.count("*").alias("n")).where("n > 1")
     zero = F.lit(0)
     return sized.join(first, "text_id").where("doc_id <> source_id").select(
