@@ -20,7 +20,11 @@ from scrubline.llm.words import Words, blocks
 
 # Text bytes of the documents that are counted and scored together.
 PART_BYTES = 24 << 20
+# Counted keys that are held before equal ones are added up.
+MERGE_KEYS = 1_500_000
 _SPACE, _END = 32, 10
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 _U64 = np.uint64
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long"
 
@@ -33,44 +37,95 @@ def _byte_runs(words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """
     lengths = words.end - words.start
     size = np.maximum(np.bincount(words.row, weights=lengths + 1, minlength=rows).astype(np.int64), 1)
-    first = np.concatenate([[0], np.cumsum(size)])
+    first = np.concatenate([[0], np.cumsum(size + DEPTH)])
     before = np.cumsum(lengths + 1) - (lengths + 1)
-    begin = first[words.row] + before - before[words.first[words.row]] if len(before) else before
+    begin = first[words.row] + DEPTH + before - before[words.first[words.row]] if len(before) else before
     along = np.cumsum(lengths) - lengths
     steps = np.arange(int(lengths.sum()))
-    raw = words.data[steps + np.repeat(words.start - along, lengths)]
     text = np.full(first[-1], _SPACE, dtype=np.uint8)
-    text[steps + np.repeat(begin - along, lengths)] = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
+    text[steps + np.repeat(begin - along, lengths)] = _LOWER[words.data[steps + np.repeat(words.start - along, lengths)]]
+    inside = np.ones(len(text), dtype=bool)
+    for back in range(DEPTH):
+        text[first[:-1] + back] = _END
+        inside[first[:-1] + back] = False
     text[first[1:] - 1] = _END
-    row = np.repeat(np.arange(rows), size)
-    place = np.arange(len(text)) - first[row]
-    runs = text.astype(np.int64)
+    wide = text.astype(np.int64)
+    runs = wide.copy()
     for back in range(1, DEPTH + 1):
-        earlier = np.concatenate([np.full(back, _END, np.uint8), text[:-back]])[: len(text)]
-        runs |= np.where(place >= back, earlier, _END).astype(np.int64) << 8 * (DEPTH - back + 1)
-    return runs, row
+        runs[back:] |= wide[:-back] << 8 * (DEPTH - back + 1)
+    return runs[inside], np.repeat(np.arange(rows), size)
 
 
 def _word_keys(words: Words) -> np.ndarray:
-    return (words.hash >> _U64(1)).astype(np.int64)
+    """Keys of words are negative, those of byte runs are not."""
+    return (words.hash >> _U64(1) | _U64(1 << 63)).astype(np.int64)
+
+
+class _Lookup:
+    """Values by key, found through hash tables instead of a search for each key."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values, self.tables = keys, values, []
+        left = np.arange(len(keys))
+        while len(left):
+            bits = max(4, int(4 * len(left)).bit_length())
+            factor = _U64((0x9E3779B97F4A7C15 + 2 * len(self.tables)) % (1 << 64))
+            slot = self._slot(keys[left], factor, bits)
+            table = np.zeros(1 << bits, dtype=np.int32)
+            table[slot] = left
+            self.tables.append((factor, bits, table))
+            # Keys that lost their slot to another one go to the next, smaller table.
+            left = left[table[slot] != left]
+
+    @staticmethod
+    def _slot(keys: np.ndarray, factor: np.uint64, bits: int) -> np.ndarray:
+        return (keys.view(_U64) * factor >> _U64(64 - bits)).astype(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        if not len(keys):
+            return np.zeros(0)
+        at, missing = None, None
+        for factor, bits, table in self.tables:
+            if at is None:
+                at = table[self._slot(keys, factor, bits)]
+                missing = np.flatnonzero(self.keys[at] != keys)
+            else:
+                wanted = keys[missing]
+                at[missing] = found = table[self._slot(wanted, factor, bits)]
+                missing = missing[self.keys[found] != wanted]
+            if not len(missing):
+                break
+        return self.values[at]
+
+
+def _merged(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts of equal keys."""
+    keys, times = (np.concatenate(x) for x in zip(*pairs))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
+    return keys[first], np.add.reduceat(times[order], first) if len(first) else times
 
 
 def _count_part(table: pa.Table) -> pa.Table:
     """Words and byte runs of one part with how often training documents hold them."""
-    found: dict[bool, list] = {True: [], False: []}
+    found: tuple[list, list] = ([], [])
     for batch in blocks(iter(table.to_batches())):
         words = Words(batch.column("text"))
         runs, row = _byte_runs(words, batch.num_rows)
         trains = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-        for word, keys, rows in ((True, _word_keys(words), words.row), (False, runs, row)):
+        for pairs, keys, rows in zip(found, (_word_keys(words), runs), (words.row, row)):
             # The lowest bit says whether a training document holds the key.
-            found[word].append(np.unique(keys.astype(_U64) << _U64(1) | trains[rows].astype(_U64), return_counts=True))
-    part, out = table.column("part")[0].as_py(), []
-    for word, pairs in found.items():
-        marked, times = (np.concatenate(x) for x in zip(*pairs))
+            pairs.append(np.unique(keys.view(_U64) << _U64(1) | trains[rows].astype(_U64), return_counts=True))
+            if sum(len(marked) for marked, _ in pairs) > MERGE_KEYS:
+                pairs[:] = [_merged(pairs)]
+    out = []
+    for pairs, sign in zip(found, (_U64(1 << 63), _U64(0))):
+        marked, times = _merged(pairs)
         keys, place = np.unique(marked >> _U64(1), return_inverse=True)
         seen = np.bincount(place, weights=times * (marked & _U64(1)), minlength=len(keys)).astype(np.int64)
-        out.append(pa.table({"part": pa.array(np.full(len(keys), part), pa.int32()), "word": np.full(len(keys), word), "key": keys.astype(np.int64), "seen": seen}))
+        part = pa.array(np.full(len(keys), table.column("part")[0].as_py()), pa.int32())
+        out.append(pa.table({"part": part, "key": (keys | sign).view(np.int64), "seen": seen}))
     return pa.concat_tables(out)
 
 
@@ -95,9 +150,9 @@ def _run_scores(runs: DataFrame) -> DataFrame:
     def score(table: pa.Table) -> pa.Table:
         key = table.column("key").to_numpy()
         _, _, deep = subtree(key, table.column("seen").to_numpy())
-        return pa.table({"word": np.zeros(len(key), bool), "key": key, "value": top.log10(key, deep)})
+        return pa.table({"key": key, "value": top.log10(key, deep)})
 
-    return runs.groupBy(group).applyInArrow(score, "word boolean, key long, value double")
+    return runs.groupBy(group).applyInArrow(score, "key long, value double")
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -115,29 +170,25 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     parts = max(1, -(-(volume or 0) // PART_BYTES))
     dealt = named.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts)).cast("int"))
 
-    counted = staged(dealt.groupBy("part").applyInArrow(_count_part, "part int, word boolean, key long, seen long"), "part-counts")
-    totals = staged(counted.groupBy("word", "key").agg(F.sum("seen").alias("seen")), "counts")
-    known = totals.where("word and seen > 0").agg(F.count("*"), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    counted = staged(dealt.groupBy("part").applyInArrow(_count_part, "part int, key long, seen long"), "part-counts")
+    totals = staged(counted.groupBy("key").agg(F.sum("seen").alias("seen")), "counts")
+    known = totals.where("key < 0 and seen > 0").agg(F.count("*"), F.coalesce(F.sum("seen"), F.lit(0))).first()
     # The end is a token of its own, once in every training document.
     distinct, tokens = known[0] + (train_docs > 0), known[1] + train_docs
-    by_word = totals.where("word").select("word", "key", F.col("seen").cast("double").alias("value"))
-    values = by_word.unionByName(_run_scores(totals.where("not word").select("key", "seen")))
-    values = counted.select("part", "word", "key").join(values, ["word", "key"])
+    by_word = totals.where("key < 0").select("key", F.col("seen").cast("double").alias("value"))
+    values = by_word.unionByName(_run_scores(totals.where("key >= 0")))
+    values = counted.select("part", "key").join(values, "key")
 
     def score(texts: pa.Table, values: pa.Table) -> pa.Table:
-        word = values.column("word").to_numpy()
-        tables = []
-        for wanted in (word, ~word):
-            keys, value = values.column("key").to_numpy()[wanted], values.column("value").to_numpy()[wanted]
-            order = np.argsort(keys)
-            tables.append((keys[order], value[order]))
-        (word_keys, seen), (run_keys, chance) = tables
+        keys, value = values.column("key").to_numpy(), values.column("value").to_numpy()
+        seen, chance = _Lookup(keys[keys < 0], value[keys < 0]), _Lookup(keys[keys >= 0], value[keys >= 0])
+        del keys, value, values
         out = []
         for batch in blocks(iter(texts.to_batches())):
             rows, words = batch.num_rows, Words(batch.column("text"))
-            times = seen[np.searchsorted(word_keys, _word_keys(words))] if len(words.hash) else np.zeros(0)
+            times = seen(_word_keys(words))
             runs, row = _byte_runs(words, rows)
-            score = np.bincount(row, weights=chance[np.searchsorted(run_keys, runs)], minlength=rows)
+            score = np.bincount(row, weights=chance(runs), minlength=rows)
             base = np.bincount(words.row, weights=np.log10(times + 1), minlength=rows) + np.log10(train_docs + 1)
             n_tokens = words.per_row + 1
             base -= n_tokens * np.log10(tokens + distinct + 1)
