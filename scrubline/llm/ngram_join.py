@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.corpus import corpus_table, staged, texts
+from scrubline.llm.corpus import Scratch, corpus_table, staged, texts
 from scrubline.llm.set_trie import joined_labels
 from scrubline.llm.words import Words, binaries, blocks, gram_sets, lists, mix64
 from scrubline.operators.graph import connected_components
@@ -53,9 +53,10 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     meetings = staged(_meetings(classes), "meetings")
     asked = meetings.select(F.col("set_id").alias("doc_id"), *same).distinct()
     whole = named.join(asked, "doc_id").mapInArrow(_whole_sets(n), "set_id long, elements binary")
-    whole = staged(whole, "whole-sets")
-    cells = meetings.select("set_id", "cell").join(whole, "set_id").repartition("cell").sortWithinPartitions("cell")
+    whole = Scratch(whole, "whole-sets")
+    cells = meetings.select("set_id", "cell").join(whole.rows, "set_id").repartition("cell").sortWithinPartitions("cell")
     links = staged(cells.mapInArrow(_cell_links(percent), "left long, right long"), "links")
+    whole.drop()
 
     reached = connected_components(links)
     labels = classes.select("set_id", *same).join(reached, F.col("set_id") == F.col("node"), "left")

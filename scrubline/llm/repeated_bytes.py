@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.corpus import corpus_table, staged
+from scrubline.llm.corpus import Scratch, corpus_table, staged
 from scrubline.llm.run_index import match_lengths
 from scrubline.llm.words import blocks, prefix_sums, span_hash, text_buffer
 
@@ -133,13 +133,16 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and one past the last start of a repeated window. Texts without any have no row.
     """
     named = _named(docs, id_col, text_col)
-    pieces = staged(named.select("row", "text").mapInArrow(_find_pieces(width), f"row long, first int, windows int, {PIECE}"), "pieces")
-    anchors = pieces.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
-    pieces = staged(pieces.join(anchors, "anchor"), "shared-pieces")
+    all_pieces = Scratch(named.select("row", "text").mapInArrow(_find_pieces(width), f"row long, first int, windows int, {PIECE}"), "pieces")
+    anchors = staged(all_pieces.rows.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor"), "anchors")
+    pieces = staged(all_pieces.rows.join(anchors, "anchor"), "shared-pieces")
+    all_pieces.drop()
 
     distinct = pieces.groupBy("anchor", "print", "windows").agg(F.count("*").alias("times"), F.min(F.struct("row", "first")).alias("one"))
     distinct = staged(distinct, "distinct-pieces")
-    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.sum(F.col("windows") + width).alias("volume")).where("n > 1")
+    # Different pieces are compared only where one of them is not known to be repeated yet.
+    rivals = distinct.groupBy("anchor").agg(F.count("*").alias("n"), F.min("times").alias("least"), F.sum(F.col("windows") + width).alias("volume"))
+    rivals = rivals.where("n > 1 and least = 1")
     rivals = rivals.select("anchor", (F.col("volume") > INDEX_BYTES).alias("crowded"))
     asked = distinct.join(rivals, "anchor").groupBy("one.row").agg(F.collect_list(F.struct(F.col("one.first").alias("first"), "windows", "anchor", "print", "crowded")).alias("wanted"))
     source = named.select("row", "text").join(asked, "row").dropDuplicates(["row"])
