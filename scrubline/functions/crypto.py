@@ -1,14 +1,15 @@
 """Keyed tokens and reversible encryption for sensitive columns.
 
-Both run as native expressions. The key is always supplied by the caller; it is
-only turned into literal pad bytes on the Spark driver, never logged or stored.
+Both run as native expressions. The key is always supplied by the caller. A key given as
+bytes becomes a literal, which query plans and event logs show; :func:`with_secret` adds it
+as columns instead, so that plans hold their names only.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SHA256_BLOCK = 64
@@ -27,25 +28,37 @@ def _hmac_pads(key: bytes) -> tuple[bytes, bytes]:
     return bytes(b ^ _INNER_PAD for b in key), bytes(b ^ _OUTER_PAD for b in key)
 
 
-def hmac_sha256_hex(c: Column | str, key: bytes) -> Column:
+def with_secret(df: DataFrame, key: bytes) -> DataFrame:
+    """Add the columns ``_inner``, ``_outer`` and ``_key`` that the functions below take as a key.
+
+    They come from a table of one row, so no plan shows their values. Drop them after use.
+    """
+    inner, outer = _hmac_pads(key)
+    secret = df.sparkSession.createDataFrame([(bytearray(inner), bytearray(outer), bytearray(key))], "_inner binary, _outer binary, _key binary")
+    return df.join(F.broadcast(secret))
+
+
+def hmac_sha256_hex(c: Column | str, key: bytes | tuple[Column, Column]) -> Column:
     """Lower-case hexadecimal HMAC-SHA-256 of the UTF-8 bytes of ``c`` under ``key``.
 
     HMAC(K, m) = H((K ^ opad) || H((K ^ ipad) || m)), built from ``sha2`` so that no
     Python runs per row. Null stays null.
     """
-    inner_pad, outer_pad = _hmac_pads(key)
+    inner_pad, outer_pad = map(F.lit, _hmac_pads(key)) if isinstance(key, bytes) else key
     message = F.encode(_col(c), "UTF-8")
-    inner = F.unhex(F.sha2(F.concat(F.lit(inner_pad), message), 256))
-    return F.sha2(F.concat(F.lit(outer_pad), inner), 256)
+    inner = F.unhex(F.sha2(F.concat(inner_pad, message), 256))
+    return F.sha2(F.concat(outer_pad, inner), 256)
 
 
-def _aes_key(key: bytes) -> bytes:
+def _aes_key(key: bytes | Column) -> bytes | Column:
+    if isinstance(key, Column):
+        return key
     if len(key) not in (16, 24, 32):
         raise ValueError("AES keys must be 16, 24 or 32 bytes long")
     return key
 
 
-def encrypt_text(c: Column | str, key: bytes) -> Column:
+def encrypt_text(c: Column | str, key: bytes | Column) -> Column:
     """AES-GCM encryption of the UTF-8 text, returned as base64 text. Null stays null.
 
     Each value gets a random initialisation vector, so equal inputs give different

@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A whole string, which is kept, or white space between tokens, which goes.
+SPACE_OUTSIDE_STRINGS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|[ \t\r\n]+'
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -20,13 +24,14 @@ def json_type(c: Column | str) -> Column:
 def is_single_json_value(c: Column | str) -> Column:
     """True when ``c`` is exactly one strict JSON value with nothing after it.
 
-    ``try_parse_json`` stops after the first value, so trailing text is caught by
-    wrapping the text in an array with a sentinel element and counting elements.
+    ``try_parse_json`` stops after the first value, so trailing text is caught by counting
+    the elements of arrays around the text, once alone and once before another element. Text
+    that closes the array itself gives the same count both times.
     """
     col = _col(c)
-    wrapped = F.concat(F.lit("["), col, F.lit(",0]"))
+    alone, followed = F.concat(F.lit("["), col, F.lit("]")), F.concat(F.lit("["), col, F.lit(",0]"))
     return F.coalesce(
-        F.try_parse_json(col).isNotNull() & (F.json_array_length(wrapped) == 2),
+        F.try_parse_json(col).isNotNull() & (F.json_array_length(alone) == 1) & (F.json_array_length(followed) == 2),
         F.lit(False),
     )
 
@@ -42,25 +47,16 @@ def is_json_object(c: Column | str) -> Column:
 def compact_json_object(c: Column | str) -> Column:
     """Rewrite text holding one JSON object compactly; other text passes unchanged.
 
-    Member order and explicit nulls are kept, white space outside strings is removed
-    and non-ASCII characters are written as themselves. Null stays null.
+    Member order, explicit nulls and numbers stay as written, white space outside strings is
+    removed and non-ASCII characters are written as themselves. Only text with escaped
+    characters is written anew by the parser, which may shorten its numbers. Null stays null.
     """
     col = _col(c)
-    return F.when(is_json_object(col), F.get_json_object(col, "$")).otherwise(col)
+    tight = F.regexp_replace(col, SPACE_OUTSIDE_STRINGS, "$1")
+    compact = F.when(F.contains(col, F.lit("\\u")), F.get_json_object(col, "$")).otherwise(tight)
+    return F.when(is_json_object(col), compact).otherwise(col)
 
 
 def struct_to_json(c: Column | str) -> Column:
     """Compact JSON text of a struct with every member, null members written as null."""
     return F.to_json(_col(c), {"ignoreNullFields": "false"})
-
-
-def nested_to_json(c: Column | str, data_type) -> Column:
-    """JSON text for a nested column: structs and maps are serialised, text holding an
-    object is compacted, and any other value passes unchanged."""
-    from pyspark.sql.types import MapType, StringType, StructType
-
-    if isinstance(data_type, (StructType, MapType)):
-        return struct_to_json(c)
-    if isinstance(data_type, StringType):
-        return compact_json_object(c)
-    return _col(c)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.functions.crypto import encrypt_text, hmac_sha256_hex
+from scrubline.functions.crypto import encrypt_text, hmac_sha256_hex, with_secret
 from scrubline.functions.dates import utc_day, utc_month_start
 from scrubline.operators.dimensions import point_in_time_join
 from scrubline.operators.joins import broadcast_if_small
@@ -25,11 +25,9 @@ from scrubline.sources.tables import HOSPITAL_RECORDS, code_versions, hospital_r
 
 FACT_COLUMNS = [f.name for f in HOSPITAL_RECORDS.fields]
 # Drug codes: one upper-case letter, two digits, two upper-case letters, optionally two digits.
-CODE_PATTERN = r"^[A-Z][0-9]{2}[A-Z]{2}([0-9]{2})?$"
+CODE_PATTERN = r"^[A-Z][0-9]{2}[A-Z]{2}([0-9]{2})?\z"
 DEFAULT_YEAR, DEFAULT_MONTH = 2023, 3
-# Key used when the caller supplies none: a published, non-secret value for checking
-# only. Production jobs pass their own key or set the session option below.
-CHECK_KEY = b"check-key-0"
+# Session option that holds the key when the caller passes none.
 KEY_OPTION = "scrubline.hospital.key"
 
 
@@ -186,13 +184,15 @@ def _key(spark: SparkSession, key: bytes | None) -> bytes:
     if key is not None:
         return key
     configured = spark.conf.get(KEY_OPTION, None)
-    return configured.encode("utf-8") if configured else CHECK_KEY
+    if not configured:
+        raise ValueError(f"a key is needed, as an argument or in {KEY_OPTION}")
+    return configured.encode("utf-8")
 
 
 def patient_ref_tokenization(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """patient_ref replaced by its hexadecimal HMAC-SHA-256 under ``key``."""
-    facts = hospital_records(spark, data_dir)
-    return facts.withColumn("patient_ref", hmac_sha256_hex("patient_ref", _key(spark, key))).select(*FACT_COLUMNS)
+    facts = with_secret(hospital_records(spark, data_dir), _key(spark, key))
+    return facts.withColumn("patient_ref", hmac_sha256_hex("patient_ref", (F.col("_inner"), F.col("_outer")))).select(*FACT_COLUMNS)
 
 
 def encryption_key(key: bytes) -> bytes:
@@ -205,9 +205,8 @@ def encryption_key(key: bytes) -> bytes:
 def patient_ref_encryption(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """patient_ref encrypted with AES-GCM under a key derived from ``key`` (base64 text);
     :func:`scrubline.functions.crypto.decrypt_text` with the same key reverses it."""
-    facts = hospital_records(spark, data_dir)
-    aes_key = encryption_key(_key(spark, key))
-    return facts.withColumn("patient_ref", encrypt_text("patient_ref", aes_key)).select(*FACT_COLUMNS)
+    facts = with_secret(hospital_records(spark, data_dir), encryption_key(_key(spark, key)))
+    return facts.withColumn("patient_ref", encrypt_text("patient_ref", F.col("_key"))).select(*FACT_COLUMNS)
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -3,6 +3,7 @@
 import hashlib
 import hmac
 
+import pytest
 from pyspark.sql import functions as F
 
 from scrubline.functions.crypto import decrypt_text, encrypt_text, hmac_sha256_hex
@@ -30,7 +31,7 @@ def test_encryption_round_trip(spark):
 
 
 def test_tokenization_query(spark, small_dir):
-    out = H.patient_ref_tokenization(spark, small_dir)
+    out = H.patient_ref_tokenization(spark, small_dir, key=b"made-up key")
     raw = {r.patient_ref for r in H.hospital_records(spark, small_dir).collect()} - {None}
     tokens = {r.patient_ref for r in out.collect()} - {None}
     assert all(len(t) == 64 for t in tokens)
@@ -52,3 +53,18 @@ def test_z_order_interleaves(spark):
     got = [r[0] for r in df.select(z_order_key(F.col("a"), F.col("b"))).collect()]
     assert got[:4] == [0, 1, 2, 15]
     assert got[4] > 0
+
+
+def test_plans_do_not_show_the_key(spark, small_dir):
+    key = b"made-up key of these tests"
+    shown = [key.decode(), key.hex().upper(), H.encryption_key(key).hex().upper(), bytes(b ^ 0x36 for b in key).hex().upper()]
+    for query in (H.patient_ref_tokenization, H.patient_ref_encryption):
+        plan = query(spark, small_dir, key=key)._jdf.queryExecution().toString().upper().replace(" ", "")
+        assert not [x for x in shown if x.upper().replace(" ", "") in plan]
+        with pytest.raises(ValueError):
+            query(spark, small_dir)
+
+
+def test_a_code_with_a_line_feed_is_malformed(spark):
+    df = spark.createDataFrame([("A01AA",), ("A01AA\n",), ("A01AA07",)], "code string")
+    assert [r[0] for r in df.select(F.col("code").rlike(H.CODE_PATTERN)).collect()] == [True, False, True]
