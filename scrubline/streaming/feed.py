@@ -88,11 +88,9 @@ class IngestSink:
         self.state = state.rstrip("/")
 
     def _recent(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        # Every batch leaves a version, so a missing one is lost state and must stop the stream.
         if batch_id > 0:
-            try:
-                return spark.read.schema("body string, last_received timestamp").parquet(f"{self.state}/v{batch_id - 1}")
-            except AnalysisException:
-                pass
+            return spark.read.schema("body string, last_received timestamp").parquet(f"{self.state}/v{batch_id - 1}")
         return spark.createDataFrame([], "body string, last_received timestamp")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -195,8 +193,8 @@ class LatestStateTable:
         spark = batch.sparkSession
         latest = latest_per_business(batch.select(*STAGED_COLUMNS)).select(*_STATE_COLUMNS)
         # Always build on the version of the previous batch, so a replayed batch never
-        # reads the folder it is about to replace.
-        previous = self._read_if_present(self._version(batch_id - 1)) if batch_id > 0 else None
+        # reads the folder it is about to replace. If that version is lost, the stream stops.
+        previous = self.spark.read.parquet(self._version(batch_id - 1)) if batch_id > 0 else None
         merged = latest if previous is None else latest_per_business(
             previous.select(*STAGED_COLUMNS).unionByName(latest.select(*STAGED_COLUMNS))
         ).select(*_STATE_COLUMNS)
