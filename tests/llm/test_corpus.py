@@ -35,7 +35,7 @@ def words(text):
 def make_texts(seed=3, count=60):
     rng = random.Random(seed)
     vocabulary = ["".join(rng.choices("abcdefghé", k=rng.randint(2, 7))) for _ in range(900)]
-    text = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    text = lambda n: " ".join(rng.choices(vocabulary, k=n))
     passage = text(70)
     out = [text(120), *(text(rng.randint(20, 300)) for _ in range(count - 1))]
     out += [out[0], out[0], out[1].upper(), out[2] + " end", out[3].replace(" ", "\n", 5)]
@@ -103,7 +103,7 @@ def test_run_index_matches_brute_force():
         text = rng.integers(97, 97 + int(rng.integers(1, 4)), int(rng.integers(1, 40))).astype(np.uint8)
         raw = text.tobytes()
         assert suffix_order(text).tolist() == sorted(range(len(raw)), key=lambda i: raw[i:])
-        longest = lambda i, j: next((k for k in range(len(raw) - max(i, j)) if raw[i + k] != raw[j + k]), len(raw) - max(i, j))
+        longest = lambda i, j: next((k for k in range(len(raw) - max(i, j)) if raw[i + k] != raw[j + k]), len(raw) - max(i, j))
         want = [max([longest(i, j) for j in range(len(raw)) if i != j], default=0) for i in range(len(raw))]
         assert match_lengths(text).tolist() == want
 
@@ -166,7 +166,7 @@ def test_quality_counts_and_safe_cutoffs(spark, docs, texts):
 
 def test_leaks_match_exact_containment(spark, docs, texts):
     items = [" ".join(texts[5].split()[3:20]), texts[66].upper(), "one two", None, "not there at all in any text"]
-    runs = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()
+    runs = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)} if len(w) >= 5 else {tuple(w)} if w else set()
     want = set()
     for i, item in enumerate(items):
         mine = runs((item or "").lower().split())
