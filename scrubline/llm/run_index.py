@@ -14,16 +14,19 @@ import numpy as np
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """All suffixes of ``text`` in sorted order, by doubling the compared length."""
     n = len(text)
-    padded = np.concatenate([text.astype(np.uint64) + np.uint64(1), np.zeros(8, np.uint64)])
+    # As many leading bytes as fit one number, written in the digits that the text uses.
+    used = np.bincount(text, minlength=256) > 0
+    base = int(used.sum()) + 1
+    step = next(d for d in range(63, 0, -1) if base**d < 1 << 64)
+    padded = np.concatenate([np.cumsum(used).astype(np.uint64)[text], np.zeros(step, np.uint64)])
     key = np.zeros(n, dtype=np.uint64)
-    for j in range(7):  # seven digits of base 257 fit
-        key = key * np.uint64(257) + padded[j : j + n]
+    for j in range(step):
+        key = key * np.uint64(base) + padded[j : j + n]
     order = np.argsort(key)
     new = np.r_[True, np.diff(key[order]) != 0]
     rank = np.empty(n, dtype=np.int64)
     # The rank of a group is the place of its first member, so other groups keep theirs.
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-    step = 7
     tied = np.flatnonzero(~(new & np.r_[new[1:], True]))
     while len(tied):
         # Only suffixes that are still tied are sorted again, each group in its own place.
