@@ -9,6 +9,8 @@ from scrubline.session import fresh_path
 from scrubline.sources.files import write_and_read_back
 from scrubline.sources.tables import table_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables (documents, pages, benchmark, labels) of a data folder."""
@@ -21,7 +23,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files that every executor can read, so a lost executor
     repeats the steps after this one only.
     """
-    return write_and_read_back(df, fresh_path(df.sparkSession, name))
+    return _written(df, fresh_path(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` and read it back; the shuffle files of the write go as soon as it ends.
+
+    Nothing reads them again once the rows are files, and without this setting they fill the
+    executors' disks until the driver happens to collect its garbage.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return write_and_read_back(df, path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -37,7 +54,7 @@ class Scratch:
 
     def __init__(self, df: DataFrame, name: str):
         self._spark, self._path = df.sparkSession, fresh_path(df.sparkSession, name)
-        self.rows = write_and_read_back(df, self._path)
+        self.rows = _written(df, self._path)
 
     def drop(self) -> None:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
