@@ -10,6 +10,7 @@ candidate passages, which are then compared run by run.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -62,21 +63,22 @@ def _compact_windows(row: np.ndarray, value: np.ndarray, least: int) -> tuple[np
     return first, place, last
 
 
-def _find_windows(least: int):
+def _find_windows(least: int, function: int):
+    """The compact windows of each text under one hash function."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             row, at, value = word_grams(Words(batch.column("text")), RUN_WORDS, whole_if_shorter=False)
             begin = np.searchsorted(row, np.arange(batch.num_rows))
-            for function in range(FUNCTIONS):
-                hashed = mix64(value ^ _U64(0x9E3779B97F4A7C15 * (function + 1) % (1 << 64)))
-                first, centre, last = _compact_windows(row, hashed, least)
-                own = row[centre]
-                place = _U64(function) << _U64(61) | (centre - begin[own]).astype(_U64) << _U64(36)
-                place |= np.minimum(centre - first, _REACH).astype(_U64) << _U64(18) | np.minimum(last - centre, _REACH).astype(_U64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(batch.column("doc_id").to_numpy()[own]), pa.array(hashed[centre].view(np.int64)), pa.array(place.view(np.int64))],
-                    names=["doc_id", "value", "place"],
-                )
+            hashed = mix64(value ^ _U64(0x9E3779B97F4A7C15 * (function + 1) % (1 << 64)))
+            first, centre, last = _compact_windows(row, hashed, least)
+            own = row[centre]
+            place = _U64(function) << _U64(61) | (centre - begin[own]).astype(_U64) << _U64(36)
+            place |= np.minimum(centre - first, _REACH).astype(_U64) << _U64(18) | np.minimum(last - centre, _REACH).astype(_U64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch.column("doc_id").to_numpy()[own]), pa.array(hashed[centre].view(np.int64)), pa.array(place.view(np.int64))],
+                names=["doc_id", "value", "place"],
+            )
 
     return run
 
@@ -207,20 +209,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     copies = staged(_copies(named, least_words), "copies")
     least = least_words - RUN_WORDS + 1
-    all_windows = Scratch(named.mapInArrow(_find_windows(least), "doc_id long, value long, place long"), "windows")
-    windows = all_windows.rows
-    # Values of one document only are most of all; of the others, the smallest id is the source.
-    shared = windows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("largest")).where("source_id < largest")
-    shared = staged(shared.select("value", "source_id"), "shared-values")
-    shared_windows = Scratch(windows.join(shared, "value"), "shared-windows")
-    all_windows.drop()
-    met = shared_windows.rows
-    source = met.where("doc_id = source_id").groupBy("value").agg(F.min("place").alias("source_place"))
-    pairs = met.where("doc_id <> source_id").join(source, "value").join(copies.select("doc_id"), "doc_id", "left_anti")
+    meetings = [_met_windows(named, least, function) for function in range(FUNCTIONS)]
+    pairs = reduce(DataFrame.unionByName, [m.rows for m in meetings]).join(copies.select("doc_id"), "doc_id", "left_anti")
     grouped = pairs.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "place", "source_place")).alias("met"))
     likely = grouped.mapInArrow(_join_intervals, "doc_id long, source_id long, first int, last int, source_first int, source_last int")
     likely = staged(likely.withColumn("passage", F.monotonically_increasing_id()), "candidates")
-    shared_windows.drop()
+    for m in meetings:
+        m.drop()
 
     asked = likely.select("doc_id", "passage", F.lit(False).alias("source"), "first", "last").unionByName(
         likely.select(F.col("source_id").alias("doc_id"), "passage", F.lit(True).alias("source"), F.col("source_first").alias("first"), F.col("source_last").alias("last"))
@@ -238,6 +233,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return found.distinct().unionByName(copies)
 
 
+def _met_windows(named: DataFrame, least: int, function: int) -> Scratch:
+    """Windows that share their value with a document of a smaller id, and the place there.
+
+    Each hash function has its own pass over the texts, so that the windows of one function
+    only are on disk at a time.
+    """
+    windows = Scratch(named.mapInArrow(_find_windows(least, function), "doc_id long, value long, place long"), "windows")
+    # Values of one document only are most of all; of the others, the smallest id is the source.
+    shared = windows.rows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("largest")).where("source_id < largest")
+    shared = staged(shared.select("value", "source_id"), "shared-values")
+    shared_windows = Scratch(windows.rows.join(shared, "value"), "shared-windows")
+    windows.drop()
+    met = shared_windows.rows
+    # The sources are written first: Spark splits a value with very many windows only in a join of plain tables.
+    source = staged(met.where("doc_id = source_id").groupBy("value").agg(F.min("place").alias("source_place")), "source-places")
+    pairs = met.where("doc_id <> source_id").join(source, "value").select("doc_id", "source_id", "place", "source_place")
+    result = Scratch(pairs, "met-windows")
+    shared_windows.drop()
+    return result
+
+
 def _cut(named: DataFrame, asked: DataFrame) -> DataFrame:
     """Cut stretches out of texts; a text with very many requests serves them in groups."""
     groups = asked.groupBy("doc_id").agg(F.ceil(F.count("*") / REQUESTS).alias("groups"))
