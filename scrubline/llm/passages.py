@@ -220,11 +220,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     asked = likely.select("doc_id", "passage", F.lit(False).alias("source"), "first", "last").unionByName(
         likely.select(F.col("source_id").alias("doc_id"), "passage", F.lit(True).alias("source"), F.col("source_first").alias("first"), F.col("source_last").alias("last"))
     )
-    cut = staged(_cut(named, asked), "passage-runs")
-    mine, theirs = cut.where("not source").select("passage", "runs"), cut.where("source").select("passage", "runs")
-    sure = mine.join(theirs.withColumnRenamed("runs", "source_runs"), "passage").mapInArrow(
+    # Both sides of a passage meet in one shuffle; repeated rows of a document give equal runs.
+    sides = _cut(named, asked).groupBy("passage").agg(
+        F.first(F.when(~F.col("source"), F.col("runs")), ignorenulls=True).alias("runs"),
+        F.first(F.when(F.col("source"), F.col("runs")), ignorenulls=True).alias("source_runs"),
+    )
+    sure = sides.where("runs is not null and source_runs is not null").mapInArrow(
         _verify(percent, least), "passage long, start int, end int, source_start int, source_end int, similarity double"
     )
+    sure = staged(sure, "similar-parts")
     found = likely.join(sure, "passage").select(
         "doc_id", (F.col("first") + F.col("start")).alias("first_word"), (F.col("end") - F.col("start") + RUN_WORDS - 1).alias("n_words"), "source_id",
         (F.col("source_first") + F.col("source_start")).alias("source_first_word"),
@@ -242,15 +246,17 @@ def _met_windows(named: DataFrame, least: int, function: int) -> Scratch:
     windows = Scratch(named.mapInArrow(_find_windows(least, function), "doc_id long, value long, place long"), "windows")
     # Values of one document only are most of all; of the others, the smallest id is the source.
     shared = windows.rows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("largest")).where("source_id < largest")
-    shared = staged(shared.select("value", "source_id"), "shared-values")
-    shared_windows = Scratch(windows.rows.join(shared, "value"), "shared-windows")
+    shared_values = Scratch(shared.select("value", "source_id"), "shared-values")
+    shared_windows = Scratch(windows.rows.join(shared_values.rows, "value"), "shared-windows")
     windows.drop()
+    shared_values.drop()
     met = shared_windows.rows
     # The sources are written first: Spark splits a value with very many windows only in a join of plain tables.
-    source = staged(met.where("doc_id = source_id").groupBy("value").agg(F.min("place").alias("source_place")), "source-places")
-    pairs = met.where("doc_id <> source_id").join(source, "value").select("doc_id", "source_id", "place", "source_place")
+    source = Scratch(met.where("doc_id = source_id").groupBy("value").agg(F.min("place").alias("source_place")), "source-places")
+    pairs = met.where("doc_id <> source_id").join(source.rows, "value").select("doc_id", "source_id", "place", "source_place")
     result = Scratch(pairs, "met-windows")
     shared_windows.drop()
+    source.drop()
     return result
 
 
@@ -260,7 +266,7 @@ def _cut(named: DataFrame, asked: DataFrame) -> DataFrame:
     dealt = asked.join(groups, "doc_id").withColumn("group", F.pmod(F.xxhash64("passage"), F.col("groups")))
     wanted = dealt.groupBy("doc_id", "group").agg(F.collect_list(F.struct("passage", "source", "first", "last")).alias("wanted"))
     texts = named.join(staged(wanted, "requests"), "doc_id").select("text", "wanted")
-    return texts.mapInArrow(_cut_passages, "passage long, source boolean, runs binary").dropDuplicates(["passage", "source"])
+    return texts.mapInArrow(_cut_passages, "passage long, source boolean, runs binary")
 
 
 def _copies(named: DataFrame, least_words: int) -> DataFrame:
