@@ -143,40 +143,56 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(passage, pa.int64()), pa.array(source, pa.bool_()), runs], names=["passage", "source", "runs"])
 
 
-def _densest(hit: np.ndarray, cost: int = 4) -> tuple[int, int]:
-    """The stretch with the most hits, where each miss costs as much as ``cost`` hits."""
+def _densest(hit: np.ndarray, cost: float, least: int) -> tuple[int, int, float]:
+    """The best of all stretches of ``least`` places and more, and its worth.
+
+    A stretch is worth its hits less ``cost`` for each miss.
+    """
     total = np.concatenate([[0], np.cumsum(np.where(hit, 1, -cost))])
-    gain = total - np.minimum.accumulate(total)
+    gain = total[least:] - np.minimum.accumulate(total[: len(total) - least])
     end = int(np.argmax(gain))
-    return int(np.argmin(total[: end + 1])), end
-
-
-def _dense_parts(hit: np.ndarray, least: int, cost: int = 4) -> Iterator[tuple[int, int]]:
-    """The densest stretch, then those on both sides of it, as long as they are long enough."""
-    todo = [(0, len(hit))]
-    while todo:
-        low, high = todo.pop()
-        if high - low >= least:
-            start, end = _densest(hit[low:high], cost)
-            if end - start >= least:
-                yield low + start, low + end
-                todo += [(low, low + start), (low + end, high)]
+    return int(np.argmin(total[: end + 1])), end + least, float(gain[end])
 
 
 def _similar_parts(mine: np.ndarray, theirs: np.ndarray, percent: int, least: int) -> list[tuple]:
-    """Stretches of ``mine`` that are similar enough to one of ``theirs``."""
+    """Stretches of ``mine`` that are similar enough to one of ``theirs``.
+
+    With a similarity of p, each miss on either side is made up for by p / (1 - p) hits. The
+    least length holds for a stretch with its misses, not for its unbroken parts.
+    """
+    if len(theirs) < least:
+        return []
     hit, found = np.isin(mine, theirs), []
-    # A stretch that is too loose as a whole is tried again by its unbroken parts.
-    todo = [(start, end, False) for start, end in _dense_parts(hit, least)]
+    cost = percent / max(100 - percent, 0.001)
+    # A stretch that is too loose as a whole is tried again with changes counted on both
+    # sides, and then without any.
+    costs, todo = (cost, 2 * cost, float(len(mine) + 1)), [(0, len(mine), 0)]
     while todo:
-        start, end, unbroken = todo.pop()
-        begin, stop = _densest(np.isin(theirs, mine[start:end]))
-        both = len(np.intersect1d(mine[start:end], theirs[begin:stop]))
-        union = len(np.union1d(mine[start:end], theirs[begin:stop]))
-        if 100 * both >= percent * union:
-            found.append((start, end, begin, stop, both / union))
-        elif not unbroken:
-            todo += [(start + a, start + b, True) for a, b in _dense_parts(hit[start:end], least, end - start)]
+        low, high, level = todo.pop()
+        if high - low < least:
+            continue
+        start, end, worth = _densest(hit[low:high], costs[level], least)
+        if worth < 0:
+            continue
+        start, end = outer = low + start, low + end
+        while True:
+            begin, stop, _ = _densest(np.isin(theirs, mine[start:end]), percent / 100, least)
+            both = len(np.intersect1d(mine[start:end], theirs[begin:stop]))
+            similarity = both / len(np.union1d(mine[start:end], theirs[begin:stop]))
+            if 100 * similarity >= percent - 1e-9:
+                break
+            # Hits from elsewhere in the source do not count for this place of it.
+            a, b, worth = _densest(np.isin(mine[start:end], theirs[begin:stop]), costs[level], least)
+            if worth < 0 or b - a == end - start:
+                break
+            start, end = start + a, start + b
+        if 100 * similarity >= percent - 1e-9:
+            found.append((start, end, begin, stop, similarity))
+            todo += [(low, start, level), (end, high, level)]
+        else:
+            todo += [(low, outer[0], level), (outer[1], high, level)]
+            if level + 1 < len(costs):
+                todo.append((*outer, level + 1))
     return found
 
 

@@ -16,7 +16,7 @@ from scrubline.llm.decontaminate import contained_items
 from scrubline.llm.lm_score import score_documents
 from scrubline.llm.ngram_join import ngram_components
 from scrubline.llm.packing import load_tokenizer, pack_documents, plan_packing
-from scrubline.llm.passages import remove_passages, repeated_passages
+from scrubline.llm.passages import _similar_parts, remove_passages, repeated_passages
 from scrubline.llm.quality import binomial_tail, choose_cutoff, quality_verdicts
 from scrubline.llm.repeated_bytes import remove_repeats
 from scrubline.llm.run_index import match_lengths, suffix_order
@@ -186,6 +186,21 @@ def test_shared_passages_are_found_and_cut_once(docs, texts):
     assert left[10] == texts[10] and 60 not in left
 
 
+@pytest.mark.parametrize("n_words", [50, 60, 70])
+def test_a_passage_with_one_changed_word_is_similar_wherever_the_change_is(n_words):
+    rng = np.random.default_rng(5)
+    runs = lambda n: rng.integers(0, 1 << 63, n).astype(np.uint64)
+    passage = runs(n_words - 4)
+    for change in range(n_words):
+        changed = passage.copy()
+        broken = slice(max(0, change - 4), change + 1)
+        changed[broken] = runs(len(changed[broken]))
+        found = _similar_parts(np.concatenate([runs(90), changed, runs(90)]), np.concatenate([runs(30), passage, runs(60)]), 80, 46)
+        assert len(found) == 1 and found[0][1] - found[0][0] >= 46 and found[0][4] >= 0.8
+    # An exact repeat that is too short to be one with any words around it.
+    assert not _similar_parts(np.concatenate([runs(90), passage[:38], runs(90)]), np.concatenate([runs(30), passage[:38], runs(60)]), 80, 46)
+
+
 def test_scores_match_plain_counts(docs, texts):
     got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2).collect()}
     tokens = {i: words(t) + [None] for i, t in enumerate(texts)}
