@@ -27,6 +27,8 @@ PERCENT = 80
 # passage in 150 agrees in fewer.
 FUNCTIONS = 5
 AGREEING = 2
+# Windows up to which each is held against each other of the same two documents.
+CROWD = 500
 # Passages of one document that are cut out at once.
 REQUESTS = 500
 _U64 = np.uint64
@@ -83,50 +85,52 @@ def _find_windows(least: int, function: int):
     return run
 
 
-def _unpack(place: int) -> tuple[int, int, int, int]:
-    """Function, first run, centre and last run of a window."""
+def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Function, first run, centre and last run of windows."""
     centre = place >> 36 & (1 << 25) - 1
     return place >> 61 & 7, centre - (place >> 18 & _REACH), centre, centre + (place & _REACH)
 
 
-def _candidates(met: list[dict]) -> list[tuple]:
-    """Places of one document where windows of enough functions meet those of one source.
+def _candidates(place: np.ndarray, source_place: np.ndarray, least: int) -> list[tuple]:
+    """Places of one document where windows of two functions and more meet those of one source.
 
-    Returns ``(functions, source, first, last, source_first, source_last)``. Of the sources
-    for one place, the one on which most functions agree stays.
+    Returns ``(first, last, source_first, source_last)``. Two windows agree if one long enough
+    stretch is in both and holds both centres.
     """
-    found = []
-    windows = sorted((w["source_id"], _unpack(w["place"])[2], w["place"], w["source_place"]) for w in met)
-    source, functions = None, set()
-    for source_id, _, place, source_place in [*windows, (None, 0, 0, 0)]:
-        function, first, centre, last = _unpack(place)
-        _, from_first, _, from_last = _unpack(source_place)
-        if functions and (source_id != source or first > reach or from_first > there or from_last < here):
-            if len(functions) >= AGREEING:
-                found.append((len(functions), source, *bounds))
-            functions = set()
-        if not functions:
-            source, bounds, reach, there, here = source_id, [first, last, from_first, from_last], centre, from_last, from_first
-        functions.add(function)
-        reach, there, here = max(reach, centre), max(there, from_last), from_first
-        bounds = [min(bounds[0], first), max(bounds[1], last), min(bounds[2], from_first), max(bounds[3], from_last)]
-    found.sort(key=lambda f: (-f[0], f[2] - f[3], f[1]))
-    kept: list[tuple] = []
-    for one in found:
-        if not any(other[2] <= one[2] and one[3] <= other[3] for other in kept):
-            kept.append(one)
-    return kept
-
-
-def _join_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for doc_id, met in zip(batch.column("doc_id").to_pylist(), batch.column("met")):
-            out += [(doc_id, *one[1:]) for one in _candidates(met.as_py())]
-        kinds = [pa.int64()] * 2 + [pa.int32()] * 4
-        if out:
-            names = ["doc_id", "source_id", "first", "last", "source_first", "source_last"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+    order = np.argsort(_unpack(place)[1], kind="stable")
+    function, first, centre, last = _unpack(place[order])
+    _, from_first, _, from_last = _unpack(source_place[order])
+    # So many shared windows are a long common text, which is compared in any case.
+    if len(place) <= CROWD:
+        low, high = np.maximum.outer(first, first), np.minimum.outer(last, last)
+        agree = (function[:, None] != function) & (high - low + 1 >= least)
+        agree &= (low <= np.minimum.outer(centre, centre)) & (np.maximum.outer(centre, centre) <= high)
+        agree &= np.maximum.outer(from_first, from_first) <= np.minimum.outer(from_last, from_last)
+        agreeing = agree.any(axis=1)
+        first, last, from_first, from_last = (x[agreeing] for x in (first, last, from_first, from_last))
+    if not len(first):
+        return []
+    starts = np.flatnonzero(np.r_[True, first[1:] > np.maximum.accumulate(last)[:-1]])
+    joined = [np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)]
+    joined += [np.minimum.reduceat(from_first, starts), np.maximum.reduceat(from_last, starts)]
+    return list(zip(*(x.tolist() for x in joined)))
+
+
+def _join_intervals(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out, met = [], batch.column("met")
+            ends, windows = met.offsets.to_numpy(), met.values
+            place, source_place = (windows.field(name).to_numpy() for name in ("place", "source_place"))
+            for i, pair in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("source_id").to_pylist())):
+                one = slice(ends[i], ends[i + 1])
+                out += [(*pair, *bounds) for bounds in _candidates(place[one], source_place[one], least)]
+            kinds = [pa.int64()] * 2 + [pa.int32()] * 4
+            if out:
+                names = ["doc_id", "source_id", "first", "last", "source_first", "source_last"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+
+    return run
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +215,22 @@ def _verify(percent: int, least: int):
     return run
 
 
+def _one_source_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the confirmed passages of each document, those that cover words no better one covers."""
+    for batch in batches:
+        kept = []
+        for doc_id, spans in zip(batch.column("doc_id").to_pylist(), batch.column("spans").to_pylist()):
+            covered = np.zeros(max(s["first_word"] + s["n_words"] for s in spans), dtype=bool)
+            for span in sorted(spans, key=lambda s: (-s["n_words"], -s["similarity"], *s.values())):
+                words = covered[span["first_word"] : span["first_word"] + span["n_words"]]
+                if not words.all():
+                    words[:] = True
+                    kept.append({"doc_id": doc_id, **span})
+        if kept:
+            kinds = batch.schema.field("spans").type.value_type
+            yield pa.RecordBatch.from_pylist(kept, pa.schema([pa.field("doc_id", pa.int64()), *kinds]))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = LEAST_WORDS, percent: int = PERCENT) -> DataFrame:
     """Find passages that nearly repeat a passage of a document with a smaller id.
 
@@ -218,7 +238,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Jaccard similarity of at least ``percent`` %. Returns one row per passage: ``doc_id``,
     ``first_word`` and ``n_words`` in it, ``source_id``, ``source_first_word``,
     ``source_words`` and ``similarity``. A text that equals one with a smaller id is one
-    passage as a whole. Each place has one source, that with the best agreement. Words are
+    passage as a whole. Each place has one source, that of the longest passage there. Words are
     compared in lower case (A-Z). Null, empty and shorter texts have no passages; documents without any have no row. An id must stand for one text, but
     equal rows may repeat it.
     """
@@ -227,8 +247,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     least = least_words - RUN_WORDS + 1
     meetings = [_met_windows(named, least, function) for function in range(FUNCTIONS)]
     pairs = reduce(DataFrame.unionByName, [m.rows for m in meetings]).join(copies.select("doc_id"), "doc_id", "left_anti")
-    grouped = pairs.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "place", "source_place")).alias("met"))
-    likely = grouped.mapInArrow(_join_intervals, "doc_id long, source_id long, first int, last int, source_first int, source_last int")
+    grouped = pairs.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_place")).alias("met")).where(F.size("met") >= AGREEING)
+    likely = grouped.mapInArrow(_join_intervals(least), "doc_id long, source_id long, first int, last int, source_first int, source_last int")
     likely = staged(likely.withColumn("passage", F.monotonically_increasing_id()), "candidates")
     for m in meetings:
         m.drop()
@@ -250,7 +270,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         (F.col("source_first") + F.col("source_start")).alias("source_first_word"),
         (F.col("source_end") - F.col("source_start") + RUN_WORDS - 1).alias("source_words"), "similarity",
     )
-    return found.distinct().unionByName(copies)
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct(*found.columns[1:])).alias("spans"))
+    return spans.mapInArrow(_one_source_each, found.schema).unionByName(copies)
 
 
 def _met_windows(named: DataFrame, least: int, function: int) -> Scratch:

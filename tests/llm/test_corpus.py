@@ -201,6 +201,19 @@ def test_a_passage_with_one_changed_word_is_similar_wherever_the_change_is(n_wor
     assert not _similar_parts(np.concatenate([runs(90), passage[:38], runs(90)]), np.concatenate([runs(30), passage[:38], runs(60)]), 80, 46)
 
 
+def test_passages_of_several_sources_in_one_document_are_all_found(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows = []
+    for i in range(0, 60, 3):
+        one, other = text(90), text(90)
+        rows += [(i, f"{text(60)} {one} {text(60)}"), (i + 1, f"{text(60)} {other} {text(60)}"), (i + 2, f"{text(50)} {one} {text(50)} {other} {text(50)}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = {(i + 2, i + k) for i in range(0, 60, 3) for k in (0, 1)}
+    # Two of five functions always agree on an exact repeat.
+    assert {(r.doc_id, r.source_id) for r in found} == want and all(r.n_words >= 90 for r in found)
+
+
 def test_scores_match_plain_counts(docs, texts):
     got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2).collect()}
     tokens = {i: words(t) + [None] for i, t in enumerate(texts)}
