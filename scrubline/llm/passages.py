@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm.corpus import Scratch, corpus_table, staged
@@ -29,6 +29,9 @@ FUNCTIONS = 5
 AGREEING = 2
 # Windows up to which each is held against each other of the same two documents.
 CROWD = 500
+# Documents that share a value are compared with the smallest of them first, then, where no
+# passage was confirmed, with the smallest of each of 16 groups, and in the end with all.
+SOURCE_GROUPS = (1, 16, None)
 # Passages of one document that are cut out at once.
 REQUESTS = 500
 _U64 = np.uint64
@@ -91,7 +94,7 @@ def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return place >> 61 & 7, centre - (place >> 18 & _REACH), centre, centre + (place & _REACH)
 
 
-def _candidates(place: np.ndarray, source_place: np.ndarray, least: int) -> list[tuple]:
+def _candidates(place: np.ndarray, source_first: np.ndarray, source_last: np.ndarray, least: int) -> list[tuple]:
     """Places of one document where windows of two functions and more meet those of one source.
 
     Returns ``(first, last, source_first, source_last)``. Two windows agree if one long enough
@@ -99,7 +102,7 @@ def _candidates(place: np.ndarray, source_place: np.ndarray, least: int) -> list
     """
     order = np.argsort(_unpack(place)[1], kind="stable")
     function, first, centre, last = _unpack(place[order])
-    _, from_first, _, from_last = _unpack(source_place[order])
+    from_first, from_last = source_first[order], source_last[order]
     # So many shared windows are a long common text, which is compared in any case.
     if len(place) <= CROWD:
         low, high = np.maximum.outer(first, first), np.minimum.outer(last, last)
@@ -113,6 +116,8 @@ def _candidates(place: np.ndarray, source_place: np.ndarray, least: int) -> list
     starts = np.flatnonzero(np.r_[True, first[1:] > np.maximum.accumulate(last)[:-1]])
     joined = [np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)]
     joined += [np.minimum.reduceat(from_first, starts), np.maximum.reduceat(from_last, starts)]
+    # A passage may go on outside its windows; what is longer than this has windows of its own.
+    joined = [np.maximum(joined[0] - least, 0), joined[1] + least, np.maximum(joined[2] - least, 0), joined[3] + least]
     return list(zip(*(x.tolist() for x in joined)))
 
 
@@ -121,10 +126,10 @@ def _join_intervals(least: int):
         for batch in batches:
             out, met = [], batch.column("met")
             ends, windows = met.offsets.to_numpy(), met.values
-            place, source_place = (windows.field(name).to_numpy() for name in ("place", "source_place"))
+            columns = [windows.field(name).to_numpy() for name in ("place", "source_first", "source_last")]
             for i, pair in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("source_id").to_pylist())):
                 one = slice(ends[i], ends[i + 1])
-                out += [(*pair, *bounds) for bounds in _candidates(place[one], source_place[one], least)]
+                out += [(*pair, *bounds) for bounds in _candidates(*(c[one] for c in columns), least)]
             kinds = [pa.int64()] * 2 + [pa.int32()] * 4
             if out:
                 names = ["doc_id", "source_id", "first", "last", "source_first", "source_last"]
@@ -137,11 +142,11 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """The run hashes of the asked-for stretches of each text."""
     for batch in blocks(batches):
         row, _, value = word_grams(Words(batch.column("text")), RUN_WORDS, whole_if_shorter=False)
-        begin, ids, parts = np.searchsorted(row, np.arange(batch.num_rows)), [], []
-        for start, wanted in zip(begin, batch.column("wanted").to_pylist()):
+        begin, ids, parts = np.searchsorted(row, np.arange(batch.num_rows + 1)), [], []
+        for start, stop, wanted in zip(begin, begin[1:], batch.column("wanted").to_pylist()):
             for one in wanted:
                 ids.append((one["passage"], one["source"]))
-                parts.append(value[start + one["first"] : start + one["last"] + 1])
+                parts.append(value[start + one["first"] : min(start + one["last"] + 1, stop)])
         runs = binaries(np.concatenate(parts), np.array([len(p) for p in parts]))
         passage, source = zip(*ids)
         yield pa.RecordBatch.from_arrays([pa.array(passage, pa.int64()), pa.array(source, pa.bool_()), runs], names=["passage", "source", "runs"])
@@ -245,14 +250,88 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     copies = staged(_copies(named, least_words), "copies")
     least = least_words - RUN_WORDS + 1
-    meetings = [_met_windows(named, least, function) for function in range(FUNCTIONS)]
-    pairs = reduce(DataFrame.unionByName, [m.rows for m in meetings]).join(copies.select("doc_id"), "doc_id", "left_anti")
-    grouped = pairs.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_place")).alias("met")).where(F.size("met") >= AGREEING)
-    likely = grouped.mapInArrow(_join_intervals(least), "doc_id long, source_id long, first int, last int, source_first int, source_last int")
+    shared = [_shared_windows(named, copies, least, function) for function in range(FUNCTIONS)]
+    windows = reduce(DataFrame.unionByName, [s.rows for s in shared])
+    holders = Scratch(_holders(windows), "holders")
+    size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    found, still_open = None, windows
+    for groups in SOURCE_GROUPS:
+        likely = _likely(still_open, _sources(holders.rows, groups), least)
+        # Long texts with many candidates are cut out many times: no more at once than the texts take.
+        runs = likely.agg(F.sum(F.col("last") - F.col("first") + F.col("source_last") - F.col("source_first"))).first()[0] or 0
+        parts = 1 + 8 * runs // max(size, 1)
+        for part in range(parts):
+            some = likely.where(F.pmod(F.xxhash64("passage"), F.lit(parts)) == part)
+            more = staged(_confirmed(named, some, percent, least), "passages")
+            found = more if found is None else found.unionByName(more)
+        if groups:
+            still_open = _uncovered(windows, found)
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct(*found.columns[1:])).alias("spans"))
+    result = staged(spans.mapInArrow(_one_source_each, found.schema), "chosen-passages")
+    for table in [*shared, holders]:
+        table.drop()
+    return result.unionByName(copies)
+
+
+def _shared_windows(named: DataFrame, copies: DataFrame, least: int, function: int) -> Scratch:
+    """Windows whose value several documents hold, without whole copies of other documents.
+
+    Each hash function has its own pass over the texts, so that the windows of one function
+    only are on disk at a time.
+    """
+    windows = Scratch(named.mapInArrow(_find_windows(least, function), "doc_id long, value long, place long"), "windows")
+    # Values of one document only are most of all.
+    several = windows.rows.groupBy("value").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("largest")).where("least < largest")
+    values = Scratch(several.select("value"), "shared-values")
+    result = Scratch(windows.rows.join(values.rows, "value").join(copies.select("doc_id"), "doc_id", "left_anti"), "shared-windows")
+    windows.drop()
+    values.drop()
+    return result
+
+
+def _centre() -> Column:
+    return F.shiftrightunsigned("place", 36).bitwiseAND(F.lit((1 << 25) - 1))
+
+
+def _holders(windows: DataFrame) -> DataFrame:
+    """The documents that hold each value, and the range of all its windows there."""
+    first = _centre() - F.shiftrightunsigned("place", 18).bitwiseAND(F.lit(_REACH))
+    last = _centre() + F.col("place").bitwiseAND(F.lit(_REACH))
+    return windows.groupBy("value", F.col("doc_id").alias("source_id")).agg(F.min(first).alias("source_first"), F.max(last).alias("source_last"))
+
+
+def _sources(holders: DataFrame, groups: int | None) -> DataFrame:
+    """The smallest document of each group of holders of a value; all holders without groups."""
+    if not groups:
+        return holders
+    group = F.pmod(F.xxhash64("source_id"), F.lit(groups))
+    chosen = holders.groupBy("value", group.alias("group")).agg(F.min(F.struct("source_id", "source_first", "source_last")).alias("one"))
+    return chosen.select("value", "one.*")
+
+
+def _likely(windows: DataFrame, sources: DataFrame, least: int) -> DataFrame:
+    """Places where windows of a document agree with those of a source with a smaller id."""
+    # The sources are written first: Spark splits a value with very many windows only in a join of plain tables.
+    sources = Scratch(sources, "sources")
+    pairs = windows.join(sources.rows, "value").where("source_id < doc_id")
+    met = pairs.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_first", "source_last")).alias("met"))
+    likely = met.where(F.size("met") >= AGREEING).mapInArrow(
+        _join_intervals(least), "doc_id long, source_id long, first int, last int, source_first int, source_last int"
+    )
     likely = staged(likely.withColumn("passage", F.monotonically_increasing_id()), "candidates")
-    for m in meetings:
-        m.drop()
+    sources.drop()
+    return likely
+
+
+def _uncovered(windows: DataFrame, found: DataFrame) -> DataFrame:
+    """Windows whose centre is in no confirmed passage."""
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", (F.col("first_word") + F.col("n_words") - RUN_WORDS).alias("last"))).alias("spans"))
+    covered = F.exists("spans", lambda span: _centre().between(span["first_word"], span["last"]))
+    return windows.join(spans, "doc_id", "left").where(~F.coalesce(covered, F.lit(False))).select(*windows.columns)
 
+
+def _confirmed(named: DataFrame, likely: DataFrame, percent: int, least: int) -> DataFrame:
+    """Compare both sides of each candidate run by run."""
     asked = likely.select("doc_id", "passage", F.lit(False).alias("source"), "first", "last").unionByName(
         likely.select(F.col("source_id").alias("doc_id"), "passage", F.lit(True).alias("source"), F.col("source_first").alias("first"), F.col("source_last").alias("last"))
     )
@@ -264,37 +343,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sure = sides.where("runs is not null and source_runs is not null").mapInArrow(
         _verify(percent, least), "passage long, start int, end int, source_start int, source_end int, similarity double"
     )
-    sure = staged(sure, "similar-parts")
-    found = likely.join(sure, "passage").select(
+    return likely.join(staged(sure, "similar-parts"), "passage").select(
         "doc_id", (F.col("first") + F.col("start")).alias("first_word"), (F.col("end") - F.col("start") + RUN_WORDS - 1).alias("n_words"), "source_id",
         (F.col("source_first") + F.col("source_start")).alias("source_first_word"),
         (F.col("source_end") - F.col("source_start") + RUN_WORDS - 1).alias("source_words"), "similarity",
     )
-    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct(*found.columns[1:])).alias("spans"))
-    return spans.mapInArrow(_one_source_each, found.schema).unionByName(copies)
-
-
-def _met_windows(named: DataFrame, least: int, function: int) -> Scratch:
-    """Windows that share their value with a document of a smaller id, and the place there.
-
-    Each hash function has its own pass over the texts, so that the windows of one function
-    only are on disk at a time.
-    """
-    windows = Scratch(named.mapInArrow(_find_windows(least, function), "doc_id long, value long, place long"), "windows")
-    # Values of one document only are most of all; of the others, the smallest id is the source.
-    shared = windows.rows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("largest")).where("source_id < largest")
-    shared_values = Scratch(shared.select("value", "source_id"), "shared-values")
-    shared_windows = Scratch(windows.rows.join(shared_values.rows, "value"), "shared-windows")
-    windows.drop()
-    shared_values.drop()
-    met = shared_windows.rows
-    # The sources are written first: Spark splits a value with very many windows only in a join of plain tables.
-    source = Scratch(met.where("doc_id = source_id").groupBy("value").agg(F.min("place").alias("source_place")), "source-places")
-    pairs = met.where("doc_id <> source_id").join(source.rows, "value").select("doc_id", "source_id", "place", "source_place")
-    result = Scratch(pairs, "met-windows")
-    shared_windows.drop()
-    source.drop()
-    return result
 
 
 def _cut(named: DataFrame, asked: DataFrame) -> DataFrame:

@@ -214,6 +214,17 @@ def test_passages_of_several_sources_in_one_document_are_all_found(spark):
     assert {(r.doc_id, r.source_id) for r in found} == want and all(r.n_words >= 90 for r in found)
 
 
+def test_a_passage_is_found_though_an_older_document_holds_parts_of_it(spark):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    rows = []
+    for i in range(0, 60, 3):
+        start, end = text(40), text(40)
+        rows += [(i, f"{text(60)} {start} {text(60)} {end}"), (i + 1, f"{text(60)} {start} {end} {text(60)}"), (i + 2, f"{text(50)} {start} {end} {text(50)}")]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.source_id) for r in found if r.n_words >= 80} == {(i + 2, i + 1) for i in range(0, 60, 3)}
+
+
 def test_scores_match_plain_counts(docs, texts):
     got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2).collect()}
     tokens = {i: words(t) + [None] for i, t in enumerate(texts)}
