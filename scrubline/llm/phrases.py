@@ -217,8 +217,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         F.first("lang").alias("lang"),
     )
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), F.asc("phrase"))
-    ranked = kept.join(named, "ids").withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", F.col("score").cast("long"))
+    ranked = kept.join(named, "ids").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", F.col("score").cast("long"))
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
