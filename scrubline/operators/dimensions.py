@@ -56,6 +56,21 @@ def valid_on(df: DataFrame, day: Column, from_col: str = "valid_from", to_col: s
     return (F.col(from_col) <= day) & (F.col(to_col).isNull() | (day <= F.col(to_col)))
 
 
+def merge_periods(df: DataFrame, keys: Sequence[str], from_col: str = "valid_from", to_col: str = "valid_to") -> DataFrame:
+    """The days that the rows of each key cover, as the longest unbroken periods.
+
+    Both ends are inclusive midnights; periods that overlap or follow each other without a
+    missing day are joined, and a row that ends before it starts covers nothing. Null keys are
+    equal. Equal periods count once before they are sorted.
+    """
+    periods = df.select(*keys, from_col, to_col).where(F.col(from_col) <= F.col(to_col)).distinct()
+    order = Window.partitionBy(*keys).orderBy(from_col, to_col)
+    covered = F.max(to_col).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = covered.isNull() | (F.col(from_col) > covered + F.expr("INTERVAL 1 DAY"))
+    runs = periods.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy(*keys, "_run").agg(F.min(from_col).alias(from_col), F.max(to_col).alias(to_col)).drop("_run")
+
+
 def dimension_as_of(dim: DataFrame, day: str, from_col: str = "valid_from", to_col: str = "valid_to") -> DataFrame:
     """Versions valid on ``day`` (``yyyy-MM-dd``)."""
     d = F.to_timestamp_ntz(F.lit(day), F.lit("yyyy-MM-dd"))

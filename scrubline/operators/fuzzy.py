@@ -24,7 +24,7 @@ unlikely pairs; every returned match is still scored exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
@@ -33,6 +33,7 @@ from scrubline.functions import similarity
 from scrubline.functions.similarity import overlap_fraction_bound
 from scrubline.functions.text import similarity_key
 from scrubline.operators.joins import broadcast_if_small
+from scrubline.session import checkpoint
 
 DEFAULT_CUTOFF = 80.0
 # Largest vocabulary side that is broadcast to the candidate joins (rows, checked by count).
@@ -43,10 +44,10 @@ BROADCAST_VALUES = 200_000
 weighted_ratio_udf = F.pandas_udf(lambda a, b: similarity.score_pairs(a, b), T.DoubleType())
 
 
-def scores_at_least(cutoff: float):
+def scores_at_least(cutoff: float, scorer: str = similarity.WEIGHTED):
     """A pandas UDF giving exact scores at or above ``cutoff`` and 0 for pairs whose
     cheap upper bound already falls below it."""
-    return F.pandas_udf(lambda a, b: similarity.score_pairs(a, b, cutoff), T.DoubleType())
+    return F.pandas_udf(lambda a, b: similarity.score_pairs(a, b, cutoff, scorer), T.DoubleType())
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction:
 
 
 def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff: float = DEFAULT_CUTOFF,
-                       fraction: float | None = None) -> DataFrame:
+                       fraction: float | None = None, scorer: str = similarity.WEIGHTED) -> DataFrame:
     """Map each distinct value to its best-scoring *earlier* value, else to itself.
 
     ``values`` has one row per distinct ``value_col`` with a unique ``order_col`` (a
@@ -173,7 +174,7 @@ def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff
     )
     scored = (
         _spread(oriented)
-        .select("_later", "_earlier", "_eo", scores_at_least(cutoff)(F.col("_ka"), F.col("_kb")).alias("_s"))
+        .select("_later", "_earlier", "_eo", scores_at_least(cutoff, scorer)(F.col("_ka"), F.col("_kb")).alias("_s"))
         .where(F.col("_s") >= F.lit(float(cutoff)))
     )
     best = scored.groupBy("_later").agg(
@@ -217,6 +218,63 @@ def fuzzy_best_match(values: DataFrame, value_col: str, candidates: DataFrame, c
     )
 
 
+def _numbered_chars(key: str) -> Column:
+    """The characters of a text with their occurrence, in one pass per distinct character."""
+    distinct = F.array_distinct(F.split(F.col(key), ""))
+    return F.flatten(F.transform(distinct, lambda c: F.transform(
+        F.sequence(F.lit(1), F.length(key) - F.length(F.replace(F.col(key), c, F.lit("")))), lambda i: F.concat(c, i.cast("string")))))
+
+
+def similar_pairs(values: DataFrame, block_col: str, value_col: str, cutoff: float) -> DataFrame:
+    """All pairs of values within a block whose weighted similarity is at least ``cutoff``.
+
+    ``values`` has one row per block and value, neither null. Returns ``block_col``,
+    ``<value_col>_a``, ``<value_col>_b`` and ``score`` with ``a <= b`` in code-point order; a value
+    is paired with itself too. ``cutoff`` must lie above 85.5, the score that a single shared
+    word can give. Then two texts that qualify share so many characters that one of the rarest
+    characters of the one with the shorter words lies in the other. Joining on block and
+    character spreads a large block over many tasks. Lengths rule out most of these pairs
+    before they are scored.
+    """
+    if cutoff <= 100 * similarity.UNBASE_SCALE * similarity.PARTIAL_SCALE:
+        raise ValueError("a cutoff of 85.5 or less admits every pair with a common word")
+    least = cutoff - 1e-9
+    words = least / similarity.UNBASE_SCALE
+    fraction = min(overlap_fraction_bound(least), words / (200 - words))
+    a, b = f"{value_col}_a", f"{value_col}_b"
+
+    named = values.select(F.col(block_col).alias("_block"), F.col(value_col).alias("_v"), similarity_key(value_col).alias("_k")).where("_k <> ''")
+    keys = named.select("_block", "_k").distinct()
+    tokens = F.array_distinct(F.filter(F.split("_k", " "), lambda t: t != F.lit("")))
+    keys = keys.withColumns({"_id": F.monotonically_increasing_id(), "_len": F.length("_k"), "_lmin": F.length(F.array_join(tokens, " "))})
+    keys = checkpoint(keys)
+    chars = keys.select("_block", "_id", "_len", "_lmin", F.explode(_numbered_chars("_k")).alias("_e"))
+    rare = chars.groupBy("_e").agg(F.count("*").alias("_df"))
+    first = Window.partitionBy("_id").orderBy("_df", "_e")
+    needed = F.col("_len") - F.ceil(F.col("_lmin") * fraction - 1e-6) + 1
+    probes = chars.join(rare, "_e").withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= needed)
+    probes = probes.select("_block", "_e", F.col("_id").alias("_ia"), F.col("_len").alias("_la"), F.col("_lmin").alias("_ma"))
+    held = chars.select("_block", "_e", F.col("_id").alias("_ib"), F.col("_len").alias("_lb"), F.col("_lmin").alias("_mb"))
+    shorter = (F.col("_ma") < F.col("_mb")) | ((F.col("_ma") == F.col("_mb")) & (F.col("_ia") < F.col("_ib")))
+    near = F.greatest("_la", "_lb") <= similarity.LONG_LENGTH_RATIO * F.least("_la", "_lb")
+    pairs = probes.join(held, ["_block", "_e"]).where(shorter & near).select("_ia", "_ib").distinct()
+
+    texts = [keys.select(F.col("_id").alias(f"_i{x}"), F.col("_k").alias(f"_k{x}"), F.col("_block").alias(f"_block{x}")) for x in "ab"]
+    pairs = pairs.join(texts[0], "_ia").join(texts[1].drop("_blockb"), "_ib")
+    # Texts of very different length only qualify when the longer one holds the shorter.
+    long, short = F.greatest(F.length("_ka"), F.length("_kb")), F.least(F.length("_ka"), F.length("_kb"))
+    if least >= 100 * similarity.PARTIAL_SCALE - 1e-6:
+        pairs = pairs.where((long < similarity.SIMILAR_LENGTH_RATIO * short) | F.contains("_ka", "_kb") | F.contains("_kb", "_ka"))
+    scored = _spread(pairs).withColumn("score", scores_at_least(least)("_ka", "_kb")).where(F.col("score") >= least)
+    same = keys.select(F.col("_block").alias("_blocka"), F.col("_k").alias("_ka"), F.col("_k").alias("_kb"), F.lit(100.0).alias("score"))
+    scored = scored.select("_blocka", "_ka", "_kb", "score").unionByName(same).withColumnRenamed("_blocka", "_block")
+
+    sides = [named.withColumnsRenamed({"_v": f"_v{x}", "_k": f"_k{x}"}) for x in "ab"]
+    found = scored.join(sides[0], ["_block", "_ka"]).join(sides[1], ["_block", "_kb"])
+    found = found.where((F.col("_ka") != F.col("_kb")) | (F.col("_va") <= F.col("_vb")))
+    return found.select(F.col("_block").alias(block_col), F.least("_va", "_vb").alias(a), F.greatest("_va", "_vb").alias(b), "score")
+
+
 def apply_mapping(df: DataFrame, col: str, mapping: DataFrame, from_col: str, to_col: str,
                   max_broadcast_rows: int = BROADCAST_VALUES) -> DataFrame:
     """Recode ``col`` through a two-column mapping; unmapped values and nulls pass unchanged.
@@ -236,8 +294,6 @@ def resolve_chains(mapping: DataFrame, value_col: str = "city", target_col: str
     Each round joins the link table with itself, halving the remaining chain length,
     so a chain of length n needs about log2(n) rounds. Returns ``(value, root, hops)``.
     """
-    from scrubline.session import checkpoint
-
     state = mapping.select(
         F.col(value_col).alias("_v"),
         F.col(target_col).alias("_next"),
@@ -274,5 +330,6 @@ __all__ = [
     "fuzzy_self_mapping",
     "prepare_values",
     "resolve_chains",
+    "similar_pairs",
     "weighted_ratio_udf",
 ]

@@ -39,22 +39,26 @@ def first_donor_per_key(df: DataFrame, id_col: str, keys: Sequence[str], order_c
     )
 
 
-def backfill_by_keys(df: DataFrame, id_col: str, keys: Sequence[str], order_col: str) -> DataFrame:
+def backfill_by_keys(df: DataFrame, id_col: str, keys: Sequence[str], order_col: str, match_nulls: bool = True) -> DataFrame:
     """Fill a missing ``id_col`` from the first row (by ``order_col``) with an id and
     equal ``keys``. The donor may come later than the row it fills. Row count and
-    present ids are unchanged."""
+    present ids are unchanged. Without ``match_nulls`` a row with a null key stays unfilled."""
     donors = first_donor_per_key(df, id_col, keys, order_col).drop(f"_donor_{order_col}")
     have = df.where(F.col(id_col).isNotNull())
     need = df.where(F.col(id_col).isNull())
-    filled = null_safe_join(need, donors, keys, "left").withColumn(id_col, F.col("_donor_id")).drop("_donor_id")
+    if match_nulls:
+        filled = null_safe_join(need, donors, keys, "left")
+    else:
+        filled = need.join(donors, list(keys), "left")
+    filled = filled.withColumn(id_col, F.col("_donor_id")).drop("_donor_id")
     return have.unionByName(filled.select(*df.columns))
 
 
 def backfill_by_natural_key(df: DataFrame, id_col: str = "business_id",
                             keys: Sequence[str] = ("name", "city", "address"),
-                            order_col: str = "line_no") -> DataFrame:
+                            order_col: str = "line_no", match_nulls: bool = True) -> DataFrame:
     """Fill missing ids from the first row with the same name, city and address."""
-    return backfill_by_keys(df, id_col, list(keys), order_col)
+    return backfill_by_keys(df, id_col, list(keys), order_col, match_nulls)
 
 
 def backfill_by_record(df: DataFrame, id_col: str = "business_id", order_col: str = "line_no") -> DataFrame:

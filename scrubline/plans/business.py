@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scrubline.functions.json import compact_json_object, struct_to_json
+from scrubline.functions.similarity import WEIGHTED
 from scrubline.functions.text import clean_label
 from scrubline.operators import keys as K
 from scrubline.operators.explode import BARE_COMMA, COMMA_SPACE, explode_list
@@ -31,8 +33,8 @@ from scrubline.operators.quality import not_null, quality_checks
 from scrubline.operators.rows import dedup_rows, distinct_first_seen, sorted_distinct
 from scrubline.plans import sqlbits as _sql
 from scrubline.session import checkpoint, fresh_path
-from scrubline.sources.files import sink_parquet, write_and_read_back
-from scrubline.sources.tables import business_records
+from scrubline.sources.files import scan_numbered_jsonl, sink_parquet, write_and_read_back
+from scrubline.sources.tables import BUSINESS_RECORDS, business_records
 
 ID = "business_id"
 LINE = "line_no"
@@ -81,8 +83,8 @@ def name_order_key() -> Column:
     return F.struct(F.col("name").isNull().alias("n0"), F.col("name").alias("n1"), F.col(LINE).alias("n2"))
 
 
-def fill_natural_key(rows: DataFrame) -> DataFrame:
-    return K.backfill_by_natural_key(rows, ID, NATURAL_KEY, LINE)
+def fill_natural_key(rows: DataFrame, match_nulls: bool = True) -> DataFrame:
+    return K.backfill_by_natural_key(rows, ID, NATURAL_KEY, LINE, match_nulls)
 
 
 def add_surrogates(rows: DataFrame, by_name: bool = False) -> DataFrame:
@@ -111,11 +113,11 @@ def cleaned_city_first_seen(rows: DataFrame, order: Column | None = None) -> Dat
 
 
 def city_mapping(rows: DataFrame, order: Column | None = None, cutoff: float = CITY_CUTOFF,
-                 fraction: float | None = None) -> DataFrame:
+                 fraction: float | None = None, scorer: str = WEIGHTED) -> DataFrame:
     """``(city, canonical, score)`` for every cleaned city of ``rows``; checkpointed,
     because both the row recoding and any report reuse it."""
     firsts = cleaned_city_first_seen(rows, order)
-    mapping = fuzzy_self_mapping(firsts, "city", "first_line_no", cutoff, fraction)
+    mapping = fuzzy_self_mapping(firsts, "city", "first_line_no", cutoff, fraction, scorer)
     return checkpoint(mapping)
 
 
@@ -134,16 +136,21 @@ def explode_categories(rows: DataFrame, keep_null: bool = False) -> DataFrame:
     return explode_list(rows, "categories", sep, keep_null=keep_null)
 
 
-def clean_business(records: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The cleaning pipeline without I/O. Returns the cleaned rows and its stages."""
+def clean_business(records: DataFrame, cutoff: float = CITY_CUTOFF, scorer: str = WEIGHTED,
+                   match_nulls: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The cleaning pipeline without I/O. Returns the cleaned rows and its stages.
+
+    ``cutoff`` and ``scorer`` decide which city spellings are one city; without ``match_nulls``
+    a missing id is only filled between rows whose name, city and address are all present.
+    """
     loaded = records
     normalized = normalize_nested(records)
     # Kept rows feed both the surrogate positions and the final rows; write them once to
     # the shared checkpoint folder so both read the same rows, even after executor loss.
     deduplicated = checkpoint(remove_copies(normalized))
-    backfilled = fill_natural_key(deduplicated)
+    backfilled = fill_natural_key(deduplicated, match_nulls)
     surrogated = add_surrogates(backfilled)
-    mapping = city_mapping(records)
+    mapping = city_mapping(records, cutoff=cutoff, scorer=scorer)
     recoded = recode_cities(surrogated, mapping)
     exploded = explode_categories(recoded).select(*CLEANED_COLUMNS)
     stages = {
@@ -177,6 +184,25 @@ def business_cleaning(spark: SparkSession, data_dir: str, target: str | None = N
     return written
 
 
+def clean_export(spark: SparkSession, source: str, target: str | None = None, report_target: str | None = None,
+                 cutoff: float = CITY_CUTOFF, scorer: str = WEIGHTED, match_nulls: bool = True) -> DataFrame:
+    """Clean an export that arrives as JSON Lines and write it as Parquet, replacing ``target``.
+
+    ``source`` holds one object per line with the columns of the business table but ``line_no``;
+    the order of the lines decides which of several rows is the first. Otherwise the rules are
+    those of :func:`business_cleaning`. ``cutoff`` is the least score at which two city
+    spellings are one city, ``scorer`` the score (``weighted`` or plain ``ratio``), and
+    ``match_nulls`` tells whether null matches null when ids are filled. Returns the written
+    rows; their validation report is written next to them.
+    """
+    target = target or fresh_path(spark, "business_export")
+    schema = StructType([field for field in BUSINESS_RECORDS.fields if field.name != LINE])
+    cleaned, _ = clean_business(scan_numbered_jsonl(spark, source, schema, LINE), cutoff, scorer, match_nulls)
+    written = write_and_read_back(cleaned.drop(LINE), target)
+    sink_parquet(validation_report(written, "city"), report_target or target.rstrip("/") + "_validation")
+    return written
+
+
 def business_cleaning_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory variant: name order, whole-record fill, second copy removal,
     natural-key fill, surrogates by name order, bare-comma category split."""
@@ -411,16 +437,22 @@ def business_quality_checks(spark: SparkSession, data_dir: str, passed_target: s
     return report
 
 
+def entity_of_lines(kept: DataFrame) -> DataFrame:
+    """``(line_no, component, component_size)``: lines linked by a shared id or a shared full
+    name, city and address, directly or through others; the component is its smallest line."""
+    place = F.col("name").isNotNull() & F.col("city").isNotNull() & F.col("address").isNotNull()
+    links = [
+        ("id", F.struct(F.col(ID)), F.col(ID).isNotNull()),
+        ("place", F.struct(*[F.col(c) for c in NATURAL_KEY]), place),
+    ]
+    return components_by_key(kept, LINE, links)
+
+
 def business_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept lines grouped into entities linked by a shared id or a shared full
     name, city and address (connected components)."""
     kept = checkpoint(remove_copies(business_records(spark, data_dir)).select(LINE, ID, *NATURAL_KEY))
-    links = [
-        ("id", F.struct(F.col(ID)), F.col(ID).isNotNull()),
-        ("place", F.struct(*[F.col(c) for c in NATURAL_KEY]), F.col("name").isNotNull() & F.col("city").isNotNull() & F.col("address").isNotNull()),
-    ]
-    comps = components_by_key(kept, LINE, links)
-    return comps.select(LINE, F.col("component").alias("entity_id"), F.col("component_size").cast("long").alias("entity_size"))
+    return entity_of_lines(kept).select(LINE, F.col("component").alias("entity_id"), F.col("component_size").cast("long").alias("entity_size"))
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import CAPPED_END_TEXT, parse_day
+from scrubline.functions.text import collapse_whitespace, strip_whitespace
 from scrubline.operators.dimensions import (
     OPEN_END_CAP,
     OPEN_END_NULL,
     dimension_as_of,
     dimension_left_join,
     latest_per_key,
+    merge_periods,
     type_versions,
     version_integrity,
 )
@@ -76,6 +78,18 @@ def code_fact_enrichment(spark: SparkSession, data_dir: str, target: str | None
     return write_and_read_back(joined, target or fresh_path(spark, "code_fact_enrichment"))
 
 
+def code_history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real label changes of each code: one row per unbroken period with the same labels.
+
+    Labels that differ only in white space are equal. Versions with equal labels that overlap
+    or follow each other without a missing day become one period; a label that returns after a
+    break starts a new one. Versions that end before they start cover no day.
+    """
+    typed = code_versions_typed(spark, data_dir)
+    tidy = typed.withColumns({c: collapse_whitespace(strip_whitespace(c)) for c in LABELS})
+    return merge_periods(tidy, ["code", *LABELS], "valid_from", "valid_to").select(*DIMENSION_COLUMNS)
+
+
 # --------------------------------------------------------------------------- change requests
 
 _MERGE_SCHEMA = (
@@ -193,3 +207,13 @@ SELECT d.valid_from, d.valid_to, d.code, d.description, d.description_en,
        h.record_id, h.hospital_info, h.patient_ref, h.event_ts, h.quantity
 FROM d LEFT JOIN hospital_records h ON h.code = d.code
 """
+
+_TIDY = r"trim(regexp_replace({0}, '[\s\x1c-\x1f\x85\xa0\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]+', ' ', 'g'), ' ')"
+
+CODE_HISTORY_CONSOLIDATION_SQL = f"""
+WITH d AS (SELECT DISTINCT code, {_TIDY.format('description')} AS description, {_TIDY.format('description_en')} AS description_en,
+           unnest(generate_series(valid_from, valid_to, INTERVAL 1 DAY)) AS day FROM ({_sql.typed_versions()})),
+r AS (SELECT *, day - INTERVAL 1 DAY * row_number() OVER (PARTITION BY code, description, description_en ORDER BY day) AS run FROM d)
+SELECT min(day) AS valid_from, max(day) AS valid_to, code, description, description_en
+FROM r GROUP BY code, description, description_en, run
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from scrubline.functions.crypto import encrypt_text, hmac_sha256_hex, with_secret
 from scrubline.functions.dates import utc_day, utc_month_start
+from scrubline.functions.text import strip_whitespace
 from scrubline.operators.dimensions import point_in_time_join
 from scrubline.operators.joins import broadcast_if_small
-from scrubline.operators.lake import clustered_write, partitioned_write, read_month
+from scrubline.operators.lake import clustered_write, partitioned_write, read_month, year_month
 from scrubline.operators.quality import not_null, quality_checks
 from scrubline.plans import sqlbits as _sql
 from scrubline.plans.codes import current_dimension, typed_versions
@@ -26,6 +27,8 @@ from scrubline.sources.tables import HOSPITAL_RECORDS, code_versions, hospital_r
 FACT_COLUMNS = [f.name for f in HOSPITAL_RECORDS.fields]
 # Drug codes: one upper-case letter, two digits, two upper-case letters, optionally two digits.
 CODE_PATTERN = r"^[A-Z][0-9]{2}[A-Z]{2}([0-9]{2})?\z"
+# Characters of a code that name its group at each level of the drug-class hierarchy.
+LEVEL_LENGTHS = [1, 3, 4, 5, 7]
 DEFAULT_YEAR, DEFAULT_MONTH = 2023, 3
 # Session option that holds the key when the caller passes none.
 KEY_OPTION = "scrubline.hospital.key"
@@ -121,6 +124,64 @@ def code_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def code_group_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospital use at every level of the drug-class hierarchy, groups never used included.
+
+    A level is a length of the code's beginning. Per group: its codes, the distinct records
+    with one of them, their distinct patients and total quantity. Records are first reduced to
+    one row per code and patient; only those rows are repeated for the levels, and a patient's
+    rows are added up again before patients are counted.
+    """
+    codes = code_versions(spark, data_dir).select("code").distinct()
+    levels = F.explode(F.array(*[F.struct(F.lit(i).alias("level"), F.lit(n).alias("length")) for i, n in enumerate(LEVEL_LENGTHS, 1)]))
+    groups = codes.select("code", levels.alias("l")).where(F.length("code") >= F.col("l.length"))
+    groups = groups.select("code", "l.level", F.expr("left(code, l.length)").alias("code_group"))
+    facts = distinct_records(hospital_records(spark, data_dir), ["code", "patient_ref", "quantity"])
+    sums = [F.sum("records").alias("records"), F.sum("quantity").alias("quantity")]
+    used = facts.where("code is not null").groupBy("code", "patient_ref").agg(F.count("*").alias("records"), F.sum("quantity").alias("quantity"))
+    used = used.join(groups, "code").groupBy("level", "code_group", "patient_ref").agg(*sums)
+    used = used.groupBy("level", "code_group").agg(*sums, F.count("patient_ref").alias("patients"))
+    sizes = groups.groupBy("level", "code_group").agg(F.count("*").alias("codes"))
+    return sizes.join(used, ["level", "code_group"], "left").select(
+        "level", "code_group", "codes", F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("patients", F.lit(0)).alias("patients"),
+        F.col("quantity").alias("total_quantity"),
+    )
+
+
+def hospital_refined_load(spark: SparkSession, data_dir: str, key: bytes | None = None, target: str | None = None) -> DataFrame:
+    """Load records for analysis: repaired codes, the code version of the day, tokenised patients.
+
+    Copies count once. Codes lose outer white space and become upper-case. Each record gets the
+    version of its code that is valid on its UTC day, the one that starts last if there are
+    several. Records without a code, with an unknown one or without a time go to quarantine with
+    the first ``reason`` that applies. One write below ``target``, which it replaces, makes both
+    folders: ``part=loaded`` by year and month, and ``part=quarantine``; neither holds a raw
+    patient reference. Returns the loaded records as written.
+    """
+    target = target or fresh_path(spark, "hospital_refined")
+    facts = with_secret(hospital_records(spark, data_dir).dropDuplicates(["record_id"]), _key(spark, key))
+    facts = facts.withColumns({
+        "patient_ref": hmac_sha256_hex("patient_ref", (F.col("_inner"), F.col("_outer"))),
+        "code": F.upper(strip_whitespace("code")), "_day": utc_day("event_ts").cast("timestamp_ntz"),
+    }).select(*FACT_COLUMNS, "_day")
+    # All versions of a code travel as one row, so the join can't repeat a record.
+    version = F.struct("valid_from", "valid_to", "description", "description_en")
+    versions = typed_versions(code_versions(spark, data_dir)).groupBy("code").agg(F.reverse(F.array_sort(F.collect_set(version))).alias("_versions"))
+    valid = F.filter("_versions", lambda v: (v["valid_from"] <= F.col("_day")) & (F.col("_day") <= v["valid_to"]))
+    reason = (
+        F.when(F.coalesce(F.col("code"), F.lit("")) == "", F.lit("no_code")).when(F.col("_versions").isNull(), F.lit("unknown_code"))
+        .when(F.col("event_ts").isNull(), F.lit("no_event_time"))
+    )
+    year, month = year_month(F.col("event_ts"))
+    routed = facts.join(versions, "code", "left").withColumns({"_valid": F.get(valid, F.lit(0)), "reason": reason, "year": year, "month": month})
+    routed = routed.select(*FACT_COLUMNS, "_valid.valid_from", "_valid.description", "_valid.description_en", "reason",
+                           F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantine")).alias("part"), "year", "month")
+    layout = ["part", "year", "month", "event_ts", "record_id"]
+    routed.repartitionByRange(*layout).sortWithinPartitions(*layout).write.mode("overwrite").partitionBy("part", "year", "month").parquet(target)
+    loaded = spark.read.schema(routed.drop("part").schema).parquet(f"{target.rstrip('/')}/part=loaded")
+    return loaded.drop("reason")
+
+
 def monthly_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and quantity per UTC calendar month and known code."""
     facts = distinct_records(hospital_records(spark, data_dir), ["code", "event_ts", "quantity"])
@@ -237,6 +298,15 @@ SELECT d.code, d.description_en, coalesce(u.records, 0) AS records, coalesce(u.p
 FROM d LEFT JOIN u ON u.code = d.code
 """
 
+CODE_GROUP_USAGE_SQL = """
+WITH l(level, length) AS (VALUES (1, 1), (2, 3), (3, 4), (4, 5), (5, 7)),
+g AS (SELECT DISTINCT code, level, left(code, length) AS code_group FROM code_versions JOIN l ON length(code) >= length),
+f AS (SELECT DISTINCT * FROM hospital_records)
+SELECT level, code_group, count(DISTINCT g.code) AS codes, count(record_id) AS records,
+       count(DISTINCT patient_ref) AS patients, sum(quantity) AS total_quantity
+FROM g LEFT JOIN f ON f.code = g.code GROUP BY level, code_group
+"""
+
 MONTHLY_CODE_USAGE_SQL = f"""
 WITH f AS (SELECT DISTINCT * FROM hospital_records)
 SELECT CAST(date_trunc('month', {_sql.utc_day('event_ts')}) AS DATE) AS month, code,

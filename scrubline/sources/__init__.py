@@ -3,6 +3,7 @@
 from scrubline.sources.files import (
     scan_csv,
     scan_jsonl,
+    scan_numbered_jsonl,
     scan_parquet,
     sink_parquet,
     write_and_read_back,
@@ -15,6 +16,7 @@ __all__ = [
     "read_table",
     "scan_csv",
     "scan_jsonl",
+    "scan_numbered_jsonl",
     "scan_parquet",
     "sink_parquet",
     "table_path",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from scrubline.functions.json import is_json_object
 from scrubline.operators.quality import quality_checks
+from scrubline.session import fresh_path
 
 
 def scan_jsonl(spark: SparkSession, path: str, schema: StructType | None = None, strict: bool = True) -> DataFrame:
@@ -22,6 +24,31 @@ def scan_jsonl(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.json(path)
 
 
+def scan_numbered_jsonl(spark: SparkSession, path: str, schema: StructType, number_col: str = "line_no") -> DataFrame:
+    """Read one JSON object per line and number the lines in file order, from 0.
+
+    The numbers don't depend on how the file is split for reading: each row keeps the block it
+    was read from and its place there, and the blocks' line counts give the first number of
+    each. Several files count in the order of their names. A line that isn't exactly one JSON
+    object fails the job, and so does a value that doesn't fit ``schema``. Members that the
+    schema declares as text keep the text of objects and numbers. The parsed rows are written to
+    the working folder once.
+    """
+    line = F.when(is_json_object("value"), F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("not one JSON object: "), F.substring("value", 1, 200)))
+    )
+    # Only line feeds end a line: other breaks are white space between JSON tokens.
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), F.from_json(line, schema, {"mode": "FAILFAST"}).alias("_row"),
+    )
+    lines = write_and_read_back(lines, fresh_path(spark, "lines"))
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_at").alias("_from"), F.count("*").alias("_n"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_from")).drop("_from", "_n")
+    return lines.join(F.broadcast(blocks), ["_file", "_block"]).select((F.col("_at") + F.col("_first")).alias(number_col), "_row.*")
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     """Read CSV with a declared schema; malformed lines fail the job."""
     return spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").csv(path)
