@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrubline.functions.dates import utc_day
+from scrubline.operators.position import dense_position
+from scrubline.session import checkpoint
 
 # Masks for spreading the bits of a 31-bit value to the even bit positions of a long.
 _SPREAD_STEPS = [
@@ -17,8 +19,8 @@ _SPREAD_STEPS = [
     (2, 0x3333333333333333),
     (1, 0x5555555555555555),
 ]
-_BITS = 31
-_MAX_31 = (1 << _BITS) - 1
+# Ranks that a column is spread over before its bits are interleaved.
+RANKS = 1 << 20
 
 
 def _spread_bits(x: Column) -> Column:
@@ -32,17 +34,28 @@ def z_order_key(a: Column, b: Column) -> Column:
     return _spread_bits(a).bitwiseOR(F.shiftleft(_spread_bits(b), 1))
 
 
-def text_rank_31(c: Column) -> Column:
-    """Order-preserving 31-bit key of text from its first four UTF-8 bytes; null as 0."""
-    head = F.encode(F.rpad(F.substring(F.coalesce(c, F.lit("")), 1, 4), 4, " "), "UTF-8")
-    value = F.conv(F.hex(F.substring(head, 1, 4)), 16, 10).cast("long")
-    return F.shiftright(value, 1)
+def value_rank(df: DataFrame, col: str, out_col: str) -> DataFrame:
+    """Add the rank of each value of ``col`` among all distinct values, spread over 0 to 2**20 - 1.
+
+    The distinct values are ranked by a distributed sort and joined back. Null ranks first.
+    """
+    values = checkpoint(df.select(F.coalesce(col, F.lit("")).alias("_value")).distinct())
+    step = F.lit((RANKS - 1) / max(1, values.count() - 1))
+    ranks = dense_position(values, "_value", [F.col("_value").asc()], ["_value"], out_col="_rank")
+    ranks = ranks.select("_value", F.floor(F.col("_rank") * step).alias(out_col))
+    return df.join(ranks, F.coalesce(col, F.lit("")) == F.col("_value"), "left").drop("_value")
 
 
-def time_rank_31(ts: Column) -> Column:
-    """31-bit key of an instant: whole minutes since 1970, clamped; null as 0."""
-    minutes = F.floor(F.unix_micros(ts) / F.lit(60_000_000))
-    return F.coalesce(F.least(F.greatest(minutes, F.lit(0)), F.lit(_MAX_31)), F.lit(0)).cast("long")
+def time_share(df: DataFrame, col: str) -> Column:
+    """Where an instant lies between the earliest and latest of ``df``, as 0 to 2**20 - 1.
+
+    The first and last thousandth of the instants don't count for the range, so a few wrong
+    dates can't push all others together; they get its ends, as null gets 0.
+    """
+    at = F.unix_micros(col).cast("double")
+    low, high = df.agg(F.percentile_approx(at, [0.001, 0.999], 10_000)).first()[0] or (0.0, 1.0)
+    share = (at - low) / max(1.0, high - low)
+    return F.coalesce(F.floor(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * (RANKS - 1)), F.lit(0)).cast("long")
 
 
 def clustered_write(df: DataFrame, path: str, text_col: str, time_col: str,
@@ -50,14 +63,16 @@ def clustered_write(df: DataFrame, path: str, text_col: str, time_col: str,
                     mode: str = "overwrite") -> None:
     """Write ``df`` ordered along a Z-order of a text and a time column.
 
-    Rows are range-partitioned on the Z-value, so each output file covers a compact box
-    of (text, time), and sorted inside each file so row-group statistics are tight.
-    Parquet Bloom filters are written for ``bloom_columns``.
+    Both are first brought to ranks of equal width, so neither outweighs the other. Rows are
+    range-partitioned on the Z-value, so each output file covers a compact box of (text, time),
+    and sorted inside each file so row-group statistics are tight. Rows with equal keys may go
+    to several files. Parquet Bloom filters are written for ``bloom_columns``.
     """
-    z = z_order_key(text_rank_31(F.col(text_col)), time_rank_31(F.col(time_col)))
+    z = z_order_key(F.col("_text_rank"), time_share(df, time_col))
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.withColumn("_z", z).repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
-    writer = laid_out.write.mode(mode)
+    ranked = value_rank(df, text_col, "_text_rank").withColumns({"_z": z, "_any": F.xxhash64(*df.columns)})
+    order = ["_z", text_col, time_col, "_any"]
+    writer = ranked.repartitionByRange(n, *order).sortWithinPartitions(*order).select(*df.columns).write.mode(mode)
     for c in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
@@ -72,17 +87,20 @@ def year_month(ts: Column) -> tuple[Column, Column]:
 def partitioned_write(df: DataFrame, path: str, time_col: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` partitioned by the UTC ``year`` and ``month`` of ``time_col``.
 
-    Rows with a null time land in the null partition. Returns the written data set read
+    Rows with a null time land in the null partition, written by as many tasks as any month of
+    that size. Returns the written data set read
     back with its ``year`` and ``month`` columns.
     """
     year, month = year_month(F.col(time_col))
     # Range-partitioning on (year, month, time) first gives each task a contiguous slice of
     # a few months, so it writes a few large files instead of one small file per month it
-    # happens to hold; a busy month is split across several tasks by the time column.
+    # happens to hold; a busy month is split across several tasks by the time column, and rows
+    # without a time by a hash.
     laid_out = (
-        df.withColumns({"year": year, "month": month})
-        .repartitionByRange("year", "month", time_col)
+        df.withColumns({"year": year, "month": month, "_any": F.xxhash64(*df.columns)})
+        .repartitionByRange("year", "month", time_col, "_any")
         .sortWithinPartitions("year", "month", time_col)
+        .drop("_any")
     )
     laid_out.write.mode(mode).partitionBy("year", "month").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -109,63 +109,55 @@ def _same(a, b) -> bool:
 
 def _apply_changes(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one code's changes over its versions in (effective_from, change_id) order."""
-    base = pdf[pdf["_src"] == "base"]
-    versions = [
-        {"valid_from": r.valid_from, "valid_to": r.valid_to, "description": r.description,
-         "description_en": r.description_en}
-        for r in base.itertuples(index=False)
-    ]
+    columns = ["valid_from", "valid_to", *LABELS]
+    versions = pdf.loc[pdf["_src"] == "base", columns].to_dict("records")
     changes = pdf[pdf["_src"] == "change"].sort_values(["effective_from", "change_id"])
-    for ch in changes.itertuples(index=False):
-        d = ch.effective_from
-        valid = [v for v in versions if v["valid_from"] <= d <= v["valid_to"]]
-        current = max(valid, key=lambda v: v["valid_from"]) if valid else None
-        if ch.change_kind == "upsert":
-            if current is not None and _same(current["description"], ch.description) and _same(
-                current["description_en"], ch.description_en
-            ):
-                continue
-            end = current["valid_to"] if current is not None else _OPEN_END
-        if current is not None:
-            if current["valid_from"] == d:
-                versions.remove(current)
-            else:
-                current["valid_to"] = d - _DAY
-        if ch.change_kind == "upsert":
-            versions.append(
-                {"valid_from": d, "valid_to": end, "description": ch.description, "description_en": ch.description_en}
-            )
-    code = pdf["code"].iloc[0]
-    out = pd.DataFrame(versions, columns=["valid_from", "valid_to", "description", "description_en"])
-    out.insert(0, "code", code)
+    for change in changes.to_dict("records"):
+        day = change["effective_from"]
+        valid = [v for v in versions if v["valid_from"] <= day <= v["valid_to"]]
+        upsert = change["change_kind"] == "upsert"
+        if upsert and valid and all(_same(v[c], change[c]) for v in valid for c in LABELS):
+            continue
+        later = min((v["valid_from"] for v in versions if v["valid_from"] > day), default=None)
+        end = max((v["valid_to"] for v in valid), default=_OPEN_END)
+        versions = [v for v in versions if v["valid_from"] != day or v["valid_to"] < day]
+        for v in valid:
+            v["valid_to"] = day - _DAY
+        if upsert:
+            end = end if later is None else min(end, later - _DAY)
+            versions.append({"valid_from": day, "valid_to": end, **{c: change[c] for c in LABELS}})
+    out = pd.DataFrame(versions, columns=columns)
+    out.insert(0, "code", pdf["code"].iloc[0])
     return out
 
 
 def merge_changes(versions: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply change requests to a versioned table as dated versions.
 
-    Per code, changes run in (effective_from, change_id) order. An upsert whose labels
-    differ from the version valid on its day closes that version the day before (or
-    removes it when it starts that day) and opens a new one up to the old end (or the
-    open end). A retire only closes. A change repeated with a later change_id is applied
-    once. Each code's versions and changes meet in one pandas group; groups are per code,
-    so they stay small however large the table grows.
+    Per code, changes run in (effective_from, change_id) order. An upsert does nothing if all
+    versions valid on its day have its labels. Otherwise they end the day before, and a new
+    version runs from its day to their latest end, or to the open end if there was none, but
+    never into the code's next version. A retire only ends versions. A version that would end
+    before it starts goes. A change repeated with a later change_id is applied once. Only codes
+    with changes are replayed, each in a group of its own versions and changes; the others pass
+    through as they are. Returns each resulting version once.
     """
     typed = typed_versions(versions).distinct()
-    one_per_start = latest_per_key(typed, ["code", "valid_from"], "valid_to", tiebreak=[F.col(c) for c in LABELS])
-    base = one_per_start.select(
+    firsts = updates.groupBy("code", *LABELS, "effective_from", "change_kind").agg(F.min("change_id").alias("change_id"))
+    changed = firsts.select("code").distinct()
+    base = typed.join(changed, "code", "left_semi").select(
         "code", F.lit("base").alias("_src"), "valid_from", "valid_to", *LABELS,
         F.lit(None).cast("timestamp_ntz").alias("effective_from"),
         F.lit(None).cast("long").alias("change_id"), F.lit(None).cast("string").alias("change_kind"),
     )
-    firsts = updates.groupBy("code", *LABELS, "effective_from", "change_kind").agg(F.min("change_id").alias("change_id"))
     changes = firsts.select(
         "code", F.lit("change").alias("_src"),
         F.lit(None).cast("timestamp_ntz").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         *LABELS, parse_day(F.col("effective_from"), what="effective_from").alias("effective_from"),
         "change_id", "change_kind",
     )
-    return base.unionByName(changes).groupBy("code").applyInPandas(_apply_changes, _MERGE_SCHEMA)
+    replayed = base.unionByName(changes).groupBy("code").applyInPandas(_apply_changes, _MERGE_SCHEMA).distinct()
+    return typed.join(changed, "code", "left_anti").unionByName(replayed).select("code", "valid_from", "valid_to", *LABELS)
 
 
 def code_dimension_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

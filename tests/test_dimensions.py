@@ -106,3 +106,29 @@ def test_change_requests(spark):
         ("D", "2025-05-05", "2099-12-31", "d", "D"),
     ]
 
+
+@pytest.mark.parametrize(
+    "base, changes, merged",
+    [
+        # Two versions with one start both stay.
+        ([("2000-01-01", OPEN, "a"), ("2000-01-01", OPEN, "b")], [("2001-01-01", "x", "retire")],
+         [("2000-01-01", "2000-12-31", "a"), ("2000-01-01", "2000-12-31", "b")]),
+        # Only if all valid versions have the labels is there nothing to do.
+        ([("2000-01-01", OPEN, "a"), ("2005-01-01", OPEN, "b")], [("2010-01-01", "b", "upsert")],
+         [("2000-01-01", "2009-12-31", "a"), ("2005-01-01", "2009-12-31", "b"), ("2010-01-01", "2099-12-31", "b")]),
+        ([("2000-01-01", OPEN, "a"), ("2005-01-01", OPEN, "a")], [("2010-01-01", "a", "upsert")],
+         [("2000-01-01", "2099-12-31", "a"), ("2005-01-01", "2099-12-31", "a")]),
+        # A new version ends before the next one starts.
+        ([("2000-01-01", "2004-12-31", "a"), ("2010-01-01", OPEN, "b")], [("2006-01-01", "c", "upsert")],
+         [("2000-01-01", "2004-12-31", "a"), ("2006-01-01", "2009-12-31", "c"), ("2010-01-01", "2099-12-31", "b")]),
+        # A version that starts on the day goes; one that ends before it starts isn't valid.
+        ([("2000-01-01", OPEN, "a"), ("2000-01-01", "1999-01-01", "z")], [("2000-01-01", "c", "upsert")],
+         [("2000-01-01", "1999-01-01", "z"), ("2000-01-01", "2099-12-31", "c")]),
+        ([("2000-01-01", OPEN, "a")], [], [("2000-01-01", "2099-12-31", "a")]),
+    ],
+)
+def test_changes_over_overlapping_versions(spark, base, changes, merged):
+    versions = spark.createDataFrame([(*v[:2], "A", v[2], None) for v in base], CODE_VERSIONS)
+    updates = [(i, "A", label, None, day, kind, dt.datetime(2025, 1, 1)) for i, (day, label, kind) in enumerate(changes)]
+    got = merge_changes(versions, spark.createDataFrame(updates, CODE_UPDATES)).collect()
+    assert sorted((str(r.valid_from.date()), str(r.valid_to.date()), r.description) for r in got) == sorted(merged)

@@ -1,5 +1,6 @@
 """Keyed tokens, encryption, partition pruning and clustered layout."""
 
+import datetime as dt
 import hashlib
 import hmac
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scrubline.functions.crypto import decrypt_text, encrypt_text, hmac_sha256_hex
-from scrubline.operators.lake import partitioned_write, read_month, z_order_key
+from scrubline.operators.lake import clustered_write, partitioned_write, read_month, z_order_key
 from scrubline.plans import hospital as H
 
 
@@ -68,3 +69,27 @@ def test_plans_do_not_show_the_key(spark, small_dir):
 def test_a_code_with_a_line_feed_is_malformed(spark):
     df = spark.createDataFrame([("A01AA",), ("A01AA\n",), ("A01AA07",)], "code string")
     assert [r[0] for r in df.select(F.col("code").rlike(H.CODE_PATTERN)).collect()] == [True, False, True]
+
+
+def test_clustered_files_cover_compact_boxes(spark, tmp_dir):
+    # Codes with a common beginning: only the whole code tells them apart. One time is wrong.
+    codes = [f"Q01AB{i:02}" for i in range(64)]
+    rows = [(i, codes[i * 37 % 64], dt.datetime(2020, 1, 1) + dt.timedelta(hours=i * 101 % 8192)) for i in range(8192)]
+    rows += [(-1, codes[0], dt.datetime(1900, 1, 1)), (-2, None, None)]
+    df = spark.createDataFrame(rows, "n long, code string, at timestamp")
+    clustered_write(df, f"{tmp_dir}/z", "code", "at", files=16)
+    back = spark.read.parquet(f"{tmp_dir}/z")
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    boxes = back.where("n >= 0").groupBy(F.input_file_name()).agg(
+        F.min("code"), F.max("code"), F.min(F.unix_timestamp("at")), F.max(F.unix_timestamp("at"))).collect()
+    assert len(boxes) >= 15
+    # Of the whole plane of codes and times, all boxes together cover little more than once.
+    area = sum((codes.index(b[2]) - codes.index(b[1]) + 1) / 64 * (b[4] - b[3]) / (8192 * 3600) for b in boxes)
+    assert area < 2.5
+
+
+def test_rows_without_a_time_are_written_by_several_tasks(spark, tmp_dir):
+    df = spark.range(40_000).selectExpr("id", "cast(null as timestamp) at").repartition(8)
+    partitioned_write(df, f"{tmp_dir}/m", "at")
+    back = spark.read.parquet(f"{tmp_dir}/m")
+    assert back.count() == 40_000

@@ -30,10 +30,12 @@ PAIRS = [
     (C.code_dimension_as_of, C.CODE_DIMENSION_AS_OF_SQL),
     (C.code_version_integrity, C.CODE_VERSION_INTEGRITY_SQL),
     (C.code_fact_enrichment, C.CODE_FACT_ENRICHMENT_SQL),
+    (C.code_history_consolidation, C.CODE_HISTORY_CONSOLIDATION_SQL),
     (H.hospital_records_dedup, H.HOSPITAL_RECORDS_DEDUP_SQL),
     (H.point_in_time_code_join, H.POINT_IN_TIME_CODE_JOIN_SQL),
     (H.unknown_code_records, H.UNKNOWN_CODE_RECORDS_SQL),
     (H.code_usage_summary, H.CODE_USAGE_SUMMARY_SQL),
+    (H.code_group_usage, H.CODE_GROUP_USAGE_SQL),
     (H.code_usage_by_version, H.CODE_USAGE_BY_VERSION_SQL),
     (H.monthly_code_usage, H.MONTHLY_CODE_USAGE_SQL),
     (H.hospital_records_staging, H.HOSPITAL_RECORDS_STAGING_SQL),
