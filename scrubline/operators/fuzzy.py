@@ -1,25 +1,21 @@
 """Distributed fuzzy matching of label vocabularies.
 
-Each value is compared only with candidates that can reach the cutoff, found by two
-equi-joins instead of a cross join:
-
-1. **Shared token.** Pairs sharing a whole token (these can score 100 on the token-set
-   and partial-token parts).
-2. **Character prefix filter.** Without a shared token, every part of the weighted score
-   is a ratio of a common subsequence, so a pair scoring at least the cutoff has a
-   character-multiset overlap of at least ``f * m`` where ``m`` is the shorter of the
-   two strings' shortest token form (see ``overlap_fraction_bound``). Characters are
-   numbered by occurrence (``e#1``, ``e#2``) and globally ordered rare-first; by the
-   pigeonhole principle the side with the smaller ``m`` must share one of its first
-   ``|bag| - ceil(f*m) + 1`` elements with the other side's bag. Joining those prefixes
-   against full bags finds every qualifying pair, so the result is exact.
+Each value is compared only with candidates that can reach the cutoff. They are found by
+joins on shared elements: the weighted score needs either many common characters or shared
+words that make up most of one text. Of each text only its rarest elements are looked up, as
+many as could be missing from a partner that qualifies, plus one; so no partner is missed. A
+single shared word gives a fixed score to texts of different length, so of those partners only
+the first matters.
+
+Pairs that meet are held against the edit distance that the cutoff allows, which runs inside
+the JVM and leaves a small part of them to the exact score.
 
 Surviving pairs are scored by an Arrow-batched pandas UDF and reduced with a partial
 ``min_by`` aggregate to the best match per value. Everything is keyed by distinct value,
 so the cost grows with the vocabulary, not with the number of rows.
 
-An approximate mode raises the overlap fraction, which shortens the prefixes and skips
-unlikely pairs; every returned match is still scored exactly.
+An approximate mode raises the share of characters that must agree, which skips unlikely
+pairs; every returned match is still scored exactly.
 """
 
 from __future__ import annotations
@@ -36,14 +32,12 @@ from scrubline.operators.joins import broadcast_if_small
 from scrubline.session import checkpoint
 
 DEFAULT_CUTOFF = 80.0
+# Score of two texts of different length that share a word.
+SHARED_WORD = 100 * similarity.UNBASE_SCALE * similarity.PARTIAL_SCALE
 # Largest vocabulary side that is broadcast to the candidate joins (rows, checked by count).
 BROADCAST_VALUES = 200_000
 
 
-# Weighted similarity of two prepared strings, computed per Arrow batch.
-weighted_ratio_udf = F.pandas_udf(lambda a, b: similarity.score_pairs(a, b), T.DoubleType())
-
-
 def scores_at_least(cutoff: float, scorer: str = similarity.WEIGHTED):
     """A pandas UDF giving exact scores at or above ``cutoff`` and 0 for pairs whose
     cheap upper bound already falls below it."""
@@ -62,96 +56,120 @@ def _spread(df: DataFrame) -> DataFrame:
 
 def prepare_values(values: DataFrame, value_col: str, order_col: str | None = None) -> DataFrame:
     """Distinct values with their order, similarity key, distinct tokens and shortest
-    token form. Columns: ``_v`` (value), ``_o`` (order, or 0), ``_k`` (prepared key),
-    ``_tokens``, ``_lmin``."""
-    key = similarity_key(F.col("_v"))
-    tokens = F.array_distinct(F.filter(F.split(F.col("_k"), " "), lambda t: t != F.lit("")))
-    lmin = F.aggregate(F.col("_tokens"), F.lit(0), lambda acc, t: acc + F.length(t)) + F.size("_tokens") - 1
-    order = F.col(order_col) if order_col else F.lit(0)
-    return (
-        values.select(F.col(value_col).alias("_v"), order.alias("_o"))
+    token form. Columns: ``_v`` (value), ``_o`` (order, by default the value itself), ``_k``
+    (prepared key), ``_len`` (its length), ``_tokens``, ``_s`` (the tokens in order), ``_lmin``."""
+    tokens = F.array_distinct(F.filter(F.split("_k", " "), lambda t: t != F.lit("")))
+    return checkpoint(
+        values.select(F.col(value_col).alias("_v"), F.col(order_col or value_col).alias("_o"))
         .where(F.col("_v").isNotNull())
         .dropDuplicates(["_v"])
-        .withColumn("_k", key)
-        .withColumn("_tokens", tokens)
-        .withColumn("_lmin", F.when(F.size("_tokens") > 0, lmin).otherwise(F.lit(0)))
+        .withColumn("_k", similarity_key("_v"))
+        .withColumns({"_len": F.length("_k"), "_tokens": tokens})
+        .withColumn("_s", F.array_join(F.array_sort("_tokens"), " "))
+        .withColumn("_lmin", F.length("_s"))
     )
 
 
-def _char_elements(prep: DataFrame) -> DataFrame:
-    """One row per (value, character occurrence): ``e#1`` is the first ``e``."""
-    chars = F.split(F.col("_k"), "")
-    numbered = F.transform(
-        chars,
-        lambda c, i: F.concat(c, F.lit("#"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string")),
-    )
-    return prep.where(F.length("_k") > 0).select(
-        "_v", "_o", "_k", "_lmin", F.length("_k").alias("_bag"), F.explode(numbered).alias("_e")
-    )
+_PAIR_SIDE = ["_v", "_o", "_k", "_s", "_len", "_lmin"]
 
 
-def _prefixes(elements: DataFrame, freq: DataFrame, fraction: float) -> DataFrame:
-    """The rare-first prefix of each value's element bag that any qualifying partner must hit."""
-    need = F.ceil(F.col("_lmin") * F.lit(fraction) - F.lit(1e-9))
-    prefix_len = F.greatest(F.lit(1), F.col("_bag") - F.greatest(need, F.lit(0)) + 1)
-    ranked = elements.join(broadcast_if_small(freq, BROADCAST_VALUES), "_e").withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_v").orderBy("_df", "_e"))
-    )
-    return ranked.where(F.col("_rn") <= prefix_len).select("_v", "_o", "_k", "_lmin", "_e")
+def _chars(values: DataFrame, fraction: float) -> DataFrame:
+    """Characters of each value. ``_slack`` is the number that a qualifying partner may lack."""
+    slack = F.col("_len") - F.ceil(F.col("_lmin") * fraction - 1e-6)
+    return values.where("_k <> ''").select(*_PAIR_SIDE, F.explode(_numbered_chars("_k")).alias("_e"), F.lit(1).alias("_w"), slack.alias("_slack"))
 
 
-def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction: float | None = None,
-                    same: bool = False) -> DataFrame:
-    """Pairs ``(_a, _oa, _ka, _b, _ob, _kb)`` of a left and a right value, with their
-    orders and similarity keys, that may score at least ``cutoff``.
+def _words(values: DataFrame, fraction: float) -> DataFrame:
+    """Words of each value by length. ``_slack`` is the length that may lie outside shared words."""
+    words = values.select(*_PAIR_SIDE, F.explode("_tokens").alias("_e"))
+    return words.withColumns({"_w": F.length("_e") + 1, "_slack": F.col("_lmin") * (1 - fraction) + 1e-6})
 
-    ``left`` and ``right`` come from :func:`prepare_values`. With ``same`` both sides are
-    one vocabulary; each unordered pair is then returned once, with ``_a < _b``.
-    ``fraction`` overrides the lossless overlap fraction (a larger one gives an
-    approximate, smaller candidate set).
+
+def _named(df: DataFrame, side: str) -> DataFrame:
+    return df.select("_e", *[F.col(c).alias(f"{c}_{side}") for c in _PAIR_SIDE])
+
+
+def _meetings(left: DataFrame, right: DataFrame, condition: Column, shorter_asks: bool) -> DataFrame:
+    """Pairs in which one side's rarest elements, up to its slack and one more, hit the other.
+
+    With ``shorter_asks`` it must be the side with the shorter words.
     """
-    f = overlap_fraction_bound(cutoff) if fraction is None else fraction
-    left_el = _char_elements(left).persist()
-    right_el = left_el if same else _char_elements(right).persist()
-    all_el = left_el if same else left_el.unionByName(right_el)
-    freq = all_el.groupBy("_e").agg(F.count(F.lit(1)).alias("_df"))
-    left_pre = _prefixes(left_el, freq, f)
-
-    # The side with the shorter token form probes with its prefix into full bags.
-    a_probe = left_pre.alias("p").join(right_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
-    def side(alias: str, name: str):
-        return [
-            F.col(f"{alias}._v").alias(f"_{name}"),
-            F.col(f"{alias}._o").alias(f"_o{name}"),
-            F.col(f"{alias}._k").alias(f"_k{name}"),
-        ]
-
-    by_chars = a_probe.select(*side("p", "a"), *side("i", "b"))
-    if not same:
-        right_pre = _prefixes(right_el, freq, f)
-        b_probe = right_pre.alias("p").join(left_el.alias("i"), "_e").where(F.col("p._lmin") <= F.col("i._lmin"))
-        by_chars = by_chars.unionByName(b_probe.select(*side("i", "a"), *side("p", "b")))
-    left_tok = left.select("_v", "_o", "_k", F.explode("_tokens").alias("_t"))
-    right_tok = left_tok if same else right.select("_v", "_o", "_k", F.explode("_tokens").alias("_t"))
-    by_tokens = left_tok.alias("l").join(right_tok.alias("r"), "_t").select(*side("l", "a"), *side("r", "b"))
-    pairs = by_chars.unionByName(by_tokens)
-    if same:
-        first = F.col("_a") < F.col("_b")
-        pairs = pairs.where(F.col("_a") != F.col("_b")).select(
-            *[
-                F.when(first, F.col(f"{x}a")).otherwise(F.col(f"{x}b")).alias(f"{x}a")
-                for x in ("_", "_o", "_k")
-            ],
-            *[
-                F.when(first, F.col(f"{x}b")).otherwise(F.col(f"{x}a")).alias(f"{x}b")
-                for x in ("_", "_o", "_k")
-            ],
-        )
+    rare = right.groupBy("_e").agg(F.count("*").alias("_df"))
+    before = Window.partitionBy("_v").orderBy("_df", "_e").rowsBetween(Window.unboundedPreceding, -1)
+
+    def asking(elements: DataFrame) -> DataFrame:
+        ranked = elements.join(rare, "_e", "left").withColumn("_df", F.coalesce("_df", F.lit(0)))
+        return ranked.where(F.col("_slack") >= 0).withColumn("_before", F.coalesce(F.sum("_w").over(before), F.lit(0))).where("_before <= _slack")
+
+    found = []
+    for a, b, order in ((asking(left), right, "_lmin_a <= _lmin_b"), (left, asking(right), "_lmin_b <= _lmin_a")):
+        met = _named(a, "a").join(_named(b, "b"), "_e").where(condition)
+        found.append((met.where(order) if shorter_asks else met).drop("_e"))
+    return found[0].unionByName(found[1])
+
+
+def _close_enough(cutoff: float) -> Column:
+    """False for pairs whose edit distance rules out a score of ``cutoff``.
+
+    Texts of similar length without a common word need a distance within their common length's
+    share; else the shorter text must lie in the longer one but for a few characters. Either
+    way the words may come in order. Texts with repeated words are left to the exact score.
+    """
+    total, longer, shorter = F.col("_len_a") + F.col("_len_b"), F.greatest("_len_a", "_len_b"), F.least("_len_a", "_len_b")
+    similar = longer < similarity.SIMILAR_LENGTH_RATIO * shorter
+    allowed = F.when(similar, total * (1 - cutoff / 100)).otherwise(total - 2 * overlap_fraction_bound(cutoff) * shorter)
+    allowed = F.floor(allowed + 1e-6).cast("int")
+    within = [F.call_function("levenshtein", F.col(f"{form}_a"), F.col(f"{form}_b"), allowed) >= 0 for form in ("_k", "_s")]
+    repeated = (F.col("_len_a") != F.col("_lmin_a")) | (F.col("_len_b") != F.col("_lmin_b"))
+    shared = F.arrays_overlap(F.split("_s_a", " "), F.split("_s_b", " "))
+    return within[0] | within[1] | repeated | (similar & shared)
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, cutoff: float, fraction: float | None = None, earlier: bool = False) -> DataFrame:
+    """Pairs of a left and a right value among which is the best partner of every left value
+    that has one with a score of at least ``cutoff``.
+
+    ``left`` and ``right`` come from :func:`prepare_values`; of equally good partners the one with
+    the smallest order is best. With ``earlier`` only partners with a smaller order than the value
+    count. ``fraction`` overrides the lossless share of common characters (a larger one gives an
+    approximate, smaller candidate set). Columns are those of the values with ``_a`` and ``_b``.
+    """
+    chars = overlap_fraction_bound(cutoff)
+    needed = min(100.0, cutoff / similarity.UNBASE_SCALE)
+    words = needed / (200 - needed)
+    allowed = F.col("_o_b") < F.col("_o_a") if earlier else F.lit(True)
+    longer, shorter = F.greatest("_len_a", "_len_b"), F.least("_len_a", "_len_b")
+    similar = longer < similarity.SIMILAR_LENGTH_RATIO * shorter
+    share = chars if fraction is None else fraction
+    pairs = _meetings(_chars(left, share), _chars(right, share), allowed & _close_enough(cutoff), shorter_asks=True)
+    if words < chars:
+        pairs = pairs.unionByName(_meetings(_words(left, words), _words(right, words), allowed & similar, shorter_asks=False))
+    if cutoff <= SHARED_WORD:
+        first = _words(right, 1).groupBy("_e", "_len").agg(F.min_by(F.struct(*_PAIR_SIDE), "_o").alias("_first")).select("_e", "_first.*")
+        met = _named(_words(left, 1), "a").join(_named(first, "b"), "_e").where(allowed & ~similar)
+        met = met.groupBy(*[f"{c}_a" for c in _PAIR_SIDE]).agg(F.min_by(F.struct(*[f"{c}_b" for c in _PAIR_SIDE]), "_o_b").alias("_b"))
+        pairs = pairs.unionByName(met.select(*[f"{c}_a" for c in _PAIR_SIDE], "_b.*"))
     # Orders and keys are functions of the values, so a plain distinct over all columns
     # (a hash aggregate) equals a distinct over the value pair.
     return pairs.distinct()
 
 
+def _best_partners(left: DataFrame, right: DataFrame, cutoff: float, fraction: float | None = None, scorer: str = similarity.WEIGHTED,
+                   earlier: bool = False) -> DataFrame:
+    """``(_v, _match, _score)`` of the left values with a partner of at least ``cutoff``."""
+    pairs = candidate_pairs(left, right, cutoff, fraction, earlier)
+    scored = _spread(pairs).select("_v_a", "_v_b", "_o_b", scores_at_least(cutoff, scorer)("_k_a", "_k_b").alias("_s"))
+    if not earlier:
+        # A value that is itself a candidate fits it in full, even without letters or digits.
+        same = left.select("_v").join(right.select("_v", "_o"), "_v")
+        same = same.select(F.col("_v").alias("_v_a"), F.col("_v").alias("_v_b"), F.col("_o").alias("_o_b"), F.lit(100.0).alias("_s"))
+        scored = scored.where("_v_a <> _v_b").unionByName(same)
+    best = scored.where(F.col("_s") >= F.lit(float(cutoff))).groupBy(F.col("_v_a").alias("_v")).agg(
+        F.min_by(F.struct(F.col("_v_b").alias("_match"), F.col("_s").alias("_score")), F.struct((-F.col("_s")).alias("_ns"), "_o_b")).alias("_b")
+    )
+    return best.select("_v", "_b.*")
+
+
 def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff: float = DEFAULT_CUTOFF,
                        fraction: float | None = None, scorer: str = similarity.WEIGHTED) -> DataFrame:
     """Map each distinct value to its best-scoring *earlier* value, else to itself.
@@ -162,29 +180,10 @@ def fuzzy_self_mapping(values: DataFrame, value_col: str, order_col: str, cutoff
     highest score at or above ``cutoff``; ties go to the smallest order.
     Returns ``(value_col, canonical, score)``; score is null where the value maps to itself.
     """
-    prep = prepare_values(values, value_col, order_col).persist()
-    pairs = candidate_pairs(prep, prep, cutoff, fraction, same=True)
-    a_later = F.col("_ob") < F.col("_oa")
-    oriented = pairs.select(
-        F.when(a_later, F.col("_a")).otherwise(F.col("_b")).alias("_later"),
-        F.when(a_later, F.col("_b")).otherwise(F.col("_a")).alias("_earlier"),
-        F.when(a_later, F.col("_ob")).otherwise(F.col("_oa")).alias("_eo"),
-        "_ka",
-        "_kb",
-    )
-    scored = (
-        _spread(oriented)
-        .select("_later", "_earlier", "_eo", scores_at_least(cutoff, scorer)(F.col("_ka"), F.col("_kb")).alias("_s"))
-        .where(F.col("_s") >= F.lit(float(cutoff)))
-    )
-    best = scored.groupBy("_later").agg(
-        F.min_by(F.struct("_earlier", "_s"), F.struct((-F.col("_s")).alias("_ns"), F.col("_eo"))).alias("_best")
-    )
-    mapped = values.select(value_col).join(best, F.col(value_col) == F.col("_later"), "left")
-    return mapped.select(
-        value_col,
-        F.coalesce(F.col("_best._earlier"), F.col(value_col)).alias("canonical"),
-        F.col("_best._s").alias("score"),
+    prep = prepare_values(values, value_col, order_col)
+    best = _best_partners(prep, prep, cutoff, fraction, scorer, earlier=True)
+    return values.select(value_col).join(best, F.col(value_col) == F.col("_v"), "left").select(
+        value_col, F.coalesce("_match", value_col).alias("canonical"), F.col("_score").alias("score")
     )
 
 
@@ -195,26 +194,10 @@ def fuzzy_best_match(values: DataFrame, value_col: str, candidates: DataFrame, c
     Ties go to the smallest candidate in code-point order; a value equal to a candidate
     scores 100. Returns ``(value_col, match, score)``.
     """
-    vprep = prepare_values(values, value_col)
-    cprep = prepare_values(candidates, candidate_col)
-    pairs = candidate_pairs(vprep, cprep, cutoff, fraction)
-    scored = _spread(pairs).select(
-        "_a",
-        "_b",
-        F.when(F.col("_a") == F.col("_b"), F.lit(100.0))
-        .otherwise(scores_at_least(cutoff)(F.col("_ka"), F.col("_kb")))
-        .alias("_s"),
-    )
-    exact = vprep.select("_v").join(cprep.select("_v"), "_v").select(
-        F.col("_v").alias("_a"), F.col("_v").alias("_b"), F.lit(100.0).alias("_s")
-    )
-    scored = scored.unionByName(exact).where(F.col("_s") >= F.lit(float(cutoff)))
-    best = scored.groupBy("_a").agg(
-        F.min_by(F.struct("_b", "_s"), F.struct((-F.col("_s")).alias("_ns"), F.col("_b"))).alias("_best")
-    )
+    best = _best_partners(prepare_values(values, value_col), prepare_values(candidates, candidate_col), cutoff, fraction)
     distinct_values = values.select(value_col).where(F.col(value_col).isNotNull()).distinct()
-    return distinct_values.join(best, F.col(value_col) == F.col("_a"), "left").select(
-        value_col, F.col("_best._b").alias("match"), F.col("_best._s").alias("score")
+    return distinct_values.join(best, F.col(value_col) == F.col("_v"), "left").select(
+        value_col, F.col("_match").alias("match"), F.col("_score").alias("score")
     )
 
 
@@ -236,7 +219,7 @@ def similar_pairs(values: DataFrame, block_col: str, value_col: str, cutoff: flo
     character spreads a large block over many tasks. Lengths rule out most of these pairs
     before they are scored.
     """
-    if cutoff <= 100 * similarity.UNBASE_SCALE * similarity.PARTIAL_SCALE:
+    if cutoff <= SHARED_WORD:
         raise ValueError("a cutoff of 85.5 or less admits every pair with a common word")
     least = cutoff - 1e-9
     words = least / similarity.UNBASE_SCALE
@@ -331,5 +314,4 @@ __all__ = [
     "prepare_values",
     "resolve_chains",
     "similar_pairs",
-    "weighted_ratio_udf",
 ]

@@ -90,6 +90,12 @@ def test_clustered_files_cover_compact_boxes(spark, tmp_dir):
 
 def test_rows_without_a_time_are_written_by_several_tasks(spark, tmp_dir):
     df = spark.range(40_000).selectExpr("id", "cast(null as timestamp) at").repartition(8)
-    partitioned_write(df, f"{tmp_dir}/m", "at")
-    back = spark.read.parquet(f"{tmp_dir}/m")
-    assert back.count() == 40_000
+    # So few rows would otherwise be put together for one task.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        back = partitioned_write(df, f"{tmp_dir}/m", "at")
+    finally:
+        spark.conf.set(merging, before)
+    assert back.count() == 40_000 and len(back.inputFiles()) == 8
