@@ -3,7 +3,9 @@
 Only the number of pieces per length matters for the packing, so it is planned on those
 counts. For the longest pieces first, the plan looks up which one, two or three lengths fill
 the gap exactly and uses them up as often as their counts allow; what is left goes to the
-sequence where it fits best. The plan then meets the pieces again by length and rank.
+sequence where it fits best. Fills of several pieces use up short ones that later gaps may need,
+so plans with fewer lengths to a fill are made too, and the one with the fewest sequences is
+taken. The plan then meets the pieces again by length and rank.
 """
 
 from __future__ import annotations
@@ -43,8 +45,15 @@ def plan_packing(counts: np.ndarray) -> list[tuple[int, list[tuple[int, int]]]]:
     """Plan sequences for ``counts[length]`` pieces of each length up to ``len(counts) - 1``.
 
     Returns ``(times, [(length, how many), ...])``: so many sequences with that content. All
-    pieces are used, none twice.
+    pieces are used, none twice. There are never more sequences than when each piece, longest
+    first, goes where it fits best.
     """
+    plans = [_plan(counts, most) for most in (3, 2, 1, 0)]
+    return min(plans, key=lambda plan: sum(times for times, _ in plan))
+
+
+def _plan(counts: np.ndarray, most: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """A plan that fills gaps exactly with up to ``most`` pieces before it looks for the best fit."""
     size = len(counts) - 1
     left, plan = counts.astype(np.int64).copy(), []
 
@@ -58,7 +67,7 @@ def plan_packing(counts: np.ndarray) -> list[tuple[int, list[tuple[int, int]]]]:
     rest = np.zeros_like(left)
     for longest in range(size, 0, -1):
         while left[longest]:
-            fill = _exact_fill(left, longest, size - longest)
+            fill = _exact_fill(left, longest, size - longest, most)
             if fill is None:
                 rest[longest], left[longest] = left[longest], 0
             else:
@@ -82,15 +91,19 @@ def plan_packing(counts: np.ndarray) -> list[tuple[int, list[tuple[int, int]]]]:
     return plan
 
 
-def _exact_fill(left: np.ndarray, longest: int, gap: int) -> list[int] | None:
-    """One, two or three available lengths that add up to ``gap``, the largest first."""
+def _exact_fill(left: np.ndarray, longest: int, gap: int, most: int) -> list[int] | None:
+    """Up to ``most`` available lengths, three at best, that add up to ``gap``, the largest first."""
     if gap == 0:
         return []
+    if most < 1:
+        return None
     free = left[: gap + 1].copy()
     if longest <= gap:
         free[longest] -= 1
     if free[gap] > 0:
         return [gap]
+    if most < 2:
+        return None
     have = free > 0
     for first in np.flatnonzero(have)[::-1]:
         other = gap - first
@@ -98,6 +111,8 @@ def _exact_fill(left: np.ndarray, longest: int, gap: int) -> list[int] | None:
             break
         if have[other] and (other != first or free[first] > 1):
             return [int(first), int(other)]
+    if most < 3:
+        return None
     for first in np.flatnonzero(have)[::-1]:
         two = gap - int(first)
         if 3 * first < gap:

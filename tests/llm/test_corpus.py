@@ -3,6 +3,7 @@
 All texts are made up for these tests.
 """
 
+import bisect
 import hashlib
 import random
 import re
@@ -147,6 +148,32 @@ def test_plan_uses_each_piece_once_and_fills_exact_complements():
     assert sum(times for times, _ in plan_packing(counts)) == 12  # 1200 tokens in 100 each
 
 
+def best_fit_decreasing(lengths, size):
+    """The number of sequences when each piece, longest first, goes where it fits best."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(gaps, length)
+        gap = gaps.pop(at) if at < len(gaps) else size
+        bisect.insort(gaps, gap - length)
+    return len(gaps)
+
+
+def test_packing_takes_no_more_sequences_than_best_fit(spark, data_root):
+    tokens = load_tokenizer()
+    texts = [row.text or "" for row in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect()]
+    given = [len(ids) + 1 for ids in tokens.encode_ordinary_batch(texts)]
+    rng = random.Random(6)
+    for sizes in (given, [rng.randint(1, 1024) for _ in range(3000)], [rng.randint(100, 400) for _ in range(3000)]):
+        pieces = [piece for size in sizes for piece in [1024] * (size // 1024) + [size % 1024] if piece]
+        plan = plan_packing(np.bincount(pieces, minlength=1025))
+        used = Counter()
+        for times, content in plan:
+            assert sum(length * many for length, many in content) <= 1024
+            used.update({length: times * many for length, many in content})
+        assert used == Counter(pieces)
+        assert sum(times for times, _ in plan) <= best_fit_decreasing(pieces, 1024)
+
+
 def test_quality_counts_and_safe_cutoffs(spark, docs, texts):
     labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
     for r in quality_verdicts(docs, labels).collect():
