@@ -2,9 +2,13 @@
 
 For one hash function, all long enough stretches of a text that share their smallest run hash
 form one compact window ``(first, centre, last)``: every stretch within it that holds the
-centre. The windows are the large nodes of the Cartesian tree over the hashes. Two documents
-whose windows meet with the same value in enough hash functions, at overlapping places, have
-candidate passages, which are then compared run by run.
+centre. The windows are the large nodes of the Cartesian tree over the hashes. Where windows of
+several functions meet on one stretch, their smallest hashes together are its signature.
+
+Each passage with a shared signature is compared run by run with one leader, the document with
+the smallest id that has it. What differs from its leader is searched again under signatures of
+more functions. A text that many documents hold inside different surroundings thus costs one
+comparison for each of them and step, instead of one for each two of them.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubline.llm.corpus import Scratch, corpus_table, staged
@@ -23,36 +27,35 @@ from scrubline.llm.words import Words, binaries, blocks, mix64, word_grams
 RUN_WORDS = 5
 LEAST_WORDS = 50
 PERCENT = 80
-# Hash functions, and how many of them must agree on a passage. At the least similarity, one
-# passage in 150 agrees in fewer.
-FUNCTIONS = 5
-AGREEING = 2
-# Windows up to which each is held against each other of the same two documents.
-CROWD = 500
-# Documents that share a value are compared with the smallest of them first, then, where no
-# passage was confirmed, with the smallest of each of 16 groups, and in the end with all.
-SOURCE_GROUPS = (1, 16, None)
+# Signatures by which a stretch can be found. One of two functions agrees at the least
+# similarity in 64 % of cases, at least one of three such signatures in 95 %.
+SIGNATURES = 3
+# Functions in a signature, step by step.
+FUNCTIONS = (2, 4, 8, 16, 32)
 # Passages of one document that are cut out at once.
 REQUESTS = 500
 _U64 = np.uint64
+_WINDOW = "doc_id long, value long, centre int, low int, high int"
 
-# A window is one number: its hash function in 3 bits, its centre in 25, and how many runs it
-# reaches to the left and to the right in 18 each.
-_REACH = (1 << 18) - 1
 
+def _compact_windows(row: np.ndarray, value: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
+    """The compact windows of ``least`` runs and more that lie inside a row.
 
-def _compact_windows(row: np.ndarray, value: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First, centre and last run of every window of at least ``least`` runs inside a row."""
+    Returns the number of the window that each stretch of ``least`` runs belongs to, and the
+    first, centre and last run of each window.
+    """
     count = len(value) - least + 1
     if count < 1:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     # The smallest value of each stretch of ``least`` runs; these are the large tree nodes.
-    best, size = value >> _U64(24) << _U64(24) | np.arange(len(value)).astype(_U64), 1
+    bits = _U64(len(value).bit_length())
+    best, size = value >> bits << bits | np.arange(len(value)).astype(_U64), 1
     while 2 * size <= least:
         best, size = np.minimum(best[:-size], best[size:]), 2 * size
     best = np.minimum(best[:count], best[least - size : least - size + count])[row[:count] == row[least - 1 :]]
-    centre = best[np.r_[True, best[1:] != best[:-1]]] if len(best) else best
-    place = (centre & _U64((1 << 24) - 1)).astype(np.int64)
+    is_new = np.r_[True, best[1:] != best[:-1]][: len(best)]
+    centre = best[is_new]
+    place = (centre & ((_U64(1) << bits) - _U64(1))).astype(np.int64)
     edge = np.searchsorted(row, np.stack([row[place], row[place] + 1]))
     first, last, open_nodes = edge[0].copy(), edge[1] - 1, []
     # Only a larger node can end a window, so the tree is built from the centres alone.
@@ -65,57 +68,70 @@ def _compact_windows(row: np.ndarray, value: np.ndarray, least: int) -> tuple[np
         if open_nodes:
             first[i] = places[open_nodes[-1]] + 1
         open_nodes.append(i)
-    return first, place, last
-
-
-def _find_windows(least: int, function: int):
-    """The compact windows of each text under one hash function."""
+    return np.cumsum(is_new) - 1, first, place, last
+
+
+def _signed_windows(row: np.ndarray, value: np.ndarray, least: int, functions: range) -> tuple[np.ndarray, ...]:
+    """Where the windows of all ``functions`` meet: signature, centre, and first and last run."""
+    member, parts = [], []
+    for function in functions:
+        hashed = mix64(value ^ _U64(0x9E3779B97F4A7C15 * (function + 1) % (1 << 64)))
+        window, first, centre, last = _compact_windows(row, hashed, least)
+        member.append(window)
+        parts.append((hashed[centre], first, centre, last))
+    is_new = np.zeros(len(member[0]), dtype=bool)
+    is_new[:1] = True
+    for window in member:
+        is_new[1:] |= window[1:] != window[:-1]
+    starts = np.flatnonzero(is_new)
+    signature, centre = np.zeros(len(starts), _U64), parts[0][2][member[0][starts]]
+    # Longer passages have more windows, so none needs to reach further than one least length.
+    low, high = centre - least, centre + least
+    for window, (hashed, first, _, last) in zip(member, parts):
+        at = window[starts]
+        signature = mix64(signature ^ hashed[at])
+        low, high = np.maximum(low, first[at]), np.minimum(high, last[at])
+    return signature, centre, low, high
+
+
+def _find_windows(least: int, functions: range):
+    """The signed windows of each text; with a column ``open``, those near its places only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            row, at, value = word_grams(Words(batch.column("text")), RUN_WORDS, whole_if_shorter=False)
+            row, _, value = word_grams(Words(batch.column("text")), RUN_WORDS, whole_if_shorter=False)
             begin = np.searchsorted(row, np.arange(batch.num_rows))
-            hashed = mix64(value ^ _U64(0x9E3779B97F4A7C15 * (function + 1) % (1 << 64)))
-            first, centre, last = _compact_windows(row, hashed, least)
+            signature, centre, low, high = _signed_windows(row, value, least, functions)
+            if "open" in batch.schema.names:
+                places = batch.column("open")
+                counts = np.diff(places.offsets.to_numpy())
+                wanted = np.sort(places.flatten().to_numpy() + np.repeat(begin, counts))
+                near = np.searchsorted(wanted, low) < np.searchsorted(wanted, high, side="right")
+                signature, centre, low, high = (x[near] for x in (signature, centre, low, high))
             own = row[centre]
-            place = _U64(function) << _U64(61) | (centre - begin[own]).astype(_U64) << _U64(36)
-            place |= np.minimum(centre - first, _REACH).astype(_U64) << _U64(18) | np.minimum(last - centre, _REACH).astype(_U64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("doc_id").to_numpy()[own]), pa.array(hashed[centre].view(np.int64)), pa.array(place.view(np.int64))],
-                names=["doc_id", "value", "place"],
-            )
+            columns = [pa.array(batch.column("doc_id").to_numpy()[own]), pa.array(signature.view(np.int64))]
+            columns += [pa.array((x - begin[own]).astype(np.int32)) for x in (centre, low, high)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "value", "centre", "low", "high"])
 
     return run
 
 
-def _unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Function, first run, centre and last run of windows."""
-    centre = place >> 36 & (1 << 25) - 1
-    return place >> 61 & 7, centre - (place >> 18 & _REACH), centre, centre + (place & _REACH)
+def _candidates(low: np.ndarray, high: np.ndarray, source_low: np.ndarray, source_high: np.ndarray, least: int) -> list[tuple]:
+    """Join the windows that one document shares with one source to passages.
 
-
-def _candidates(place: np.ndarray, source_first: np.ndarray, source_last: np.ndarray, least: int) -> list[tuple]:
-    """Places of one document where windows of two functions and more meet those of one source.
-
-    Returns ``(first, last, source_first, source_last)``. Two windows agree if one long enough
-    stretch is in both and holds both centres.
+    Windows belong together if they overlap and lie at about the same distance from their
+    places in the source. Returns ``(first, last, source_first, source_last)``.
     """
-    order = np.argsort(_unpack(place)[1], kind="stable")
-    function, first, centre, last = _unpack(place[order])
-    from_first, from_last = source_first[order], source_last[order]
-    # So many shared windows are a long common text, which is compared in any case.
-    if len(place) <= CROWD:
-        low, high = np.maximum.outer(first, first), np.minimum.outer(last, last)
-        agree = (function[:, None] != function) & (high - low + 1 >= least)
-        agree &= (low <= np.minimum.outer(centre, centre)) & (np.maximum.outer(centre, centre) <= high)
-        agree &= np.maximum.outer(from_first, from_first) <= np.minimum.outer(from_last, from_last)
-        agreeing = agree.any(axis=1)
-        first, last, from_first, from_last = (x[agreeing] for x in (first, last, from_first, from_last))
-    if not len(first):
-        return []
-    starts = np.flatnonzero(np.r_[True, first[1:] > np.maximum.accumulate(last)[:-1]])
-    joined = [np.minimum.reduceat(first, starts), np.maximum.reduceat(last, starts)]
-    joined += [np.minimum.reduceat(from_first, starts), np.maximum.reduceat(from_last, starts)]
+    shift = source_low - low
+    order = np.argsort(shift, kind="stable")
+    track = np.zeros(len(low), np.int64)
+    track[order] = np.cumsum(np.r_[False, np.diff(shift[order]) > least])
+    order = np.lexsort((low, track))
+    low, high, source_low, source_high, track = (x[order] for x in (low, high, source_low, source_high, track))
+    apart = track * (int(high.max()) + 1)
+    starts = np.flatnonzero(np.r_[True, (low + apart)[1:] > np.maximum.accumulate(high + apart)[:-1]])
+    joined = [np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)]
+    joined += [np.minimum.reduceat(source_low, starts), np.maximum.reduceat(source_high, starts)]
     # A passage may go on outside its windows; what is longer than this has windows of its own.
     joined = [np.maximum(joined[0] - least, 0), joined[1] + least, np.maximum(joined[2] - least, 0), joined[3] + least]
     return list(zip(*(x.tolist() for x in joined)))
@@ -126,7 +142,7 @@ def _join_intervals(least: int):
         for batch in batches:
             out, met = [], batch.column("met")
             ends, windows = met.offsets.to_numpy(), met.values
-            columns = [windows.field(name).to_numpy() for name in ("place", "source_first", "source_last")]
+            columns = [windows.field(name).to_numpy().astype(np.int64) for name in ("low", "high", "source_low", "source_high")]
             for i, pair in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("source_id").to_pylist())):
                 one = slice(ends[i], ends[i + 1])
                 out += [(*pair, *bounds) for bounds in _candidates(*(c[one] for c in columns), least)]
@@ -243,91 +259,89 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Jaccard similarity of at least ``percent`` %. Returns one row per passage: ``doc_id``,
     ``first_word`` and ``n_words`` in it, ``source_id``, ``source_first_word``,
     ``source_words`` and ``similarity``. A text that equals one with a smaller id is one
-    passage as a whole. Each place has one source, that of the longest passage there. Words are
-    compared in lower case (A-Z). Null, empty and shorter texts have no passages; documents without any have no row. An id must stand for one text, but
-    equal rows may repeat it.
+    passage as a whole. Each place has one source, that of the longest passage there. A passage
+    that is similar only to passages which are repeats themselves need not be found: without
+    them it is the only one left. Words are compared in lower case (A-Z). Null, empty and
+    shorter texts have no passages; documents without any have no row. An id must stand for one
+    text, but equal rows may repeat it.
     """
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     copies = staged(_copies(named, least_words), "copies")
     least = least_words - RUN_WORDS + 1
-    shared = [_shared_windows(named, copies, least, function) for function in range(FUNCTIONS)]
-    windows = reduce(DataFrame.unionByName, [s.rows for s in shared])
-    holders = Scratch(_holders(windows), "holders")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found, still_open = None, windows
-    for groups in SOURCE_GROUPS:
-        likely = _likely(still_open, _sources(holders.rows, groups), least)
+    confirmed, searched = [], named
+    for step, functions in enumerate(FUNCTIONS):
+        shared = [_shared_windows(searched, copies, least, range(i * functions, (i + 1) * functions)) for i in range(SIGNATURES)]
+        windows = reduce(DataFrame.unionByName, [s.rows for s in shared])
+        likely = _likely(windows, least)
         # Long texts with many candidates are cut out many times: no more at once than the texts take.
-        runs = likely.agg(F.sum(F.col("last") - F.col("first") + F.col("source_last") - F.col("source_first"))).first()[0] or 0
+        found, runs = [], likely.agg(F.sum(F.col("last") - F.col("first") + F.col("source_last") - F.col("source_first"))).first()[0] or 0
         parts = 1 + 8 * runs // max(size, 1)
-        for part in range(parts):
+        for part in range(parts if runs else 0):
             some = likely.where(F.pmod(F.xxhash64("passage"), F.lit(parts)) == part)
-            more = staged(_confirmed(named, some, percent, least), "passages")
-            found = more if found is None else found.unionByName(more)
-        if groups:
-            still_open = _uncovered(windows, found)
+            found.append(staged(_confirmed(named, some, percent, least), "passages"))
+        confirmed += found
+        if found and step + 1 < len(FUNCTIONS):
+            still_open = staged(_open_places(windows, reduce(DataFrame.unionByName, found)), "open-places")
+            searched = named.join(still_open, "doc_id")
+        for table in shared:
+            table.drop()
+        if not found:
+            break
+    if not confirmed:
+        return copies
+    found = reduce(DataFrame.unionByName, confirmed)
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct(*found.columns[1:])).alias("spans"))
-    result = staged(spans.mapInArrow(_one_source_each, found.schema), "chosen-passages")
-    for table in [*shared, holders]:
-        table.drop()
-    return result.unionByName(copies)
+    return staged(spans.mapInArrow(_one_source_each, found.schema), "chosen-passages").unionByName(copies)
 
 
-def _shared_windows(named: DataFrame, copies: DataFrame, least: int, function: int) -> Scratch:
-    """Windows whose value several documents hold, without whole copies of other documents.
+def _shared_windows(texts: DataFrame, copies: DataFrame, least: int, functions: range) -> Scratch:
+    """Windows whose signature several documents have, without whole copies of other documents.
 
-    Each hash function has its own pass over the texts, so that the windows of one function
-    only are on disk at a time.
+    ``source_id`` is the smallest of these documents.
+    Each signature has its own pass over the texts, so that only its windows are on disk.
     """
-    windows = Scratch(named.mapInArrow(_find_windows(least, function), "doc_id long, value long, place long"), "windows")
-    # Values of one document only are most of all.
-    several = windows.rows.groupBy("value").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("largest")).where("least < largest")
-    values = Scratch(several.select("value"), "shared-values")
-    result = Scratch(windows.rows.join(values.rows, "value").join(copies.select("doc_id"), "doc_id", "left_anti"), "shared-windows")
+    found = texts.mapInArrow(_find_windows(least, functions), _WINDOW)
+    windows = Scratch(found.join(copies.select("doc_id"), "doc_id", "left_anti"), "windows")
+    # Signatures of one document only are most of all.
+    several = windows.rows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("largest")).where("source_id < largest")
+    sources = Scratch(several.select("value", "source_id"), "shared-values")
+    result = Scratch(windows.rows.join(sources.rows, "value"), "shared-windows")
     windows.drop()
-    values.drop()
+    sources.drop()
     return result
 
 
-def _centre() -> Column:
-    return F.shiftrightunsigned("place", 36).bitwiseAND(F.lit((1 << 25) - 1))
+def _leaders(windows: DataFrame) -> DataFrame:
+    """The first window of the leading document of each signature."""
+    first = windows.where("doc_id = source_id").groupBy("value").agg(F.min(F.struct("centre", "low", "high")).alias("one"))
+    return first.select("value", F.col("one.low").alias("source_low"), F.col("one.high").alias("source_high"))
 
 
-def _holders(windows: DataFrame) -> DataFrame:
-    """The documents that hold each value, and the range of all its windows there."""
-    first = _centre() - F.shiftrightunsigned("place", 18).bitwiseAND(F.lit(_REACH))
-    last = _centre() + F.col("place").bitwiseAND(F.lit(_REACH))
-    return windows.groupBy("value", F.col("doc_id").alias("source_id")).agg(F.min(first).alias("source_first"), F.max(last).alias("source_last"))
-
-
-def _sources(holders: DataFrame, groups: int | None) -> DataFrame:
-    """The smallest document of each group of holders of a value; all holders without groups."""
-    if not groups:
-        return holders
-    group = F.pmod(F.xxhash64("source_id"), F.lit(groups))
-    chosen = holders.groupBy("value", group.alias("group")).agg(F.min(F.struct("source_id", "source_first", "source_last")).alias("one"))
-    return chosen.select("value", "one.*")
-
-
-def _likely(windows: DataFrame, sources: DataFrame, least: int) -> DataFrame:
-    """Places where windows of a document agree with those of a source with a smaller id."""
-    # The sources are written first: Spark splits a value with very many windows only in a join of plain tables.
-    sources = Scratch(sources, "sources")
-    pairs = windows.join(sources.rows, "value").where("source_id < doc_id")
-    met = pairs.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("place", "source_first", "source_last")).alias("met"))
-    likely = met.where(F.size("met") >= AGREEING).mapInArrow(
-        _join_intervals(least), "doc_id long, source_id long, first int, last int, source_first int, source_last int"
-    )
+def _likely(windows: DataFrame, least: int) -> DataFrame:
+    """Passages whose signatures a document with a smaller id leads."""
+    # The leaders are written first: Spark splits a signature with very many windows only in a join of plain tables.
+    leaders = Scratch(_leaders(windows), "leaders")
+    pairs = windows.where("source_id < doc_id").join(leaders.rows, "value")
+    met = pairs.groupBy("doc_id", "source_id").agg(F.collect_set(F.struct("low", "high", "source_low", "source_high")).alias("met"))
+    likely = met.mapInArrow(_join_intervals(least), "doc_id long, source_id long, first int, last int, source_first int, source_last int")
     likely = staged(likely.withColumn("passage", F.monotonically_increasing_id()), "candidates")
-    sources.drop()
+    leaders.drop()
     return likely
 
 
-def _uncovered(windows: DataFrame, found: DataFrame) -> DataFrame:
-    """Windows whose centre is in no confirmed passage."""
+def _open_places(windows: DataFrame, found: DataFrame) -> DataFrame:
+    """Places with a shared signature that are in no confirmed passage, without the leaders'.
+
+    A leader has been compared with all that share its signature, but only at its first place.
+    """
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("first_word", (F.col("first_word") + F.col("n_words") - RUN_WORDS).alias("last"))).alias("spans"))
-    covered = F.exists("spans", lambda span: _centre().between(span["first_word"], span["last"]))
-    return windows.join(spans, "doc_id", "left").where(~F.coalesce(covered, F.lit(False))).select(*windows.columns)
+    covered = F.exists("spans", lambda span: F.col("centre").between(span["first_word"], span["last"]))
+    first = windows.where("doc_id = source_id").groupBy("value").agg(F.min("centre").alias("led"))
+    later = windows.where("doc_id = source_id").join(first, "value").where("centre > led").select("doc_id", "centre")
+    places = windows.where("doc_id > source_id").select("doc_id", "centre").unionByName(later)
+    rest = places.join(spans, "doc_id", "left").where(~F.coalesce(covered, F.lit(False)))
+    return rest.groupBy("doc_id").agg(F.collect_set("centre").alias("open"))
 
 
 def _confirmed(named: DataFrame, likely: DataFrame, percent: int, least: int) -> DataFrame:

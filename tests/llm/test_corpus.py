@@ -237,7 +237,7 @@ def test_passages_of_several_sources_in_one_document_are_all_found(spark):
         rows += [(i, f"{text(60)} {one} {text(60)}"), (i + 1, f"{text(60)} {other} {text(60)}"), (i + 2, f"{text(50)} {one} {text(50)} {other} {text(50)}")]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     want = {(i + 2, i + k) for i in range(0, 60, 3) for k in (0, 1)}
-    # Two of five functions always agree on an exact repeat.
+    # An exact repeat has the same signatures as its source.
     assert {(r.doc_id, r.source_id) for r in found} == want and all(r.n_words >= 90 for r in found)
 
 
