@@ -31,7 +31,7 @@ PERCENT = 80
 # similarity in 64 % of cases, at least one of three such signatures in 95 %.
 SIGNATURES = 3
 # Functions in a signature, step by step.
-FUNCTIONS = (2, 4, 8, 16, 32)
+FUNCTIONS = (2, 5, 12)
 # Passages of one document that are cut out at once.
 REQUESTS = 500
 _U64 = np.uint64
@@ -94,24 +94,34 @@ def _signed_windows(row: np.ndarray, value: np.ndarray, least: int, functions: r
     return signature, centre, low, high
 
 
-def _find_windows(least: int, functions: range):
-    """The signed windows of each text; with a column ``open``, those near its places only."""
+def _near(row: np.ndarray, places: np.ndarray, least: int) -> np.ndarray:
+    """Which runs lie in a stretch of ``least`` runs of their row that holds one of ``places``."""
+    edge = np.zeros(len(row) + 1, np.int64)
+    np.add.at(edge, np.maximum(places - least + 1, np.searchsorted(row, row[places])), 1)
+    np.add.at(edge, np.minimum(places + least, np.searchsorted(row, row[places], side="right")), -1)
+    return np.cumsum(edge)[:-1] > 0
+
+
+def _find_windows(least: int, signatures: list[range]):
+    """The signed windows of each text; with a column ``open``, those around its places only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             row, _, value = word_grams(Words(batch.column("text")), RUN_WORDS, whole_if_shorter=False)
-            begin = np.searchsorted(row, np.arange(batch.num_rows))
-            signature, centre, low, high = _signed_windows(row, value, least, functions)
+            begin, kept, part = np.searchsorted(row, np.arange(batch.num_rows)), np.arange(len(row)), row
             if "open" in batch.schema.names:
                 places = batch.column("open")
-                counts = np.diff(places.offsets.to_numpy())
-                wanted = np.sort(places.flatten().to_numpy() + np.repeat(begin, counts))
-                near = np.searchsorted(wanted, low) < np.searchsorted(wanted, high, side="right")
-                signature, centre, low, high = (x[near] for x in (signature, centre, low, high))
-            own = row[centre]
-            columns = [pa.array(batch.column("doc_id").to_numpy()[own]), pa.array(signature.view(np.int64))]
-            columns += [pa.array((x - begin[own]).astype(np.int32)) for x in (centre, low, high)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "value", "centre", "low", "high"])
+                places = places.flatten().to_numpy() + np.repeat(begin, np.diff(places.offsets.to_numpy()))
+                kept = np.flatnonzero(_near(row, places, least))
+                # Parts of a text that are searched apart from each other count as rows of their own.
+                part = np.cumsum(np.r_[False, (np.diff(kept) > 1) | (np.diff(row[kept]) > 0)][: len(kept)])
+            for functions in signatures:
+                signature, *bounds = _signed_windows(part, value[kept], least, functions)
+                centre, low, high = (kept[x] for x in bounds)
+                own = row[centre]
+                columns = [pa.array(batch.column("doc_id").to_numpy()[own]), pa.array(signature.view(np.int64))]
+                columns += [pa.array((x - begin[own]).astype(np.int32)) for x in (centre, low, high)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "value", "centre", "low", "high"])
 
     return run
 
@@ -271,7 +281,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     confirmed, searched = [], named
     for step, functions in enumerate(FUNCTIONS):
-        shared = [_shared_windows(searched, copies, least, range(i * functions, (i + 1) * functions)) for i in range(SIGNATURES)]
+        signatures = [range(i * functions, (i + 1) * functions) for i in range(SIGNATURES)]
+        # At first each signature has its own pass over the texts, so that only its windows are on disk.
+        passes = [[one] for one in signatures] if searched is named else [signatures]
+        shared = [_shared_windows(searched, copies, least, some) for some in passes]
         windows = reduce(DataFrame.unionByName, [s.rows for s in shared])
         likely = _likely(windows, least)
         # Long texts with many candidates are cut out many times: no more at once than the texts take.
@@ -295,13 +308,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return staged(spans.mapInArrow(_one_source_each, found.schema), "chosen-passages").unionByName(copies)
 
 
-def _shared_windows(texts: DataFrame, copies: DataFrame, least: int, functions: range) -> Scratch:
+def _shared_windows(texts: DataFrame, copies: DataFrame, least: int, signatures: list[range]) -> Scratch:
     """Windows whose signature several documents have, without whole copies of other documents.
 
     ``source_id`` is the smallest of these documents.
-    Each signature has its own pass over the texts, so that only its windows are on disk.
     """
-    found = texts.mapInArrow(_find_windows(least, functions), _WINDOW)
+    found = texts.mapInArrow(_find_windows(least, signatures), _WINDOW)
     windows = Scratch(found.join(copies.select("doc_id"), "doc_id", "left_anti"), "windows")
     # Signatures of one document only are most of all.
     several = windows.rows.groupBy("value").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("largest")).where("source_id < largest")
