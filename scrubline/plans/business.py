@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scrubline.functions.json import compact_json_object, struct_to_json
-from scrubline.functions.similarity import WEIGHTED
-from scrubline.functions.text import clean_label
+from scrubline.functions.similarity import RATIO, WEIGHTED
+from scrubline.functions.text import clean_label, similarity_key
 from scrubline.operators import keys as K
 from scrubline.operators.explode import BARE_COMMA, COMMA_SPACE, explode_list
 from scrubline.operators.fuzzy import (
     approx_overlap_fraction,
     fuzzy_self_mapping,
     resolve_chains,
+    scores_at_least,
 )
 from scrubline.operators.graph import components_by_key
 from scrubline.operators.joins import broadcast_if_small
@@ -299,6 +300,24 @@ def approx_city_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_mapping(business_records(spark, data_dir), fraction=approx_overlap_fraction(CITY_CUTOFF))
 
 
+def city_merge_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city spelling that is merged into another, with what speaks for the merge.
+
+    ``ratio`` is the plain similarity of both names, ``lines`` and ``canonical_lines`` count the
+    lines without copies that carry them, and ``shared_state`` tells whether one state occurs
+    with both. Merges with a low ratio and no shared state are likely to be wrong.
+    """
+    records = business_records(spark, data_dir)
+    merged = city_mapping(records).where("city <> canonical")
+    kept = remove_copies(records).select(clean_label("city").alias("city"), "state").where("city is not null")
+    cities = kept.groupBy("city", "state").agg(F.count("*").alias("n")).groupBy("city").agg(F.sum("n").alias("lines"), F.collect_set("state").alias("states"))
+    targets = cities.select(F.col("city").alias("canonical"), F.col("lines").alias("canonical_lines"), F.col("states").alias("canonical_states"))
+    plain = scores_at_least(0.0, RATIO)(similarity_key("city"), similarity_key("canonical"))
+    return merged.join(cities, "city").join(targets, "canonical").select(
+        "city", "canonical", "score", plain.alias("ratio"), "lines", "canonical_lines", F.arrays_overlap("states", "canonical_states").alias("shared_state")
+    )
+
+
 def city_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept line's city recoded to its canonical cleaned spelling."""
     records = business_records(spark, data_dir)

@@ -159,7 +159,7 @@ def hospital_refined_load(spark: SparkSession, data_dir: str, key: bytes | None
     patient reference. Returns the loaded records as written.
     """
     target = target or fresh_path(spark, "hospital_refined")
-    facts = with_secret(hospital_records(spark, data_dir).dropDuplicates(["record_id"]), _key(spark, key))
+    facts = with_secret(hospital_records(spark, data_dir).dropDuplicates(["record_id"]), secret_key(spark, key))
     facts = facts.withColumns({
         "patient_ref": hmac_sha256_hex("patient_ref", (F.col("_inner"), F.col("_outer"))),
         "code": F.upper(strip_whitespace("code")), "_day": utc_day("event_ts").cast("timestamp_ntz"),
@@ -241,7 +241,7 @@ def clustered_fact_write(spark: SparkSession, data_dir: str, target: str | None
     return spark.read.schema(HOSPITAL_RECORDS).parquet(path)
 
 
-def _key(spark: SparkSession, key: bytes | None) -> bytes:
+def secret_key(spark: SparkSession, key: bytes | None) -> bytes:
     if key is not None:
         return key
     configured = spark.conf.get(KEY_OPTION, None)
@@ -252,7 +252,7 @@ def _key(spark: SparkSession, key: bytes | None) -> bytes:
 
 def patient_ref_tokenization(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """patient_ref replaced by its hexadecimal HMAC-SHA-256 under ``key``."""
-    facts = with_secret(hospital_records(spark, data_dir), _key(spark, key))
+    facts = with_secret(hospital_records(spark, data_dir), secret_key(spark, key))
     return facts.withColumn("patient_ref", hmac_sha256_hex("patient_ref", (F.col("_inner"), F.col("_outer")))).select(*FACT_COLUMNS)
 
 
@@ -266,7 +266,7 @@ def encryption_key(key: bytes) -> bytes:
 def patient_ref_encryption(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
     """patient_ref encrypted with AES-GCM under a key derived from ``key`` (base64 text);
     :func:`scrubline.functions.crypto.decrypt_text` with the same key reverses it."""
-    facts = with_secret(hospital_records(spark, data_dir), encryption_key(_key(spark, key)))
+    facts = with_secret(hospital_records(spark, data_dir), encryption_key(secret_key(spark, key)))
     return facts.withColumn("patient_ref", encrypt_text("patient_ref", F.col("_key"))).select(*FACT_COLUMNS)
 
 

@@ -15,7 +15,7 @@ import reference_jobs as R
 from scrubline.functions.similarity import weighted_ratio
 from scrubline.operators.dimensions import merge_periods
 from scrubline.operators.fuzzy import similar_pairs
-from scrubline.plans import feed, hospital, master
+from scrubline.plans import business, feed, hospital, master
 from scrubline.sources.tables import BUSINESS_FEED, table_path
 
 both = pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -166,3 +166,34 @@ def test_periods_join_only_without_a_missing_day(spark):
     got = merge_periods(spark.createDataFrame(rows, "k string, valid_from timestamp_ntz, valid_to timestamp_ntz"), ["k"]).collect()
     assert {(r.k, r.valid_from.day, r.valid_to.day) for r in got} == {("a", 1, 6), ("a", 8, 9), ("b", 1, 12), (None, 1, 2)}
     assert len(got) == 4
+
+
+def common_length(a, b):
+    """Length of the longest common subsequence, by the plain table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        new = [0]
+        for j, y in enumerate(b):
+            new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
+        row = new
+    return row[-1]
+
+
+@both
+def test_city_merge_review(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    records = table(data_dir, "business_records")
+    lines, states = Counter(), defaultdict(set)
+    for row in R.remove_copies(records):
+        city = R.clean_label(row["city"])
+        lines[city] += 1
+        states[city] |= {row["state"]} - {None}
+    canonical = R.mapping(R.first_seen(records, lambda row: row["line_no"]))
+    want = {}
+    for city, target in canonical.items():
+        if city != target:
+            a, b = R.similarity_key(city), R.similarity_key(target)
+            want[city] = (target, round(200 * common_length(a, b) / (len(a) + len(b)), 6), lines[city], lines[target], bool(states[city] & states[target]))
+    rows = business.city_merge_review(spark, data_dir).collect()
+    assert {r.city: (r.canonical, round(r.ratio, 6), r.lines, r.canonical_lines, r.shared_state) for r in rows} == want
+    assert all(r.score >= 80 and r.score >= r.ratio - 1e-9 for r in rows)
