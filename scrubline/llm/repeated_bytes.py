@@ -103,7 +103,8 @@ def _match_pieces(width: int):
     """Windows of each piece that occur elsewhere in its index; rows arrive sorted by anchor."""
 
     def matched(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        text = np.frombuffer(b"\0".join(r[2] for r in rows), dtype=np.uint8)
+        # No text in UTF-8 holds this byte, so no match goes from one piece into the next.
+        text = np.frombuffer(b"\xff".join(r[2] for r in rows), dtype=np.uint8)
         hit, at, found = match_lengths(text) >= width, 0, []
         for _, _, piece in rows:
             found.append(_ranges(hit[at : at + len(piece) - width + 1]))

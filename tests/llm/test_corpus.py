@@ -252,6 +252,27 @@ def test_a_passage_is_found_though_an_older_document_holds_parts_of_it(spark):
     assert {(r.doc_id, r.source_id) for r in found if r.n_words >= 80} == {(i + 2, i + 1) for i in range(0, 60, 3)}
 
 
+def test_changed_passages_are_found_among_documents_with_a_common_text(spark):
+    """All pairs of documents share a text of 38 words, which is too short to be a passage."""
+    rng = random.Random(10)
+    text = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    common, rows = text(38), []
+    for i in range(0, 120, 2):
+        passage = text(70)
+        changed = passage.copy()
+        changed[rng.randrange(70)] = "changed"
+        rows += [(i + k, " ".join(text(60) + common + text(60) + p + text(60))) for k, p in enumerate((passage, changed))]
+    found = {(r.doc_id, r.source_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = {(i + 1, i) for i in range(0, 120, 2)}
+    assert found <= want and len(found) >= 0.9 * len(want)
+
+
+def test_repeated_strings_do_not_reach_into_the_next_text(spark):
+    rows = [(1, "b" * 100 + "\0" * 150), (2, "\0" * 200), (3, "b" * 100 + "\0" * 120)]
+    left = {r.doc_id: r.n_removed for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: 220, 2: 0, 3: 220}
+
+
 def test_scores_match_plain_counts(docs, texts):
     got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2).collect()}
     tokens = {i: words(t) + [None] for i, t in enumerate(texts)}
