@@ -2,8 +2,11 @@
 
 All n-grams have one global order, their hash. If two sets are similar enough, the first
 n-grams of both hold a common one, so only documents that share such a leading n-gram can
-link. Each group of documents around one leading n-gram goes into a prefix tree of their
-whole sets (:mod:`scrubline.llm.set_trie`), which tests the similarity exactly.
+link. Documents that meet are first held against each other by small sketches
+(:mod:`scrubline.llm.set_sketch`), which rule out most pairs and never one that links. Each
+group that the sketches leave together goes into a prefix tree of the whole sets
+(:mod:`scrubline.llm.set_trie`), which tests the similarity exactly. So a set travels once,
+however many n-grams it shares and however common they are.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubline.llm.corpus import Scratch, corpus_table, staged, texts
+from scrubline.llm.corpus import corpus_table, staged, texts
+from scrubline.llm.set_sketch import close_labels, sketches
 from scrubline.llm.set_trie import joined_labels
 from scrubline.llm.words import Words, binaries, blocks, gram_sets, lists, mix64
 from scrubline.operators.graph import connected_components
@@ -28,6 +32,8 @@ MEETING = 8
 # Elements of all sets that one task compares at once; larger groups are cut in blocks, and
 # each pair of blocks becomes one comparison.
 BLOCK_ELEMENTS = 600_000
+# The same for the sketches around one leading n-gram, by their number.
+BLOCK_SKETCHES = 8192
 
 
 def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 4, percent: int = 85) -> DataFrame:
@@ -44,19 +50,24 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     table gives an empty result.
     """
     named = texts(docs, id_col, text_col)
-    seeds = staged(named.mapInArrow(_leading(n), "doc_id long, n_shingles long, low long, high long, leading array<long>"), "sets")
+    seeds = staged(named.mapInArrow(_leading(n), "doc_id long, n_shingles long, low long, high long, leading array<long>, sketch binary"), "sets")
     filled = seeds.where("n_shingles > 0")
     # Equal sets are one set from here on, under their smallest id.
     same = ["n_shingles", "low", "high"]
-    classes = staged(filled.groupBy(*same).agg(F.min("doc_id").alias("set_id"), F.first("leading").alias("leading")), "classes")
+    one = filled.groupBy(*same).agg(F.min("doc_id").alias("set_id"), F.first("leading").alias("leading"), F.first("sketch").alias("sketch"))
+    classes = staged(one, "classes")
 
-    meetings = staged(_meetings(classes), "meetings")
-    asked = meetings.select(F.col("set_id").alias("doc_id"), *same).distinct()
-    whole = named.join(asked, "doc_id").mapInArrow(_whole_sets(n), "set_id long, elements binary")
-    whole = Scratch(whole, "whole-sets")
-    cells = meetings.select("set_id", "cell").join(whole.rows, "set_id").repartition("cell").sortWithinPartitions("cell")
-    links = staged(cells.mapInArrow(_cell_links(percent), "left long, right long"), "links")
-    whole.drop()
+    met = _meetings(classes).join(classes.select("set_id", *same, "sketch"), ["set_id", *same])
+    met = met.select("set_id", "cell", "n_shingles", "sketch").repartition("cell").sortWithinPartitions("cell")
+    close = connected_components(staged(met.mapInArrow(_by_cell(_close_sets(percent)), "left long, right long"), "close-sets"))
+    groups = staged(classes.select("set_id", *same).join(close, F.col("set_id") == F.col("node")).drop("node"), "close-groups")
+
+    volumes = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
+    asked = _in_blocks(groups.join(volumes, "component"), "component").groupBy("set_id", *same).agg(F.collect_list("cell").alias("cells"))
+    whole = named.join(asked.withColumnRenamed("set_id", "doc_id"), "doc_id")
+    whole = whole.mapInArrow(_whole_sets(n), "set_id long, cells array<long>, elements binary")
+    whole = whole.select("set_id", F.explode("cells").alias("cell"), "elements").repartition("cell").sortWithinPartitions("cell")
+    links = staged(whole.mapInArrow(_by_cell(_linked_sets(percent)), "left long, right long"), "links")
 
     reached = connected_components(links)
     labels = classes.select("set_id", *same).join(reached, F.col("set_id") == F.col("node"), "left")
@@ -64,6 +75,13 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return seeds.join(labels, same, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Deal each group into its number of ``blocks``, and give every pair of blocks a ``cell``."""
+    own = F.pmod(F.xxhash64("set_id", group), F.col("blocks")).cast("int")
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return met.withColumn("cell", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
+
+
 def _meetings(classes: DataFrame) -> DataFrame:
     """Which sets meet in which cell: ``(set_id, n_shingles, low, high, cell)``.
 
@@ -83,16 +101,12 @@ def _meetings(classes: DataFrame) -> DataFrame:
         F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"),
     )
     groups = groups.where("sets > 1").groupBy("sets", "volume", "members").agg(F.min("element").alias("element"))
-    groups = groups.select("element", F.ceil(F.col("volume") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
-    met = likely.join(groups, "element")
-    own = F.pmod(F.xxhash64("set_id", "element"), F.col("blocks")).cast("int")
-    met = met.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = F.xxhash64("element", F.least("own", "other"), F.greatest("own", "other"))
-    return met.select("set_id", "n_shingles", "low", "high", cell.alias("cell"))
+    groups = groups.select("element", F.ceil(F.col("sets") / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    return _in_blocks(likely.join(groups, "element"), "element").select("set_id", "n_shingles", "low", "high", "cell")
 
 
 def _leading(n: int):
-    """The size, a fingerprint and the first elements of the set of each text."""
+    """The size, a fingerprint, the first elements and a sketch of the set of each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -103,8 +117,8 @@ def _leading(n: int):
             taken = np.arange(len(row)) - first[row] < LEADING
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes), pa.array(prints[0]), pa.array(prints[1]),
-                 lists(value[taken].astype(np.int64), np.minimum(sizes, LEADING), pa.int64())],
-                names=["doc_id", "n_shingles", "low", "high", "leading"],
+                 lists(value[taken].astype(np.int64), np.minimum(sizes, LEADING), pa.int64()), binaries(*sketches(row, value, sizes))],
+                names=["doc_id", "n_shingles", "low", "high", "leading", "sketch"],
             )
 
     return run
@@ -125,45 +139,61 @@ def _whole_sets(n: int):
             sizes = np.bincount(row, minlength=batch.num_rows)
             first = np.searchsorted(row, np.arange(batch.num_rows + 1))
             right = _sums(mix64(value + np.uint64(1)), first).view(np.int64) == batch.column("low").to_numpy()
-            out = pa.RecordBatch.from_arrays([batch.column("doc_id"), binaries(value, sizes)], names=["set_id", "elements"])
+            out = pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("cells"), binaries(value, sizes)], names=["set_id", "cells", "elements"])
             yield out.filter(pa.array(right))
 
     return run
 
 
-def _cell_links(percent: int):
-    """Compare the sets of each cell; rows arrive sorted by cell."""
+def _close_sets(percent: int):
+    """Join the sets of a cell whose sketches allow for a link."""
+
+    def labels(rows: pa.Table) -> np.ndarray:
+        return close_labels(rows.column("sketch").to_pylist(), rows.column("n_shingles").to_numpy(), percent)
+
+    return labels
+
+
+def _linked_sets(percent: int):
+    """Join the sets of a cell that link, by their whole elements."""
+
+    def labels(rows: pa.Table) -> np.ndarray:
+        sets = rows.column("elements").to_pylist()
+        return joined_labels(np.frombuffer(b"".join(sets), dtype=np.uint64), np.array([len(x) // 8 for x in sets]), percent)
+
+    return labels
+
+
+def _by_cell(labels):
+    """Links between the sets of each cell to which ``labels`` gives one label; rows arrive sorted by cell."""
 
-    def links(ids: list[np.ndarray], sets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids, at = np.unique(np.concatenate(ids), return_index=True)
-        sets = [sets[i] for i in at]
-        sizes = np.array([len(x) // 8 for x in sets])
-        label = joined_labels(np.frombuffer(b"".join(sets), dtype=np.uint64), sizes, percent)
+    def links(parts: list[pa.RecordBatch]) -> np.ndarray:
+        rows = pa.Table.from_batches(parts)
+        ids, at = np.unique(rows.column("set_id").to_numpy(), return_index=True)
+        if len(ids) < 2:
+            return np.zeros((2, 0), np.int64)
+        label = labels(rows.take(at) if len(ids) < rows.num_rows or (np.diff(at) < 0).any() else rows)
         linked = label != np.arange(len(label))
-        return ids[linked], ids[label[linked]]
+        return np.stack([ids[linked], ids[label[linked]]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_cell, ids, sets = None, [], []
-        left, right = [], []
+        open_cell, parts, found = None, [], []
         for batch in batches:
             if not batch.num_rows:
                 continue
             cell = batch.column("cell").to_numpy()
-            doc, elements = batch.column("set_id").to_numpy(), batch.column("elements")
             starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
             for a, b in zip(starts, np.r_[starts[1:], len(cell)]):
-                if cell[a] != open_cell:
-                    if len(sets) > 1:
-                        found = links(ids, sets)
-                        left.append(found[0]), right.append(found[1])
-                    open_cell, ids, sets = cell[a], [], []
-                ids.append(doc[a:b].copy())
-                sets.extend(elements.slice(a, b - a).to_pylist())
-        if len(sets) > 1:
-            found = links(ids, sets)
-            left.append(found[0]), right.append(found[1])
-        if left:
-            pair = np.unique(np.stack([np.concatenate(left), np.concatenate(right)]), axis=1)
+                if parts and cell[a] != open_cell:
+                    found.append(links(parts))
+                    parts = []
+                open_cell = cell[a]
+                parts.append(batch.slice(a, b - a))
+        if parts:
+            found.append(links(parts))
+        if found:
+            pair = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pair[0]), pa.array(pair[1])], names=["left", "right"])
 
     return run
