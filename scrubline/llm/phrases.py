@@ -24,7 +24,8 @@ from scrubline.operators.position import dense_position
 LONGEST = 4
 # Largest parts of the frequent words and phrases that are broadcast at once.
 PART_WORDS = 4_000_000
-PART_PHRASES = 500_000
+PART_PHRASES = 1_000_000
+# Bytes of texts, or of their word numbers, that a task works on at once.
 BLOCK = 1 << 22
 
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + list(range(0x0A, 0x0E)))
@@ -101,7 +102,7 @@ def _follow(shared) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie.restored(shared.value)
-        for batch in batches:
+        for batch in blocks(batches, "words", BLOCK):
             words, known = _flat(batch.column(0)), _flat(batch.column(1))
             starts = trie.starts(words) + (known if len(known) else 0)
             lengths = pa.compute.binary_length(batch.column(0)).to_numpy(zero_copy_only=False) // 4
@@ -114,7 +115,7 @@ def _count_phrases(length: int) -> Callable:
     """Count the phrases of ``length`` words whose first and last ``length - 1`` are frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "words", BLOCK):
             words = _flat(batch.column(0))
             starts = _flat(batch.column(1)) if length > 2 else words
             if len(words) < length:
@@ -168,7 +169,7 @@ def frequent_phrases(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataF
 
 def _phrases_at(spark: SparkSession, rows: DataFrame, phrases: DataFrame, length: int) -> DataFrame:
     """Add ``starts``: which of the ``phrases`` starts at each position of a text."""
-    parts = max(1, -(-phrases.count() // (PART_PHRASES // 2)))
+    parts = max(1, -(-phrases.count() // PART_PHRASES))
     rows, first = rows.withColumn("starts", F.lit(None).cast("binary")), 1
     for part in range(parts):
         if part:

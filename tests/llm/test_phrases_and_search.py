@@ -91,6 +91,16 @@ def test_trie_finds_the_phrases_that_start_at_each_position():
         assert PhraseTrie(listed, 7).starts(text).tolist() == want
 
 
+def test_phrase_trie_grows_with_its_phrases():
+    # Common words are followed by many others, far apart in number.
+    rng = np.random.default_rng(3)
+    listed = np.unique(np.minimum(rng.zipf(1.3, (40_000, 2)), 50_000).astype(np.int32), axis=0)
+    listed = np.unique(np.r_[listed, np.c_[listed[:, 0], rng.integers(1, 50_000, len(listed))].astype(np.int32)], axis=0)
+    trie = PhraseTrie(listed)
+    assert trie.starts(listed.reshape(-1))[::2].tolist() == list(range(1, len(listed) + 1))
+    assert len(trie.base) < 50_001 + 8 * len(listed)
+
+
 def plain_search(rows, items, top):
     docs = [(i, Counter(TERM.findall(lower(text)))) for i, text, *_ in rows]
     docs = [(i, terms, terms.total()) for i, terms in docs if terms]
