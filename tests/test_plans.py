@@ -59,3 +59,8 @@ def test_scale_settings_size_partitions():
     small = scale_settings(10 * 2**20, total_cores=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_cascade_does_not_repeat_its_early_steps(spark, small_dir):
+    # The rows are read from what the copy removals wrote, not computed from the export again.
+    assert not any("business_records" in path for path in B.business_cleaning_cascade(spark, small_dir).inputFiles())
