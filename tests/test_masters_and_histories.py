@@ -14,6 +14,7 @@ import pytest
 import reference_jobs as R
 from scrubline.functions.similarity import weighted_ratio
 from scrubline.operators.dimensions import merge_periods
+from scrubline.operators import fuzzy
 from scrubline.operators.fuzzy import similar_pairs
 from scrubline.plans import business, feed, hospital, master
 from scrubline.sources.tables import BUSINESS_FEED, table_path
@@ -94,6 +95,23 @@ def test_similar_pairs_misses_none(spark, cutoff):
     assert got == {(block, *pair): round(s, 9) for block in "pq" for pair, s in scores.items() if s >= cutoff - 1e-9}
 
 
+def test_similar_pairs_scores_repeated_values_once(spark, monkeypatch):
+    # Names made up for this test.
+    names, scored, spread = [f"Blue Moon Cafe {c}" for c in "abcdefgh"], [], fuzzy._spread
+    monkeypatch.setattr(fuzzy, "_spread", lambda pairs: scored.append(pairs.count()) or spread(pairs))
+
+    def found(rows):
+        return sorted(tuple(r)[:3] for r in similar_pairs(spark.createDataFrame(rows, "block string, name string"), "block", "name", 90.0).collect())
+
+    one = found([("b0", n) for n in names])
+    assert len(one) == 36
+    assert found([(f"b{i}", n) for i in range(5) for n in names]) == sorted((f"b{i}", *pair) for i in range(5) for _, *pair in one)
+    assert scored[0] == scored[1]
+    # Values that hardly repeat are compared within their blocks only.
+    assert found([(f"b{n[-1] < 'e'}", n) for n in names]) == [(f"b{a[-1] < 'e'}", a, b) for a in names[4:] + names[:4] for b in names if b >= a and (a[-1] < "e") == (b[-1] < "e")]
+    assert scored[2] < scored[0]
+
+
 def test_similar_pairs_needs_a_cutoff_that_words_alone_cannot_reach(spark):
     with pytest.raises(ValueError):
         similar_pairs(spark.createDataFrame([], "block string, name string"), "block", "name", 80.0)
