@@ -27,6 +27,8 @@ COMMENTS = frozenset("comment comments reply replies".split())
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
             "option": ("option",)}
 CONTAINERS = frozenset("ul ol dl menu table select".split())
+# Elements that say nothing about the text right inside them, not even in an article.
+BOXES = frozenset("div section".split())
 
 PAGE, MAIN, ARTICLE = 0, 1, 2
 
@@ -42,14 +44,15 @@ RAW = {name: re.compile(f"</{name}(?=[\\s/>])", re.IGNORECASE) for name in ("scr
 class PageLines:
     """Collects the lines of a page that may belong to its article.
 
-    ``lines`` holds pairs of a place (:data:`PAGE`, :data:`MAIN` or :data:`ARTICLE`, by the
-    elements around the line) and a text. ``place`` is the narrowest place that the page
+    ``lines`` holds a place (:data:`PAGE`, :data:`MAIN` or :data:`ARTICLE`, by the elements
+    around the line), a text, and whether the line is surely part of an article: it lies in one,
+    and not right in a box such as a ``div`` there. ``place`` is the narrowest place that the page
     declares. Menus, adverts and the like are left out where elements or names tell. One pass
     reads the page; what follows a tag or comment without an end is lost, as in browsers.
     """
 
     def __init__(self, page: str):
-        self.lines: list[tuple[int, str]] = []
+        self.lines: list[tuple[int, str, bool]] = []
         self.place = PAGE
         # Open elements: name, place, whether text inside is left out, and whether an element
         # and not just a name is the reason.
@@ -96,7 +99,9 @@ class PageLines:
     def _end_line(self) -> None:
         text = " ".join(html.unescape("".join(self._text)).split())
         if text:
-            self.lines.append((self._open[-1][1], text))
+            place = self._open[-1][1]
+            around = next((element[0] for element in reversed(self._open) if element[0] in BLOCKS), "") if place == ARTICLE else ""
+            self.lines.append((place, text, place == ARTICLE and around not in BOXES))
         self._text = []
 
     def _close_to(self, depth: int) -> None:
@@ -150,5 +155,11 @@ class PageLines:
 
 def page_lines(page: str) -> tuple[int, list[str]]:
     """The place that a page declares for its article, and the lines of text there."""
+    return unsure_lines(page)[:2]
+
+
+def unsure_lines(page: str) -> tuple[int, list[str], list[int]]:
+    """As :func:`page_lines`, with the positions of lines that may still belong to the layout."""
     found = PageLines(page)
-    return found.place, [text for place, text in found.lines if place >= found.place]
+    there = [(text, sure) for place, text, sure in found.lines if place >= found.place]
+    return found.place, [text for text, _ in there], [i for i, (_, sure) in enumerate(there) if not sure]

@@ -77,5 +77,14 @@ def test_neighbours_show_what_belongs_to_the_layout(spark):
     assert all(row.n_chars == len(row.text) for row in found)
 
 
+def test_articles_lose_what_neighbours_share_outside_paragraphs(spark):
+    rows = [
+        (i, f"https://c.example/{i}", f"<article><h1>Title {i}</h1><p>A line that all quote</p><div>Read more on our site</div><div>Own {i}</div></article>", None, None)
+        for i in range(4)
+    ]
+    found = main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.page_id: row.text for row in found} == {i: f"Title {i}\nA line that all quote\nOwn {i}" for i in range(4)}
+
+
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0
