@@ -15,6 +15,8 @@ import numpy as np
 DEPTH = 5
 # Contexts whose 255 decisions are held at once.
 _AT_ONCE = 2048
+# Keys whose eight decisions are mixed at once.
+_MIXED_AT_ONCE = 1 << 15
 _BITS = np.arange(7, -1, -1)
 
 
@@ -100,8 +102,11 @@ def subtree(key: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     alone = np.zeros(len(key), dtype=np.int64)
     totals = node_totals(alone, byte, seen, 1)
     weighted, share = weigh(totals, below)
+    for at in range(0, len(key), _MIXED_AT_ONCE):
+        part = slice(at, at + _MIXED_AT_ONCE)
+        deep[part] = mix(totals, share, alone[part], byte[part], deep[part])
     back = np.empty_like(deep)
-    back[order] = mix(totals, share, alone, byte, deep)
+    back[order] = deep
     return totals[0], weighted[0], back
 
 
@@ -122,6 +127,10 @@ class Top:
 
     def log10(self, key: np.ndarray, deep: np.ndarray) -> np.ndarray:
         """Log10 probability of each key's last byte after its context."""
+        parts = [slice(at, at + _MIXED_AT_ONCE) for at in range(0, len(key), _MIXED_AT_ONCE)]
+        return np.concatenate([np.zeros(0), *(self._log10(key[part], deep[part]) for part in parts)])
+
+    def _log10(self, key: np.ndarray, deep: np.ndarray) -> np.ndarray:
         byte, near = key & 0xFF, key >> _shift(1)
         chance = mix(self.near, self.near_share, near, byte, deep)
         chance = mix(self.root, self.root_share, np.zeros(len(key), np.int64), byte, chance)

@@ -20,8 +20,10 @@ from scrubline.llm.words import Words, blocks
 
 # Text bytes of the documents that are counted and scored together.
 PART_BYTES = 24 << 20
-# Counted keys that are held before equal ones are added up.
-MERGE_KEYS = 1_500_000
+# Text bytes whose byte runs are held at once; each takes some hundred bytes of memory.
+BLOCK = 1 << 18
+# Newly counted keys that are held before they are added to the counts so far.
+MERGE_KEYS = 400_000
 _SPACE, _END = 32, 10
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -110,20 +112,23 @@ def _merged(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 def _count_part(table: pa.Table) -> pa.Table:
     """Words and byte runs of one part with how often training documents hold them."""
     found: tuple[list, list] = ([], [])
-    for batch in blocks(iter(table.to_batches())):
+    for batch in blocks(iter(table.to_batches()), size=BLOCK):
         words = Words(batch.column("text"))
         runs, row = _byte_runs(words, batch.num_rows)
         trains = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         for pairs, keys, rows in zip(found, (_word_keys(words), runs), (words.row, row)):
             # The lowest bit says whether a training document holds the key.
             pairs.append(np.unique(keys.view(_U64) << _U64(1) | trains[rows].astype(_U64), return_counts=True))
-            if sum(len(marked) for marked, _ in pairs) > MERGE_KEYS:
+            if sum(len(marked) for marked, _ in pairs[1:]) > MERGE_KEYS:
                 pairs[:] = [_merged(pairs)]
     out = []
     for pairs, sign in zip(found, (_U64(1 << 63), _U64(0))):
         marked, times = _merged(pairs)
-        keys, place = np.unique(marked >> _U64(1), return_inverse=True)
-        seen = np.bincount(place, weights=times * (marked & _U64(1)), minlength=len(keys)).astype(np.int64)
+        pairs.clear()
+        # Sorted keys lie side by side with and without the mark.
+        keys, times = marked >> _U64(1), times * (marked & _U64(1)).astype(np.int64)
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+        keys, seen = keys[first], np.add.reduceat(times, first) if len(first) else times
         part = pa.array(np.full(len(keys), table.column("part")[0].as_py()), pa.int32())
         out.append(pa.table({"part": part, "key": (keys | sign).view(np.int64), "seen": seen}))
     return pa.concat_tables(out)
@@ -184,7 +189,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         seen, chance = _Lookup(keys[keys < 0], value[keys < 0]), _Lookup(keys[keys >= 0], value[keys >= 0])
         del keys, value, values
         out = []
-        for batch in blocks(iter(texts.to_batches())):
+        for batch in blocks(iter(texts.to_batches()), size=BLOCK):
             rows, words = batch.num_rows, Words(batch.column("text"))
             times = seen(_word_keys(words))
             runs, row = _byte_runs(words, rows)

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scrubline.llm import context_tree
 from scrubline.llm.decontaminate import contained_items
 from scrubline.llm.lm_score import score_documents
 from scrubline.llm.ngram_join import ngram_components
@@ -324,3 +325,16 @@ def test_empty_tables(spark, docs):
         ngram_components(empty), remove_repeats(empty), pack_documents(empty), quality_verdicts(empty, labels), contained_items(empty, items),
         repeated_passages(empty), score_documents(empty, F.lit(False)), hash_shards(empty),
     )] == [0] * 8
+
+
+def test_memory_of_scoring_does_not_grow_with_the_keys_of_a_context(monkeypatch):
+    sizes, mix = [], context_tree.mix
+
+    def watched(totals, share, context, byte, below):
+        sizes.append(len(byte))
+        return mix(totals, share, context, byte, below)
+
+    monkeypatch.setattr(context_tree, "mix", watched)
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 32, 60_000))
+    context_tree.subtree(keys, np.ones(len(keys)))
+    assert max(sizes) <= 1 << 15
