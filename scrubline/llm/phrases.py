@@ -26,7 +26,7 @@ LONGEST = 4
 PART_WORDS = 4_000_000
 PART_PHRASES = 1_000_000
 # Bytes of texts, or of their word numbers, that a task works on at once.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 
 _ENDS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"] + list(range(0x0A, 0x0E)))
 _BETWEEN = _ENDS | np.isin(np.arange(256), [0x20, 0x09])

@@ -7,13 +7,15 @@ import bisect
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scrubline.llm import context_tree
+from scrubline.llm import context_tree, phrases
 from scrubline.llm.decontaminate import contained_items
 from scrubline.llm.lm_score import score_documents
 from scrubline.llm.ngram_join import ngram_components
@@ -338,3 +340,15 @@ def test_memory_of_scoring_does_not_grow_with_the_keys_of_a_context(monkeypatch)
     keys = np.unique(np.random.default_rng(3).integers(0, 1 << 32, 60_000))
     context_tree.subtree(keys, np.ones(len(keys)))
     assert max(sizes) <= 1 << 15
+
+
+def test_memory_of_counting_words_does_not_grow_with_the_batch():
+    text = " ".join(f"w{i * 7919 % 100_003}" for i in range(1000))
+    batch = pa.record_batch([pa.array(["en"] * 1000), pa.array([text] * 1000)], names=["lang", "text"])
+    list(phrases._count_words(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    for _ in phrases._count_words(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20, peak
