@@ -408,6 +408,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     are kept, and documents of which nothing but white space is left go.
     """
     spans = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
+    # Once written, the passages have a known size, and while they are small the texts stay where they are.
+    spans = staged(spans, "passages-by-text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text_col):

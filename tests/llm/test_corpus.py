@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scrubline.llm import context_tree, phrases
+from scrubline.llm import context_tree, ngram_join, phrases
 from scrubline.llm.decontaminate import contained_items
 from scrubline.llm.lm_score import score_documents
 from scrubline.llm.ngram_join import ngram_components
@@ -352,3 +352,23 @@ def test_memory_of_counting_words_does_not_grow_with_the_batch():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100 << 20, peak
+
+
+def test_few_similar_sets_leave_the_other_texts_in_place(spark, monkeypatch):
+    plans, staged = {}, ngram_join.staged
+
+    def watched(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return staged(df, name)
+
+    monkeypatch.setattr(ngram_join, "staged", watched)
+    # Only tables of a known small size are sent to all texts.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    rows = [(i, " ".join(f"w{i // 2}x{j}" for j in range(60 + i % 2))) for i in range(40)]
+    try:
+        found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(40)}
+    assert "BroadcastHashJoin" in plans["links"] and "SortMergeJoin" not in plans["links"]
