@@ -23,6 +23,7 @@ from scrubline.llm.set_sketch import close_labels, sketches
 from scrubline.llm.set_trie import joined_labels
 from scrubline.llm.words import Words, binaries, blocks, gram_sets, lists, mix64
 from scrubline.operators.graph import connected_components
+from scrubline.operators.joins import join_few
 
 # Leading n-grams kept per document, and how many of those that others share are used to
 # meet them. Two sets at the least similarity miss each other only if none of the first
@@ -64,8 +65,8 @@ def ngram_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     volumes = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     asked = _in_blocks(groups.join(volumes, "component"), "component").groupBy("set_id", *same).agg(F.collect_list("cell").alias("cells"))
-    # Few texts are asked for. Once written, the list has a known size, and while it is small the texts stay where they are.
-    whole = named.join(staged(asked.withColumnRenamed("set_id", "doc_id"), "asked-sets"), "doc_id")
+    # Few texts are asked for; the others stay where they are.
+    whole = join_few(named, staged(asked.withColumnRenamed("set_id", "doc_id"), "asked-sets"), "doc_id")
     whole = whole.mapInArrow(_whole_sets(n), "set_id long, cells array<long>, elements binary")
     whole = whole.select("set_id", F.explode("cells").alias("cell"), "elements").repartition("cell").sortWithinPartitions("cell")
     links = staged(whole.mapInArrow(_by_cell(_linked_sets(percent)), "left long, right long"), "links")

@@ -372,3 +372,42 @@ def test_few_similar_sets_leave_the_other_texts_in_place(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(40)}
     assert "BroadcastHashJoin" in plans["links"] and "SortMergeJoin" not in plans["links"]
+
+
+def shuffled_texts(df):
+    """How many rows with a text are sent to other tasks when ``df`` is evaluated."""
+    df.collect()
+    todo, sent = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        plan = todo.pop()
+        if plan.nodeName() == "Exchange" and "text" in [plan.output().apply(i).name() for i in range(plan.output().size())]:
+            sent += plan.metrics().get("shuffleRecordsWritten").get().value()
+        todo += [plan.children().apply(i) for i in range(plan.children().size())]
+    return sent
+
+
+@pytest.fixture()
+def large_tables(spark):
+    """Spark joins as it does when all tables are too large to be sent whole."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_texts_without_a_similar_one_are_not_shuffled(spark, monkeypatch, large_tables):
+    sent, staged = {}, ngram_join.staged
+
+    def watched(df, name):
+        sent[name] = shuffled_texts(df) if name == "links" else 0
+        return staged(df, name)
+
+    monkeypatch.setattr(ngram_join, "staged", watched)
+    # Of 400 texts, the first 20 are pairs.
+    rows = [(i, " ".join(f"w{i // 2 if i < 20 else i}x{j}" for j in range(60 + i % 2))) for i in range(400)]
+    found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 if i < 20 else i for i in range(400)}
+    assert 20 <= sent["links"] < 100
