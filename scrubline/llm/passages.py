@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from scrubline.llm.corpus import Scratch, corpus_table, staged
 from scrubline.llm.words import Words, binaries, blocks, mix64, word_grams
+from scrubline.operators.joins import join_few, mark_possible_matches
 
 RUN_WORDS = 5
 LEAST_WORDS = 50
@@ -296,7 +297,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         confirmed += found
         if found and step + 1 < len(FUNCTIONS):
             still_open = staged(_open_places(windows, reduce(DataFrame.unionByName, found)), "open-places")
-            searched = named.join(still_open, "doc_id")
+            searched = join_few(named, still_open, "doc_id")
         for table in shared:
             table.drop()
         if not found:
@@ -381,7 +382,7 @@ def _cut(named: DataFrame, asked: DataFrame) -> DataFrame:
     groups = asked.groupBy("doc_id").agg(F.ceil(F.count("*") / REQUESTS).alias("groups"))
     dealt = asked.join(groups, "doc_id").withColumn("group", F.pmod(F.xxhash64("passage"), F.col("groups")))
     wanted = dealt.groupBy("doc_id", "group").agg(F.collect_list(F.struct("passage", "source", "first", "last")).alias("wanted"))
-    texts = named.join(staged(wanted, "requests"), "doc_id").select("text", "wanted")
+    texts = join_few(named, staged(wanted, "requests"), "doc_id").select("text", "wanted")
     return texts.mapInArrow(_cut_passages, "passage long, source boolean, runs binary")
 
 
@@ -408,7 +409,6 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     are kept, and documents of which nothing but white space is left go.
     """
     spans = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("first_word", "n_words")).alias("_spans"))
-    # Once written, the passages have a known size, and while they are small the texts stay where they are.
     spans = staged(spans, "passages-by-text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -427,9 +427,11 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
             out = [pa.array(texts, pa.string()) if j == at else batch.column(j) for j in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays(out, names=batch.schema.names[:-1])
 
-    joined = docs.join(spans, docs[id_col] == F.col("_id"), "left").drop("_id")
-    untouched = joined.where("_spans is null").drop("_spans")
-    changed = joined.where("_spans is not null").mapInArrow(cut, docs.schema)
+    # Texts that surely have no passage stay where they are.
+    marked = mark_possible_matches(docs, spans, id_col, "_id", "_possible")
+    possible, same_id = marked.where("_possible").drop("_possible"), F.col(id_col) == F.col("_id")
+    untouched = marked.where("not _possible").drop("_possible").unionByName(possible.join(spans, same_id, "left_anti"))
+    changed = possible.join(spans, same_id).drop("_id").mapInArrow(cut, docs.schema)
     return untouched.unionByName(changed.where(F.col(text_col).rlike(r"[^\x20\x09-\x0D]")))
 
 

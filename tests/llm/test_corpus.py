@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scrubline.llm import context_tree, ngram_join, phrases
+from scrubline.llm import context_tree, ngram_join, passages, phrases
 from scrubline.llm.decontaminate import contained_items
 from scrubline.llm.lm_score import score_documents
 from scrubline.llm.ngram_join import ngram_components
@@ -411,3 +411,23 @@ def test_texts_without_a_similar_one_are_not_shuffled(spark, monkeypatch, large_
     found = ngram_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 if i < 20 else i for i in range(400)}
     assert 20 <= sent["links"] < 100
+
+
+def test_texts_without_a_repeated_passage_are_not_shuffled(spark, monkeypatch, large_tables):
+    sent, staged = [], passages.staged
+
+    def watched(df, name):
+        sent.append(shuffled_texts(df) if name == "similar-parts" else 0)
+        return staged(df, name)
+
+    monkeypatch.setattr(passages, "staged", watched)
+    # Of 400 texts, the first 20 share a passage with one other.
+    text = lambda name, n: " ".join(f"{name}x{j}" for j in range(n))
+    rows = [(i, f"{text(f'a{i}', 60)} {text(f'p{i // 2}', 70) if i < 20 else text(f'b{i}', 70)} {text(f'c{i}', 60)}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages(docs)
+    assert {(r.doc_id, r.source_id) for r in found.collect()} == {(i + 1, i) for i in range(0, 20, 2)}
+    assert 20 <= max(sent) < 100
+    cut = remove_passages(docs, found)
+    assert 10 <= shuffled_texts(cut) < 100
+    assert {i: t for i, t in cut.collect()} == {i: t.replace(f"{text(f'p{i // 2}', 70)} ", "") if i < 20 and i % 2 else t for i, t in rows}
